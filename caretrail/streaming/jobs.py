@@ -1,5 +1,231 @@
-def stream_claim_upsert(spark, data_dir):
-    raise NotImplementedError
+"""Structured Streaming jobs over the raw extracts.
 
+Keyed state (the claim and exception facts, and totals derived from them)
+lives in a TableStore next to the stream's checkpoint. Each micro-batch is
+merged by foreachBatch and published together with its batch id; a batch
+replayed after a failure finds its id already committed and is skipped, so
+restarts neither lose nor repeat rows. The merge keeps, per key, the
+greatest version (extracted_at, then the other columns), which is
+commutative: versions may arrive in any order and any batch sizes.
 
-stream_exception_status = stream_monthly_claim_totals = stream_visit_quarantine = stream_claim_upsert
+Totals are maintained by deltas: the touched keys' old rows are subtracted
+and their new rows added, so a claim whose latest version changes month,
+funder or status moves between groups and emptied groups disappear, while
+work per batch stays proportional to the batch, not to the fact.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caretrail.functions.dates import month_label
+from caretrail.functions.shaping import conform
+from caretrail.operators import cleaning, star
+from caretrail.schemas import raw_schema
+from caretrail.session import checkpoint_root
+from caretrail.sources import fs
+from caretrail.sources.raw import table_path
+from caretrail.sources.store import TableStore
+
+ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
+
+
+def _job_dir(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_root(spark)}/caretrail/{job}/{uuid.uuid4().hex}"
+
+
+def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The extract as a stream with its declared schema.
+
+    A table stored as a folder of files streams that folder; a single file
+    streams from the data folder filtered to that file name.
+    """
+    path = table_path(data_dir, table)
+    reader = (spark.readStream.schema(raw_schema(table))
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir.rstrip("/"))
+
+
+def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def _committed(store: TableStore, batch_id: int) -> bool:
+    last = store.meta().get("stream_batch")
+    return last is not None and int(last) >= batch_id
+
+
+def merge_newest(existing: DataFrame | None, batch: DataFrame, key: str, spec: str) -> DataFrame:
+    """Per key, the greatest version among the existing rows and the batch."""
+    rows = batch if existing is None else existing.unionByName(batch.select(*existing.columns))
+    ordered = conform(rows, spec).drop("date_key")
+    latest = star.latest_by_key(ordered, key)
+    return latest
+
+
+def _claim_fact(existing: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
+    batch = star.claim_batch(raw_batch)
+    merged = merge_newest(existing, batch, "claim_id", star.FACT_CLAIM_SPEC)
+    return conform(merged.withColumn("date_key", star.date_key("claim_date")), star.FACT_CLAIM_SPEC)
+
+
+def _exception_fact(existing: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
+    batch = star.exception_batch(raw_batch)
+    merged = merge_newest(existing, batch, "exception_id", star.FACT_EXCEPTION_SPEC)
+    return conform(merged.withColumn("date_key", star.date_key("detected_date")), star.FACT_EXCEPTION_SPEC)
+
+
+def stream_claim_upsert_to(spark: SparkSession, data_dir: str, work_dir: str,
+                           max_files_per_trigger: int = 1) -> DataFrame:
+    """Keep fact_claim current from the claim extract read as a stream."""
+    store = TableStore(spark, f"{work_dir}/state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if _committed(store, batch_id):
+            return
+        fact = _claim_fact(store.read("fact_claim"), batch)
+        store.publish({"fact_claim": fact}, {"stream_batch": batch_id})
+
+    _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
+    fact = store.read("fact_claim")
+    return fact if fact is not None else spark.createDataFrame([], star.FACT_CLAIM_SPEC)
+
+
+def _delta_totals(old_rows: DataFrame, new_rows: DataFrame, keys: list[Column],
+                  measures: dict[str, Column]) -> DataFrame:
+    signed = (old_rows.withColumn("_sign", F.lit(-1)).unionByName(new_rows.withColumn("_sign", F.lit(1))))
+    return signed.groupBy(*keys).agg(
+        F.sum("_sign").alias("n_current"),
+        *[F.sum(F.col("_sign") * m).alias(name) for name, m in measures.items()])
+
+
+def _apply_delta(totals: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    rows = delta if totals is None else totals.unionByName(delta.select(*totals.columns))
+    return (rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ["n_current"] + sums])
+            .filter(F.col("n_current") > 0))
+
+
+MONTHLY_TOTALS_SPEC = ("funder_id string, month string, claim_count bigint, "
+                       "claim_dollars decimal(20,2), approved_dollars decimal(20,2)")
+
+
+def stream_monthly_claim_totals_to(spark: SparkSession, data_dir: str, work_dir: str,
+                                   max_files_per_trigger: int = 1) -> DataFrame:
+    """Claim counts and dollars per funder and claim month over each claim's latest version."""
+    store = TableStore(spark, f"{work_dir}/state")
+    measures = {
+        "claim_dollars": F.col("claim_amount"),
+        "approved_dollars": F.when(F.col("claim_status") == "Approved", F.col("claim_amount"))
+        .otherwise(F.lit(0)),
+    }
+    keys = ["funder_id", "month"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if _committed(store, batch_id):
+            return
+        existing = store.read("fact_claim")
+        fact = _claim_fact(existing, batch)
+        touched = star.claim_batch(batch).select("claim_id").distinct()
+        new_rows = fact.join(touched, "claim_id", "left_semi")
+        old_rows = (existing.join(touched, "claim_id", "left_semi") if existing is not None
+                    else new_rows.limit(0))
+        group = [F.col("funder_id"), month_label("claim_date").alias("month")]
+        delta = _delta_totals(old_rows, new_rows, group, measures)
+        totals = _apply_delta(store.read("claim_totals"), delta, keys, list(measures))
+        store.publish({"fact_claim": fact, "claim_totals": totals}, {"stream_batch": batch_id})
+
+    _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
+    totals = store.read("claim_totals")
+    if totals is None:
+        return spark.createDataFrame([], MONTHLY_TOTALS_SPEC)
+    return conform(totals.withColumnRenamed("n_current", "claim_count"), MONTHLY_TOTALS_SPEC)
+
+
+EXCEPTION_STATUS_SPEC = "priority string, open_count bigint, open_exposure decimal(20,2)"
+
+
+def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str,
+                               max_files_per_trigger: int = 1) -> DataFrame:
+    """Open exceptions per priority, following each exception's latest version."""
+    store = TableStore(spark, f"{work_dir}/state")
+    is_open = F.col("exception_status").isNotNull() & (F.col("exception_status") != "Resolved")
+    measures = {
+        "open_count": F.when(is_open, F.lit(1)).otherwise(F.lit(0)),
+        "open_exposure": F.when(is_open, F.col("exception_amount")).otherwise(F.lit(0)),
+    }
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if _committed(store, batch_id):
+            return
+        existing = store.read("fact_reconciliation_exception")
+        fact = _exception_fact(existing, batch)
+        touched = star.exception_batch(batch).select("exception_id").distinct()
+        new_rows = fact.join(touched, "exception_id", "left_semi")
+        old_rows = (existing.join(touched, "exception_id", "left_semi") if existing is not None
+                    else new_rows.limit(0))
+        delta = _delta_totals(old_rows, new_rows, [F.col("priority")], measures)
+        totals = _apply_delta(store.read("priority_totals"), delta, ["priority"], list(measures))
+        store.publish({"fact_reconciliation_exception": fact, "priority_totals": totals},
+                      {"stream_batch": batch_id})
+
+    _run(read_stream(spark, data_dir, "reconciliation_exceptions", max_files_per_trigger),
+         f"{work_dir}/checkpoint", handle)
+    totals = store.read("priority_totals")
+    if totals is None:
+        return spark.createDataFrame([], EXCEPTION_STATUS_SPEC)
+    return conform(totals.withColumn("open_exposure", F.coalesce("open_exposure", ZERO_MONEY)),
+                   EXCEPTION_STATUS_SPEC)
+
+
+QUARANTINE_SPEC = "visit_id string, reject_reasons array<string>, extracted_at timestamp"
+
+
+def stream_visit_quarantine_to(spark: SparkSession, data_dir: str, work_dir: str,
+                               max_files_per_trigger: int = 1) -> DataFrame:
+    """Judge each visit row alone: valid rows go unchanged to the clean sink,
+    invalid ones with their reasons to the quarantine.
+
+    Two file-sink queries, each exactly-once through its own checkpoint and
+    sink log, so every input row lands once in exactly one sink.
+    """
+    tagged = cleaning.tag("service_visits", read_stream(spark, data_dir, "service_visits",
+                                                         max_files_per_trigger))
+    reasons = F.col(cleaning.REASONS_COLUMN)
+    valid = tagged.filter(F.size(reasons) == 0).drop(cleaning.REASONS_COLUMN)
+    rejected = tagged.filter(F.size(reasons) > 0).select("visit_id", cleaning.REASONS_COLUMN, "extracted_at")
+    queries = [
+        valid.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint/valid")
+        .trigger(availableNow=True).start(f"{work_dir}/valid"),
+        rejected.writeStream.format("parquet").option("checkpointLocation", f"{work_dir}/checkpoint/quarantine")
+        .trigger(availableNow=True).start(f"{work_dir}/quarantine"),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    if not fs.exists(spark, f"{work_dir}/quarantine/_spark_metadata"):
+        return spark.createDataFrame([], QUARANTINE_SPEC)
+    return conform(spark.read.schema(QUARANTINE_SPEC).parquet(f"{work_dir}/quarantine"), QUARANTINE_SPEC)
+
+
+def stream_claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_claim_upsert_to(spark, data_dir, _job_dir(spark, "stream_claim_upsert"))
+
+
+def stream_monthly_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_monthly_claim_totals_to(spark, data_dir, _job_dir(spark, "stream_monthly_claim_totals"))
+
+
+def stream_exception_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_exception_status_to(spark, data_dir, _job_dir(spark, "stream_exception_status"))
+
+
+def stream_visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_visit_quarantine_to(spark, data_dir, _job_dir(spark, "stream_visit_quarantine"))
