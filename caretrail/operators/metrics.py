@@ -32,7 +32,10 @@ EXCEPTION_AGING_SPEC = (
     "resolved_date date, exception_status string, exception_amount decimal(10,2), "
     "priority string, days_open int")
 
-ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
+
+def zero_money():
+    """A decimal(20,2) zero."""
+    return F.lit(0).cast("decimal(20,2)")
 
 
 def is_open(status_col: str = "exception_status"):
@@ -42,9 +45,9 @@ def is_open(status_col: str = "exception_status"):
 
 def claim_dollar_totals(claims: DataFrame) -> DataFrame:
     """One row: total and approved claim dollars and the dollar approval rate."""
-    total = F.coalesce(F.sum("claim_amount"), ZERO_MONEY)
+    total = F.coalesce(F.sum("claim_amount"), zero_money())
     approved = F.coalesce(F.sum(F.when(F.col("claim_status") == "Approved", F.col("claim_amount"))),
-                          ZERO_MONEY)
+                          zero_money())
     agg = claims.agg(total.alias("total_claim_dollars"), approved.alias("approved_claim_dollars"))
     rate = F.when(F.col("total_claim_dollars") > 0, round_ratio(
         F.col("approved_claim_dollars"), F.col("total_claim_dollars"), 1, 100)).otherwise(F.lit(0.0))
@@ -61,7 +64,7 @@ def executive_kpis(visits: DataFrame, claims: DataFrame, exceptions: DataFrame,
     c = claim_dollar_totals(claims)
     e = exceptions.agg(
         F.count_if(is_open()).alias("open_exceptions"),
-        F.coalesce(F.sum(F.when(is_open(), F.col("exception_amount"))), ZERO_MONEY)
+        F.coalesce(F.sum(F.when(is_open(), F.col("exception_amount"))), zero_money())
         .alias("open_exception_exposure"))
     f = funding.agg(F.count_if(F.col("at_risk")).alias("funding_at_risk_count"))
     return conform(v.crossJoin(c).crossJoin(e).crossJoin(f), EXECUTIVE_KPIS_SPEC)
@@ -82,22 +85,22 @@ def monthly_trends(visits: DataFrame, claims: DataFrame, exceptions: DataFrame)
               F.count_if(F.col("documentation_delay_days") > 0).alias("delayed_visits")))
     c = (claims.filter(F.col("claim_date").isNotNull())
          .groupBy(month_label("claim_date").alias("month_label"))
-         .agg(F.coalesce(F.sum("claim_amount"), ZERO_MONEY).alias("claim_dollars"),
+         .agg(F.coalesce(F.sum("claim_amount"), zero_money()).alias("claim_dollars"),
               F.coalesce(F.sum(F.when(F.col("claim_status") == "Approved", F.col("claim_amount"))),
-                         ZERO_MONEY).alias("approved_dollars")))
+                         zero_money()).alias("approved_dollars")))
     e = (exceptions.filter(F.col("detected_date").isNotNull())
          .groupBy(month_label("detected_date").alias("month_label"))
          .agg(F.count("*").alias("exception_count"),
-              F.coalesce(F.sum("exception_amount"), ZERO_MONEY).alias("exception_amount")))
+              F.coalesce(F.sum("exception_amount"), zero_money()).alias("exception_amount")))
     stacked = (v.unionByName(c, allowMissingColumns=True)
                .unionByName(e, allowMissingColumns=True))
     zeros = {"total_visits": 0, "delayed_visits": 0, "exception_count": 0}
     m = stacked.groupBy("month_label").agg(
         *[F.coalesce(F.sum(k), F.lit(z)).alias(k) for k, z in zeros.items()],
         F.coalesce(F.sum("completed_hours"), zero_h).alias("completed_hours"),
-        F.coalesce(F.sum("claim_dollars"), ZERO_MONEY).alias("claim_dollars"),
-        F.coalesce(F.sum("approved_dollars"), ZERO_MONEY).alias("approved_dollars"),
-        F.coalesce(F.sum("exception_amount"), ZERO_MONEY).alias("exception_amount"))
+        F.coalesce(F.sum("claim_dollars"), zero_money()).alias("claim_dollars"),
+        F.coalesce(F.sum("approved_dollars"), zero_money()).alias("approved_dollars"),
+        F.coalesce(F.sum("exception_amount"), zero_money()).alias("exception_amount"))
     m = m.withColumns({
         "approval_rate": F.coalesce(F.when(F.col("claim_dollars") > 0, round_ratio(
             F.col("approved_dollars"), F.col("claim_dollars"), 1, 100)), F.lit(0.0)),

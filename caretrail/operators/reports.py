@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.numeric import round_ratio
 from caretrail.functions.shaping import conform
-from caretrail.operators.metrics import ZERO_MONEY, is_open
+from caretrail.operators.metrics import is_open, zero_money
 
 
 def funder_summary(funding: DataFrame, funders: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def exception_kpis(aging: DataFrame) -> DataFrame:
     """Open count, open exposure and open High-priority count."""
     out = aging.agg(
         F.count_if(is_open()).alias("open_count"),
-        F.coalesce(F.sum(F.when(is_open(), F.col("exception_amount"))), ZERO_MONEY).alias("open_exposure"),
+        F.coalesce(F.sum(F.when(is_open(), F.col("exception_amount"))), zero_money()).alias("open_exposure"),
         F.count_if(is_open() & (F.col("priority") == "High")).alias("high_open_count"))
     return conform(out, "open_count bigint, open_exposure decimal(20,2), high_open_count bigint")
 
@@ -126,7 +126,7 @@ def duplicate_totals(exposure: DataFrame) -> DataFrame:
     """Grand totals of the per-funder duplicate exposure, summed as numbers."""
     out = exposure.agg(
         F.coalesce(F.sum("duplicate_count"), F.lit(0)).alias("total_duplicates"),
-        F.coalesce(F.sum("duplicate_exposure"), ZERO_MONEY).alias("total_exposure"))
+        F.coalesce(F.sum("duplicate_exposure"), zero_money()).alias("total_exposure"))
     return conform(out, "total_duplicates bigint, total_exposure decimal(20,2)")
 
 

@@ -18,11 +18,25 @@ from caretrail.functions.shaping import conform
 from caretrail.operators.enrich import approved_spend_by_pair, completed_hours_by_client
 from caretrail.operators.metrics import days_open, over_capacity
 
-ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
-ZERO_HOURS = F.lit(0).cast("decimal(15,1)")
 
-COMPLETED = F.col("visit_status") == "Completed"
-BILLED = F.col("completed_hours") * F.col("hourly_rate")
+def zero_money():
+    """A decimal(20,2) zero."""
+    return F.lit(0).cast("decimal(20,2)")
+
+
+def zero_hours():
+    """A decimal(15,1) zero."""
+    return F.lit(0).cast("decimal(15,1)")
+
+
+def completed():
+    """Visit status exactly 'Completed'."""
+    return F.col("visit_status") == "Completed"
+
+
+def billed():
+    """Completed hours times the hourly rate."""
+    return F.col("completed_hours") * F.col("hourly_rate")
 
 
 def _in_year(col: str, year: int):
@@ -35,11 +49,11 @@ def monthly_operations(visits: DataFrame, claims: DataFrame, exceptions: DataFra
     the count-based approval rate, and exceptions."""
     spark = visits.sparkSession
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    v = (visits.filter(COMPLETED & _in_year("service_date", year))
+    v = (visits.filter(completed() & _in_year("service_date", year))
          .groupBy(F.month("service_date").alias("month"))
          .agg(F.count("*").alias("total_visits"),
               F.sum("completed_hours").alias("total_completed_hours"),
-              F.sum(BILLED).alias("total_billed_amount")))
+              F.sum(billed()).alias("total_billed_amount")))
     c = (claims.filter(_in_year("claim_date", year)).groupBy(F.month("claim_date").alias("month"))
          .agg(F.count("*").alias("total_claims"),
               F.count_if(F.col("claim_status") == "Approved").alias("approved_claims")))
@@ -61,11 +75,11 @@ def monthly_operations(visits: DataFrame, claims: DataFrame, exceptions: DataFra
 def monthly_performance(visits: DataFrame, claims: DataFrame, exceptions: DataFrame,
                         year: int = 2024) -> DataFrame:
     """Monthly figures counted only on days that had a Completed visit."""
-    days = (visits.filter(COMPLETED & _in_year("service_date", year))
+    days = (visits.filter(completed() & _in_year("service_date", year))
             .groupBy(F.col("service_date").alias("day"))
             .agg(F.count("*").alias("total_visits"),
                  F.sum("completed_hours").alias("completed_hours"),
-                 F.sum(BILLED).alias("billed_amount")))
+                 F.sum(billed()).alias("billed_amount")))
     c = (claims.filter(_in_year("claim_date", year)).groupBy(F.col("claim_date").alias("day"))
          .agg(F.count("*").alias("total_claims"),
               F.sum("claim_amount").alias("total_claim_dollars"),
@@ -78,7 +92,7 @@ def monthly_performance(visits: DataFrame, claims: DataFrame, exceptions: DataFr
         F.sum("completed_hours").alias("completed_hours"),
         F.coalesce(F.sum("billed_amount"), F.lit(0).cast("decimal(22,3)")).alias("billed_amount"),
         F.coalesce(F.sum("total_claims"), F.lit(0)).alias("total_claims"),
-        F.coalesce(F.sum("total_claim_dollars"), ZERO_MONEY).alias("total_claim_dollars"),
+        F.coalesce(F.sum("total_claim_dollars"), zero_money()).alias("total_claim_dollars"),
         F.coalesce(F.sum("approved_claims"), F.lit(0)).alias("approved_claims"),
         F.coalesce(F.sum("exception_count"), F.lit(0)).alias("exception_count"))
     m = m.withColumns({
@@ -94,7 +108,7 @@ def monthly_performance(visits: DataFrame, claims: DataFrame, exceptions: DataFr
 
 def _allocation_spend_core(allocations: DataFrame, claims: DataFrame) -> DataFrame:
     spend = approved_spend_by_pair(claims)
-    total = F.coalesce(F.col("approved_spend"), ZERO_MONEY)
+    total = F.coalesce(F.col("approved_spend"), zero_money())
     return (allocations.join(spend, ["client_id", "funder_id"], "left")
             .withColumn("spend", total)
             .withColumn("remaining_funding", F.col("allocated_amount") - F.col("spend"))
@@ -105,7 +119,7 @@ def _allocation_spend_core(allocations: DataFrame, claims: DataFrame) -> DataFra
 def _with_client_hours(df: DataFrame, visits: DataFrame, name: str) -> DataFrame:
     hours = completed_hours_by_client(visits)
     return (df.join(hours, "client_id", "left")
-            .withColumn(name, F.coalesce(F.col("completed_hours_total"), ZERO_HOURS)))
+            .withColumn(name, F.coalesce(F.col("completed_hours_total"), zero_hours())))
 
 
 def allocation_spend(allocations: DataFrame, claims: DataFrame, visits: DataFrame) -> DataFrame:
@@ -203,7 +217,9 @@ def aging_exceptions(exceptions: DataFrame, as_of: dt.date | str = "2025-01-31")
         "exception_status string, days_open int, aging_category string"))
 
 
-PRIORITY_RANK = F.when(F.col("priority") == "High", 1).when(F.col("priority") == "Medium", 2).otherwise(3)
+def priority_rank():
+    """High first, then Medium, then every other priority."""
+    return F.when(F.col("priority") == "High", 1).when(F.col("priority") == "Medium", 2).otherwise(3)
 
 
 def exception_aging_by_priority(exceptions: DataFrame, as_of: dt.date | str = "2025-01-31") -> DataFrame:
@@ -214,7 +230,7 @@ def exception_aging_by_priority(exceptions: DataFrame, as_of: dt.date | str = "2
         F.sum("age").alias("_age_sum"), F.count("age").alias("_age_n"),
         F.max("age").alias("max_days_open"))
     out = out.withColumn("avg_days_open", round_ratio(F.col("_age_sum"), F.col("_age_n"), 1))
-    return conform(out.orderBy(PRIORITY_RANK, "priority"), (
+    return conform(out.orderBy(priority_rank(), "priority"), (
         "priority string, open_exceptions bigint, total_exposure decimal(20,2), "
         "avg_days_open double, max_days_open int"))
 
@@ -242,7 +258,7 @@ def worker_overtime(visits: DataFrame, workers: DataFrame) -> DataFrame:
 
 def _late_completed_with_claims(visits: DataFrame, claims: DataFrame) -> DataFrame:
     """Completed visits with delay > 0, each with its claim and rejected-claim counts."""
-    late = visits.filter(COMPLETED & (F.col("documentation_delay_days") > 0))
+    late = visits.filter(completed() & (F.col("documentation_delay_days") > 0))
     per_visit = (claims.filter(F.col("visit_id").isNotNull()).groupBy("visit_id")
                  .agg(F.count("*").alias("_claims"),
                       F.count_if(F.col("claim_status") == "Rejected").alias("_rejected")))
@@ -298,7 +314,7 @@ def client_service_summary(clients: DataFrame, visits: DataFrame, claims: DataFr
     """Per active client, visits, hours, billing, claims and mean documentation delay."""
     v = (visits.filter(F.col("client_id").isNotNull()).groupBy("client_id")
          .agg(F.count("*").alias("total_visits"), F.sum("completed_hours").alias("total_hours"),
-              F.sum(BILLED).alias("total_billed"),
+              F.sum(billed()).alias("total_billed"),
               F.sum("documentation_delay_days").alias("_delay_sum"),
               F.count("documentation_delay_days").alias("_delay_n")))
     c = (claims.filter(F.col("client_id").isNotNull()).groupBy("client_id")
@@ -316,8 +332,8 @@ def client_service_summary(clients: DataFrame, visits: DataFrame, claims: DataFr
 def overall_kpis(visits: DataFrame, claims: DataFrame, exceptions: DataFrame) -> DataFrame:
     """One row along visit -> claim -> exception, each row counted once."""
     v = visits.agg(
-        F.count("*").alias("total_visits"), F.count_if(COMPLETED).alias("completed_visits"),
-        F.sum("completed_hours").alias("total_hours"), F.sum(BILLED).alias("total_billed"))
+        F.count("*").alias("total_visits"), F.count_if(completed()).alias("completed_visits"),
+        F.sum("completed_hours").alias("total_hours"), F.sum(billed()).alias("total_billed"))
     linked_claims = claims.join(visits.select("visit_id"), "visit_id", "left_semi")
     c = linked_claims.agg(
         F.count("*").alias("total_claims"),
@@ -355,8 +371,8 @@ def funder_scorecard(funders: DataFrame, allocations: DataFrame, claims: DataFra
     out = out.fillna(0, ["allocations", "claim_count", "rejected_count", "open_exceptions"])
     out = out.withColumns({
         "allocated": F.coalesce(F.col("allocated"), F.lit(0).cast("decimal(22,2)")),
-        "approved_dollars": F.coalesce(F.col("approved_dollars"), ZERO_MONEY),
-        "duplicate_exposure": F.coalesce(F.col("duplicate_exposure"), ZERO_MONEY),
+        "approved_dollars": F.coalesce(F.col("approved_dollars"), zero_money()),
+        "duplicate_exposure": F.coalesce(F.col("duplicate_exposure"), zero_money()),
         "rejection_rate_pct": round_ratio(F.col("rejected_count"), F.col("claim_count"), 1, 100),
     })
     return conform(out, (

@@ -31,7 +31,10 @@ from caretrail.sources import fs
 from caretrail.sources.raw import table_path
 from caretrail.sources.store import TableStore
 
-ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
+
+def zero_money():
+    """A decimal(20,2) zero."""
+    return F.lit(0).cast("decimal(20,2)")
 
 
 def _job_dir(spark: SparkSession, job: str) -> str:
@@ -182,7 +185,7 @@ def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str
     totals = store.read("priority_totals")
     if totals is None:
         return spark.createDataFrame([], EXCEPTION_STATUS_SPEC)
-    return conform(totals.withColumn("open_exposure", F.coalesce("open_exposure", ZERO_MONEY)),
+    return conform(totals.withColumn("open_exposure", F.coalesce("open_exposure", zero_money())),
                    EXCEPTION_STATUS_SPEC)
 
 
