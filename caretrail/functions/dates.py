@@ -20,6 +20,17 @@ def strict_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def strict_date_sql(expr: str) -> str:
+    """SQL text of strict_date over a SQL expression."""
+    return (f"CASE WHEN {expr} RLIKE '{ISO_DATE_PATTERN}' "
+            f"THEN try_to_date({expr}, 'yyyy-MM-dd') END")
+
+
+def date_key_sql(expr: str) -> str:
+    """SQL text of date_key over a SQL date expression."""
+    return f"CAST(year({expr}) * 10000 + month({expr}) * 100 + dayofmonth({expr}) AS INT)"
+
+
 def is_unparsable_date(c: Column | str) -> Column:
     """True for a stored string that is not an exact calendar date."""
     c = _col(c)

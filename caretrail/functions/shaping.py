@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def parse_spec(spec: str) -> list[tuple[str, str]]:
@@ -31,5 +30,8 @@ def parse_spec(spec: str) -> list[tuple[str, str]]:
 
 
 def conform(df: DataFrame, spec: str) -> DataFrame:
-    """Select the spec's columns in order, cast to the spec's types."""
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in parse_spec(spec)])
+    """Select the spec's columns in order, cast to the spec's types.
+
+    Written as one SQL projection so that it costs a single call into the JVM.
+    """
+    return df.selectExpr(*[f"CAST(`{name}` AS {dtype}) AS `{name}`" for name, dtype in parse_spec(spec)])

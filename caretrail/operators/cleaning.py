@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import strict_date
+from caretrail.functions.dates import strict_date, strict_date_sql
 from caretrail.functions.shaping import conform
 
 # Per table, the validation rules in order: (column, kind), where kind is
@@ -71,6 +71,27 @@ def reject_reasons(table: str, columns: list[str]) -> Column:
     return F.array_compact(F.array(*terms))
 
 
+def valid_predicate_sql(table: str, columns: list[str]) -> str:
+    """SQL text that is true exactly when a row of `table` passes every rule."""
+    terms = []
+    for column, kind in CLEANING_RULES[table]:
+        if column not in columns:
+            continue
+        c = f"`{column}`"
+        if kind == "present":
+            terms.append(f"{c} IS NOT NULL")
+        elif kind == "date":
+            terms.append(f"({strict_date_sql(c)}) IS NOT NULL")
+        else:
+            terms.append(f"coalesce({c} >= 0, false)")
+    return " AND ".join(terms) if terms else "true"
+
+
+def valid_predicate(table: str, columns: list[str]) -> Column:
+    """True exactly when a row of `table` passes every rule (never NULL)."""
+    return F.expr(valid_predicate_sql(table, columns))
+
+
 def tag(table: str, df: DataFrame) -> DataFrame:
     """The input with a reject_reasons column appended."""
     return df.withColumn(REASONS_COLUMN, reject_reasons(table, df.columns))
@@ -78,7 +99,7 @@ def tag(table: str, df: DataFrame) -> DataFrame:
 
 def valid_rows(table: str, df: DataFrame) -> DataFrame:
     """Rows passing every rule, with their columns unchanged."""
-    return tag(table, df).filter(F.size(REASONS_COLUMN) == 0).drop(REASONS_COLUMN)
+    return df.filter(valid_predicate(table, df.columns))
 
 
 def rejected_rows(table: str, df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import is_unparsable_date
+from caretrail.functions.dates import strict_date_sql
 from caretrail.functions.shaping import conform
 from caretrail.schemas import PRIMARY_KEY, RAW_TABLES, raw_columns, required_columns
 
@@ -86,21 +86,89 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _column_findings(table: str, df: DataFrame, columns: list[str], bad, status: str) -> DataFrame | None:
-    """One WARN/FAIL row per column with bad values, or one PASS row per table."""
-    present = [c for c in columns if c in df.columns]
-    if not present:
+def _sql_str(text: str | None) -> str:
+    return "CAST(NULL AS STRING)" if text is None else "'" + text.replace("'", "\\'") + "'"
+
+
+def _finding_sql(check: str, table: str, column: str | None, status: str, violations: str,
+                 detail: str) -> str:
+    return (f"named_struct('check_name', {_sql_str(check)}, 'table_name', {_sql_str(table)}, "
+            f"'column_name', {_sql_str(column)}, 'status', {status}, "
+            f"'violations', CAST({violations} AS BIGINT), 'detail', {detail})")
+
+
+def _per_column(check: str, table: str, counters: list[tuple[str, str]], bad_status: str,
+                noun: str) -> str:
+    """Array of findings: one per column with a non-zero counter, else one PASS row."""
+    flagged = ", ".join(
+        f"IF({name} > 0, array({_finding_sql(check, table, col, repr(bad_status), name, f'format_string({chr(39)}%d {noun}{chr(39)}, {name})')}), array())"
+        for col, name in counters)
+    total = " + ".join(name for _, name in counters)
+    passed = _finding_sql(check, table, None, "'PASS'", "0", _sql_str(f"No {noun}"))
+    return f"IF({total} > 0, concat({flagged}), array({passed}))"
+
+
+def _per_column_always(check: str, table: str, counters: list[tuple[str, str]], noun: str) -> str:
+    """Array of findings: one per column, WARN when its counter is non-zero, else PASS."""
+    items = ", ".join(
+        _finding_sql(check, table, col, f"IF({name} > 0, 'WARN', 'PASS')", name,
+                     f"format_string('%d {noun}', {name})")
+        for col, name in counters)
+    return f"array({items})"
+
+
+FUSED_CHECKS = ("check_nulls", "check_date_parsable", "check_non_negative", "check_hours_tolerance")
+
+
+def column_findings(table: str, df: DataFrame, checks=FUSED_CHECKS) -> DataFrame | None:
+    """Findings of the column-level checks for one table from a single aggregation.
+
+    Every counter is a count_if over the same scan, so NULLs, unparseable
+    dates, negatives and the hours tolerance cost one pass over the table.
+    """
+    cols = set(df.columns)
+    aggs: list[str] = []
+    arrays: list[str] = []
+    if "check_nulls" in checks and table in NULL_CHECKED:
+        counters = [(c, f"n{i}") for i, c in enumerate(NULL_CHECKED[table]) if c in cols]
+        aggs += [f"count_if(`{c}` IS NULL) AS {n}" for c, n in counters]
+        if counters:
+            arrays.append(_per_column("check_nulls", table, counters, "WARN", "NULL values"))
+    if "check_date_parsable" in checks and table in DATE_CHECKED:
+        counters = [(c, f"d{i}") for i, c in enumerate(DATE_CHECKED[table]) if c in cols]
+        aggs += [f"count_if(`{c}` IS NOT NULL AND ({strict_date_sql(f'`{c}`')}) IS NULL) AS {n}"
+                 for c, n in counters]
+        if counters:
+            arrays.append(_per_column_always("check_date_parsable", table, counters, "unparseable dates"))
+    if "check_non_negative" in checks and table in NON_NEGATIVE_CHECKED:
+        present = [c for c in NON_NEGATIVE_CHECKED[table] if c in cols]
+        numeric = [c for c in present if dict(df.dtypes)[c] != "boolean"]
+        counters = [(c, f"g{i}") for i, c in enumerate(numeric)]
+        aggs += [f"count_if(coalesce(try_cast(`{c}` AS DOUBLE) < 0, false)) AS {n}" for c, n in counters]
+        if counters:
+            arrays.append(_per_column("check_non_negative", table, counters, "WARN", "negative values"))
+        elif present:
+            arrays.append("array(" + _finding_sql("check_non_negative", table, None, "'PASS'", "0",
+                                                  "'No negative values'") + ")")
+    if ("check_hours_tolerance" in checks and table == "service_visits"
+            and {"completed_hours", "scheduled_hours", "visit_status"} <= cols):
+        aggs.append("count_if(coalesce(visit_status = 'Completed' AND "
+                    f"completed_hours > scheduled_hours * CAST({HOURS_TOLERANCE} AS DECIMAL(2,1)), false)) AS t0")
+        arrays.append("array(" + _finding_sql(
+            "check_hours_tolerance", table, "completed_hours", "IF(t0 > 0, 'WARN', 'PASS')", "t0",
+            "format_string('%d completed visits over scheduled hours x 1.2', t0)") + ")")
+    if not arrays:
         return None
-    counts = df.agg(*[F.count_if(bad(F.col(c))).alias(f"_{i}") for i, c in enumerate(present)])
-    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("violations"))
-                      for i, c in enumerate(present)])
-    flagged = F.filter(items, lambda s: s["violations"] > 0)
-    rows = F.when(F.size(flagged) > 0, F.transform(flagged, lambda s: F.struct(
-        s["column_name"].alias("column_name"), F.lit(status).alias("status"),
-        s["violations"].alias("violations")))).otherwise(F.array(F.struct(
-            F.lit(None).cast("string").alias("column_name"), F.lit("PASS").alias("status"),
-            F.lit(0).cast("bigint").alias("violations"))))
-    return conform(counts.select(F.inline(rows)).withColumn("table_name", F.lit(table)), FINDING_SPEC)
+    if not aggs:
+        aggs = ["count(1) AS _rows"]
+    profile = df.agg(*[F.expr(a) for a in aggs])
+    return profile.select(F.inline(F.expr("concat(" + ", ".join(arrays) + ")")))
+
+
+def _check(tables: Mapping[str, DataFrame], check: str) -> DataFrame:
+    parts = [column_findings(t, df, (check,)) for t, df in tables.items()]
+    parts = [p for p in parts if p is not None]
+    return conform(_union(parts), FINDING_SPEC)
 
 
 def check_required_columns(df: DataFrame, table: str) -> DataFrame:
@@ -115,51 +183,22 @@ def check_required_columns(df: DataFrame, table: str) -> DataFrame:
         F.lit(len(missing)).cast("bigint").alias("violations"), F.lit(detail).alias("detail"))
 
 
-def check_nulls(tables: Mapping[str, DataFrame], checked: Mapping[str, list[str]] = NULL_CHECKED) -> DataFrame:
+def check_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """WARN per checked column holding NULLs (with its count); PASS per clean table."""
-    parts = [_column_findings(t, df, checked[t], lambda c: c.isNull(), "WARN")
-             for t, df in tables.items() if t in checked]
-    return _union([p for p in parts if p is not None])
+    return _check(tables, "check_nulls")
 
 
-def check_date_parsable(tables: Mapping[str, DataFrame], checked: Mapping[str, list[str]] = DATE_CHECKED) -> DataFrame:
+def check_date_parsable(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per checked date column: WARN with the count of unparseable strings, else PASS."""
-    parts = []
-    for t, df in tables.items():
-        for c in checked.get(t, []):
-            if c not in df.columns:
-                continue
-            parts.append(df.agg(F.count_if(is_unparsable_date(F.col(c))).alias("violations")).select(
-                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                F.when(F.col("violations") > 0, "WARN").otherwise("PASS").alias("status"),
-                F.col("violations")))
-    return conform(_union(parts), FINDING_SPEC)
+    return _check(tables, "check_date_parsable")
 
 
-def check_non_negative(tables: Mapping[str, DataFrame],
-                       checked: Mapping[str, list[str]] = NON_NEGATIVE_CHECKED) -> DataFrame:
+def check_non_negative(tables: Mapping[str, DataFrame]) -> DataFrame:
     """WARN per column with values below zero; PASS per table with none.
 
     Values are compared as numbers; booleans and non-numeric text never count.
     """
-    def negative(c: Column) -> Column:
-        return F.coalesce(c.try_cast("double") < 0, F.lit(False))
-
-    parts = []
-    for t, df in tables.items():
-        if t not in checked:
-            continue
-        numeric = [c for c in checked[t] if c in df.columns and dict(df.dtypes)[c] != "boolean"]
-        present = [c for c in checked[t] if c in df.columns]
-        if not present:
-            continue
-        if numeric:
-            parts.append(_column_findings(t, df, numeric, negative, "WARN"))
-        else:
-            parts.append(df.sparkSession.range(1).select(
-                F.lit(t).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
-                F.lit("PASS").alias("status"), F.lit(0).cast("bigint").alias("violations")))
-    return conform(_union(parts), FINDING_SPEC)
+    return _check(tables, "check_non_negative")
 
 
 def check_hours_tolerance(visits: DataFrame, table: str = "service_visits") -> DataFrame | None:
@@ -167,14 +206,8 @@ def check_hours_tolerance(visits: DataFrame, table: str = "service_visits") -> D
 
     Computed exactly in decimals. None when either hours column is absent.
     """
-    if not {"completed_hours", "scheduled_hours", "visit_status"} <= set(visits.columns):
-        return None
-    over = ((F.col("visit_status") == "Completed")
-            & (F.col("completed_hours") > F.col("scheduled_hours") * F.lit(HOURS_TOLERANCE).cast("decimal(2,1)")))
-    return conform(visits.agg(F.count_if(F.coalesce(over, F.lit(False))).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit("completed_hours").alias("column_name"),
-        F.when(F.col("violations") > 0, "WARN").otherwise("PASS").alias("status"),
-        F.col("violations")), FINDING_SPEC)
+    found = column_findings(table, visits, ("check_hours_tolerance",))
+    return None if found is None else conform(found, FINDING_SPEC)
 
 
 def _repeat_count(df: DataFrame, key: str | None) -> DataFrame:
@@ -254,36 +287,28 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS,
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The fixed suite over the raw tables, one finding per row."""
+    """The fixed suite over the raw tables, one finding per row.
+
+    Column-level checks share one aggregation per table; key checks group
+    by key; references anti-join distinct keys.
+    """
     known = {t: tables[t] for t in RAW_TABLES if t in tables}
     parts: list[DataFrame] = []
     for t, df in known.items():
         parts.append(check_required_columns(df, t).withColumn("check_name", F.lit("check_required_columns")))
-
-    def add(name: str, findings: DataFrame | None, detail: Column) -> None:
-        if findings is not None:
-            parts.append(findings.withColumn("detail", detail).withColumn("check_name", F.lit(name)))
-
-    add("check_nulls", check_nulls(known), F.when(
-        F.col("column_name").isNull(), F.lit("No NULLs in checked columns")).otherwise(
-        F.format_string("%d NULL values", F.col("violations"))))
-    add("check_unique_ids", check_unique_ids(known),
-        F.format_string("%d repeated key values", F.col("violations")))
-    add("check_date_parsable", check_date_parsable(known),
-        F.format_string("%d unparseable dates", F.col("violations")))
-    add("check_non_negative", check_non_negative(known), F.when(
-        F.col("column_name").isNull(), F.lit("No negative values")).otherwise(
-        F.format_string("%d negative values", F.col("violations"))))
-    if "service_visits" in known:
-        add("check_hours_tolerance", check_hours_tolerance(known["service_visits"]),
-            F.format_string("%d completed visits over scheduled hours x 1.2", F.col("violations")))
-    fk = check_foreign_keys(known)
-    parts.append(fk.select(
+        fused = column_findings(t, df)
+        if fused is not None:
+            parts.append(fused)
+    parts.append(check_unique_ids(known).withColumns({
+        "check_name": F.lit("check_unique_ids"),
+        "detail": F.format_string("%d repeated key values", F.col("violations"))}))
+    parts.append(check_foreign_keys(known).select(
         F.lit("check_foreign_keys").alias("check_name"), "table_name", "column_name", "status",
         "violations", F.format_string("%d orphan values, e.g. %s", F.col("violations"),
                                       F.array_join("examples", ", ")).alias("detail")))
-    add("check_duplicates", check_duplicates(known),
-        F.format_string("%d repeated records", F.col("violations")))
+    parts.append(check_duplicates(known).withColumns({
+        "check_name": F.lit("check_duplicates"),
+        "detail": F.format_string("%d repeated records", F.col("violations"))}))
     return conform(_union([conform(p, REPORT_SPEC) for p in parts]), REPORT_SPEC)
 
 

@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import date_key, strict_date
-from caretrail.functions.shaping import conform
-from caretrail.operators.cleaning import valid_rows
+from caretrail.functions.dates import date_key, date_key_sql, strict_date, strict_date_sql
+from caretrail.functions.shaping import conform, parse_spec
+from caretrail.operators.cleaning import valid_predicate_sql, valid_rows
 
 DIM_CLIENT_SPEC = ("client_id string, client_name string, city string, service_program string, "
                    "intake_date date, active_flag boolean, extracted_at timestamp")
@@ -85,17 +85,21 @@ STAR_SOURCES = {
 def version_order(df: DataFrame, order_first: str = "extracted_at"):
     """Struct ordering rows by extracted_at, then every other column in table order."""
     cols = [order_first] + [c for c in df.columns if c != order_first]
-    return F.struct(*[F.col(c) for c in cols])
+    return F.expr("struct(" + ", ".join(f"`{c}`" for c in cols) + ")")
+
+
+def _latest_struct(df: DataFrame, key: str, condition_sql: str | None = None) -> DataFrame:
+    """(key, _v) with _v the greatest version struct of each non-NULL key."""
+    order = "extracted_at" if "extracted_at" in df.columns else df.columns[0]
+    keep = f"`{key}` IS NOT NULL" + (f" AND {condition_sql}" if condition_sql else "")
+    cols = [order] + [c for c in df.columns if c != order]
+    struct = "struct(" + ", ".join(f"`{c}`" for c in cols) + ")"
+    return df.filter(F.expr(keep)).groupBy(key).agg(F.expr(f"max({struct})").alias("_v"))
 
 
 def latest_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per non-NULL key: its latest version, columns unchanged."""
-    cols = df.columns
-    order = "extracted_at" if "extracted_at" in cols else cols[0]
-    latest = (df.filter(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.max(version_order(df, order)).alias("_v")))
-    return latest.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+    return _latest_struct(df, key).selectExpr(*[f"_v.`{c}` AS `{c}`" for c in df.columns])
 
 
 def upsert(existing: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
@@ -118,72 +122,89 @@ def insert_if_absent(existing: DataFrame | None, batch: DataFrame, key: str) ->
     return existing.unionByName(new.select(*existing.columns))
 
 
-def _batch(table: str, raw: DataFrame, key: str) -> DataFrame:
-    return latest_by_key(valid_rows(table, raw), key)
+def _current(table: str, raw: DataFrame, key: str, spec: str, derived: dict[str, str]) -> DataFrame:
+    """Latest valid version per key, shaped to `spec` in a single projection.
+
+    `derived` maps an output column to SQL text over the chosen version's
+    fields, written as {name}; other columns are taken as they are.
+    """
+    latest = _latest_struct(raw, key, valid_predicate_sql(table, raw.columns))
+    fields = {c: f"_v.`{c}`" for c in raw.columns}
+    cols = []
+    for name, dtype in parse_spec(spec):
+        value = fields.get(name)
+        if name in derived:
+            value = derived[name]
+            for field, ref in fields.items():
+                value = value.replace("{" + field + "}", ref)
+        cols.append(f"CAST({value} AS {dtype}) AS `{name}`")
+    return latest.selectExpr(*cols)
+
+
+def _parsed(c: str) -> str:
+    return strict_date_sql("{" + c + "}")
+
+
+def _key_of(c: str) -> str:
+    return date_key_sql("(" + strict_date_sql("{" + c + "}") + ")")
 
 
 def client_batch(raw_clients: DataFrame) -> DataFrame:
     """Current client rows of an extract, shaped for dim_client."""
-    b = _batch("care_clients", raw_clients, "client_id")
-    return conform(b.withColumns({
-        "intake_date": strict_date("intake_date"),
-        "active_flag": F.coalesce(F.col("active_flag"), F.lit(True)),
-    }), DIM_CLIENT_SPEC)
+    return _current("care_clients", raw_clients, "client_id", DIM_CLIENT_SPEC, {
+        "intake_date": _parsed("intake_date"),
+        "active_flag": "coalesce({active_flag}, true)",
+    })
 
 
 def worker_batch(raw_workers: DataFrame) -> DataFrame:
     """Current worker rows of an extract, shaped for dim_worker (capacity as given)."""
-    b = _batch("workers", raw_workers, "worker_id")
-    return conform(b.withColumns({
-        "hire_date": strict_date("hire_date"),
-        "active_flag": F.coalesce(F.col("active_flag"), F.lit(True)),
-    }), DIM_WORKER_SPEC)
+    return _current("workers", raw_workers, "worker_id", DIM_WORKER_SPEC, {
+        "hire_date": _parsed("hire_date"),
+        "active_flag": "coalesce({active_flag}, true)",
+    })
 
 
 def funder_batch(raw_funders: DataFrame) -> DataFrame:
     """Current funder rows of an extract, values as given."""
-    return conform(_batch("funders", raw_funders, "funder_id"), DIM_FUNDER_SPEC)
+    return _current("funders", raw_funders, "funder_id", DIM_FUNDER_SPEC, {})
 
 
 def visit_batch(raw_visits: DataFrame) -> DataFrame:
     """Current visits: latest valid version per visit_id, dates parsed, date_key added."""
-    b = _batch("service_visits", raw_visits, "visit_id")
-    b = b.withColumns({
-        "service_date": strict_date("service_date"),
-        "documentation_submitted_date": strict_date("documentation_submitted_date"),
+    return _current("service_visits", raw_visits, "visit_id", FACT_VISIT_SPEC, {
+        "service_date": _parsed("service_date"),
+        "documentation_submitted_date": _parsed("documentation_submitted_date"),
+        "date_key": _key_of("service_date"),
     })
-    return conform(b.withColumn("date_key", date_key("service_date")), FACT_VISIT_SPEC)
 
 
 def claim_batch(raw_claims: DataFrame) -> DataFrame:
     """Current claims: latest valid version per claim_id, NULL flags false, date_key added."""
-    b = _batch("claims", raw_claims, "claim_id")
-    b = b.withColumns({
-        "claim_date": strict_date("claim_date"),
-        "submitted_late_flag": F.coalesce(F.col("submitted_late_flag"), F.lit(False)),
-        "duplicate_candidate_flag": F.coalesce(F.col("duplicate_candidate_flag"), F.lit(False)),
+    return _current("claims", raw_claims, "claim_id", FACT_CLAIM_SPEC, {
+        "claim_date": _parsed("claim_date"),
+        "submitted_late_flag": "coalesce({submitted_late_flag}, false)",
+        "duplicate_candidate_flag": "coalesce({duplicate_candidate_flag}, false)",
+        "date_key": _key_of("claim_date"),
     })
-    return conform(b.withColumn("date_key", date_key("claim_date")), FACT_CLAIM_SPEC)
 
 
 def exception_batch(raw_exceptions: DataFrame) -> DataFrame:
     """Current exceptions: latest valid version, both dates parsed, keyed by detected_date."""
-    b = _batch("reconciliation_exceptions", raw_exceptions, "exception_id")
-    b = b.withColumns({
-        "detected_date": strict_date("detected_date"),
-        "resolved_date": strict_date("resolved_date"),
+    return _current("reconciliation_exceptions", raw_exceptions, "exception_id", FACT_EXCEPTION_SPEC, {
+        "detected_date": _parsed("detected_date"),
+        "resolved_date": _parsed("resolved_date"),
+        "date_key": _key_of("detected_date"),
     })
-    return conform(b.withColumn("date_key", date_key("detected_date")), FACT_EXCEPTION_SPEC)
 
 
 def allocation_batch(raw_allocations: DataFrame) -> DataFrame:
     """Current allocations: latest valid version, dates parsed, keyed by start date."""
-    b = _batch("funding_allocations", raw_allocations, "allocation_id")
-    b = b.withColumns({
-        "allocation_start_date": strict_date("allocation_start_date"),
-        "allocation_end_date": strict_date("allocation_end_date"),
+    return _current("funding_allocations", raw_allocations, "allocation_id", FACT_ALLOCATION_SPEC, {
+        "allocation_start_date": _parsed("allocation_start_date"),
+        "allocation_end_date": _parsed("allocation_end_date"),
+        "date_key": _key_of("allocation_start_date"),
     })
-    return conform(b.withColumn("date_key", date_key("allocation_start_date")), FACT_ALLOCATION_SPEC)
 
 
 BATCH_BUILDERS = {

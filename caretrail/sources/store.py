@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,20 +54,32 @@ class TableStore:
         path = self.tables().get(name)
         return self.spark.read.parquet(path) if path else None
 
-    def publish(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None) -> int:
+    def publish(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None,
+                parallel_writes: int = 4) -> int:
         """Write the tables as a new version and commit them together.
 
-        Tables not named keep their previously committed version. Returns the
-        commit's sequence number.
+        The tables of one set are independent Spark jobs, so up to
+        `parallel_writes` of them are submitted at once from driver threads
+        and share the cluster's slots. Tables not named keep their previously
+        committed version. Returns the commit's sequence number.
         """
         previous = self.last_commit()
         sequence = (previous["sequence"] + 1) if previous else 1
         version = f"{sequence:010d}-{uuid.uuid4().hex[:12]}"
         mapping = dict(previous["tables"]) if previous else {}
-        for name, df in tables.items():
-            path = f"{self.root}/versions/{version}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            mapping[name] = path
+        paths = {name: f"{self.root}/versions/{version}/{name}" for name in tables}
+
+        def write(name: str) -> None:
+            tables[name].write.mode("errorifexists").parquet(paths[name])
+
+        if parallel_writes > 1 and len(tables) > 1:
+            with ThreadPoolExecutor(max_workers=min(parallel_writes, len(tables))) as pool:
+                for future in [pool.submit(write, name) for name in tables]:
+                    future.result()
+        else:
+            for name in tables:
+                write(name)
+        mapping.update(paths)
         merged_meta = dict(previous.get("meta", {})) if previous else {}
         merged_meta.update(meta or {})
         record = {"sequence": sequence, "version": version, "tables": mapping, "meta": merged_meta}
