@@ -53,7 +53,7 @@ def build_pipeline(train: DataFrame, n_train: int, c: float = 1.0, max_iter: int
         _standardizer(train),
         StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed,
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
         VectorAssembler(inputCols=[f"{x}_z" for x in NUMERIC_FEATURES] + encoded,
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="class_weight",
