@@ -35,3 +35,24 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     Written as one SQL projection so that it costs a single call into the JVM.
     """
     return df.selectExpr(*[f"CAST(`{name}` AS {dtype}) AS `{name}`" for name, dtype in parse_spec(spec)])
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_rows(spark, rows: list[tuple], spec: str) -> DataFrame:
+    """A small constant table built in one SQL expression (no Python-side data transfer)."""
+    fields = parse_spec(spec)
+    if not rows:
+        return spark.range(0).selectExpr(*[f"CAST(NULL AS {t}) AS `{n}`" for n, t in fields])
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{n}', CAST({_sql_literal(v)} AS {t})" for (n, t), v in zip(fields, row)) + ")"
+        for row in rows)
+    return spark.range(1).selectExpr(f"inline(array({structs}))")

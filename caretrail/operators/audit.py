@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import strict_date
-from caretrail.functions.shaping import conform
+from caretrail.functions.shaping import conform, literal_rows
 
 AUDIT_SPEC = ("table_name string, constraint_name string, constraint_type string, "
               "column_name string, violations bigint")
@@ -128,8 +128,18 @@ def _row_rules(rules: dict, columns: list[str], calendar: tuple[str, str]) -> li
 
 def constraint_violations(tables: Mapping[str, DataFrame],
                           calendar: tuple[str, str] = ("2024-01-01", "2024-12-31")) -> DataFrame:
-    """Per star-schema constraint: rows of its raw source that would break it."""
+    """Per star-schema constraint: rows of its raw source that would break it.
+
+    Row-level rules use one aggregation per table; primary keys of all tables
+    share one grouped shuffle, and all references one anti-join.
+    """
+    spark = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
+    keys = None
+    key_names = []
+    children = None
+    parents = None
+    ref_names = []
     for star_table, rules in STAR_RULES.items():
         src = rules["source"]
         if src not in tables:
@@ -146,26 +156,32 @@ def constraint_violations(tables: Mapping[str, DataFrame],
             parts.append(counts.select(F.inline(items)))
         key = rules["key"]
         if key in df.columns:
-            repeats = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
-                       .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("violations")))
-            parts.append(repeats.select(
-                F.lit(star_table).alias("table_name"), F.lit(f"{key}_primary_key").alias("constraint_name"),
-                F.lit("primary_key").alias("constraint_type"), F.lit(key).alias("column_name"),
-                F.col("violations")))
+            rows = df.filter(F.col(key).isNotNull()).select(F.lit(len(key_names)).alias("ref"),
+                                                            F.col(key).alias("value"))
+            keys = rows if keys is None else keys.unionByName(rows)
+            key_names.append((len(key_names), star_table, f"{key}_primary_key", "primary_key", key))
         for col, parent_t, parent_c in rules.get("references", []):
             if parent_t not in tables or col not in df.columns:
                 continue
-            parents = tables[parent_t].select(F.col(parent_c).alias(col)).filter(
-                F.col(col).isNotNull()).distinct()
-            per_value = df.filter(F.col(col).isNotNull()).groupBy(col).count()
-            orphans = per_value.join(parents, col, "left_anti").agg(
-                F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
-            parts.append(orphans.select(
-                F.lit(star_table).alias("table_name"),
-                F.lit(f"{col}_references_{parent_t}").alias("constraint_name"),
-                F.lit("foreign_key").alias("constraint_type"), F.lit(col).alias("column_name"),
-                F.col("violations")))
+            i = len(ref_names)
+            c = df.filter(F.col(col).isNotNull()).select(F.lit(i).alias("ref"), F.col(col).alias("value"))
+            p = tables[parent_t].select(F.lit(i).alias("ref"), F.col(parent_c).alias("value"))
+            children = c if children is None else children.unionByName(c)
+            parents = p if parents is None else parents.unionByName(p)
+            ref_names.append((i, star_table, f"{col}_references_{parent_t}", "foreign_key", col))
+    listing = "ref int, table_name string, constraint_name string, constraint_type string, column_name string"
+    if keys is not None:
+        repeats = (keys.groupBy("ref", "value").count()
+                   .groupBy("ref").agg(F.sum(F.col("count") - 1).alias("violations")))
+        parts.append(literal_rows(spark, key_names, listing).join(repeats, "ref", "left").drop("ref"))
+    if children is not None:
+        per_value = children.groupBy("ref", "value").count()
+        known = parents.filter(F.col("value").isNotNull()).distinct()
+        orphans = (per_value.join(known, ["ref", "value"], "left_anti")
+                   .groupBy("ref").agg(F.sum("count").alias("violations")))
+        parts.append(literal_rows(spark, ref_names, listing).join(orphans, "ref", "left").drop("ref"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = out.withColumn("violations", F.coalesce(F.col("violations"), F.lit(0)))
     return conform(out, AUDIT_SPEC)

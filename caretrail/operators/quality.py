@@ -12,11 +12,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import strict_date_sql
-from caretrail.functions.shaping import conform
+from caretrail.functions.shaping import conform, literal_rows
 from caretrail.schemas import PRIMARY_KEY, RAW_TABLES, raw_columns, required_columns
 
 log = logging.getLogger(__name__)
@@ -217,18 +217,42 @@ def _repeat_count(df: DataFrame, key: str | None) -> DataFrame:
             .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("violations")))
 
 
-def check_unique_ids(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = PRIMARY_KEY) -> DataFrame:
-    """FAIL with the number of repeated primary-key values, else PASS."""
-    parts = []
+def _stacked_repeats(tables: Mapping[str, DataFrame], keys: Mapping[str, str | None],
+                     status: str) -> DataFrame:
+    """Repeats per table on its key, all keyed tables in one grouped shuffle.
+
+    Each table contributes (table, key value) rows; grouping by both counts
+    every value once per table, NULLs forming one value. Tables without a key
+    are checked on whole rows.
+    """
+    parts: list[DataFrame] = []
+    stacked = None
+    names = []
     for t, df in tables.items():
         key = keys.get(t)
-        if key is None or key not in df.columns:
+        if key is None:
+            parts.append(_repeat_count(df, None).select(
+                F.lit(t).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
+                F.col("violations")))
             continue
-        parts.append(_repeat_count(df.select(key), key).select(
-            F.lit(t).alias("table_name"), F.lit(key).alias("column_name"),
-            F.when(F.col("violations") > 0, "FAIL").otherwise("PASS").alias("status"),
-            F.col("violations")))
-    return conform(_union(parts), FINDING_SPEC)
+        names.append((t, key))
+        rows = df.select(F.lit(t).alias("table_name"), F.col(key).cast("string").alias("value"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    if stacked is not None:
+        spark = next(iter(tables.values())).sparkSession
+        listed = literal_rows(spark, names, "table_name string, column_name string")
+        repeats = (stacked.groupBy("table_name", "value").count()
+                   .groupBy("table_name").agg(F.sum(F.col("count") - 1).alias("violations")))
+        parts.append(listed.join(repeats, "table_name", "left")
+                     .withColumn("violations", F.coalesce(F.col("violations"), F.lit(0))))
+    out = _union(parts).withColumn("status", F.when(F.col("violations") > 0, status).otherwise("PASS"))
+    return conform(out, FINDING_SPEC)
+
+
+def check_unique_ids(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = PRIMARY_KEY) -> DataFrame:
+    """FAIL with the number of repeated primary-key values, else PASS."""
+    keyed = {t: df for t, df in tables.items() if keys.get(t) in df.columns}
+    return _stacked_repeats(keyed, {t: keys[t] for t in keyed}, "FAIL")
 
 
 def guessed_record_key(columns: list[str]) -> str | None:
@@ -245,45 +269,67 @@ def check_duplicates(tables: Mapping[str, DataFrame], keys: Mapping[str, str] |
     worker_id, exception_id, allocation_id, funder_id; a table with none of
     them is checked on whole rows.
     """
-    parts = []
-    for t, df in tables.items():
-        key = (keys or {}).get(t) or guessed_record_key(df.columns)
-        source = df.select(key) if key else df
-        parts.append(_repeat_count(source, key).select(
-            F.lit(t).alias("table_name"), F.lit(key).cast("string").alias("column_name"),
-            F.when(F.col("violations") > 0, "FAIL").otherwise("PASS").alias("status"),
-            F.col("violations")))
-    return conform(_union(parts), FINDING_SPEC)
+    chosen = {t: (keys or {}).get(t) or guessed_record_key(df.columns) for t, df in tables.items()}
+    return _stacked_repeats(tables, chosen, "FAIL")
+
 
+def orphan_values(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS) -> tuple[DataFrame, list]:
+    """Distinct non-NULL child values absent from their parent, for all references at once.
 
-def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    values = child.select(F.col(child_col).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    parents = parent.select(F.col(parent_col).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return values.join(parents, "value", "left_anti")
+    Every reference's child values and parent keys are stacked with the
+    reference's number, so one distinct per side and one anti-join serve all
+    references. Returns (ref, value) rows and the references checked.
+    """
+    used = [r for r in references
+            if r[0] in tables and r[2] in tables
+            and r[1] in tables[r[0]].columns and r[3] in tables[r[2]].columns]
+    children = None
+    parents = None
+    for i, (child_t, child_c, parent_t, parent_c) in enumerate(used):
+        c = tables[child_t].select(F.lit(i).alias("ref"), F.col(child_c).alias("value"))
+        p = tables[parent_t].select(F.lit(i).alias("ref"), F.col(parent_c).alias("value"))
+        children = c if children is None else children.unionByName(c)
+        parents = p if parents is None else parents.unionByName(p)
+    if children is None:
+        return None, used
+    children = children.filter(F.col("value").isNotNull()).distinct()
+    parents = parents.filter(F.col("value").isNotNull()).distinct()
+    return children.join(parents, ["ref", "value"], "left_anti"), used
+
+
+def smallest_per_group(df: DataFrame, group: str, value: str, k: int, buckets: int = 256) -> DataFrame:
+    """(group, sorted array of its k smallest values), bounded per task.
+
+    Values are first ranked within (group, hash bucket), keeping k per bucket,
+    so no task ranks a whole group; the survivors (at most buckets x k per
+    group) are ranked again per group.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(buckets))
+    first = (df.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(value)))
+             .filter(F.col("_r") <= k))
+    second = (first.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)))
+              .filter(F.col("_r") <= k))
+    return second.groupBy(group).agg(F.array_sort(F.collect_list(value)).alias("examples"))
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS, examples: int = 5) -> DataFrame:
     """Per reference: distinct non-NULL child values absent from the parent.
 
-    violations counts them; examples holds the smallest few by code point,
-    taken with a bounded top-k so no task gathers every orphan.
+    violations counts them; examples holds the smallest few by code point.
     """
-    parts = []
-    for child_t, child_c, parent_t, parent_c in references:
-        if child_t not in tables or parent_t not in tables:
-            continue
-        child, parent = tables[child_t], tables[parent_t]
-        if child_c not in child.columns or parent_c not in parent.columns:
-            continue
-        orphans = _orphans(child, child_c, parent, parent_c)
-        count = orphans.agg(F.count("*").alias("violations"))
-        sample = (orphans.orderBy("value").limit(examples)
-                  .agg(F.array_sort(F.collect_list("value")).alias("examples")))
-        parts.append(count.crossJoin(sample).select(
-            F.lit(child_t).alias("table_name"), F.lit(child_c).alias("column_name"),
-            F.when(F.col("violations") > 0, "FAIL").otherwise("PASS").alias("status"),
-            F.col("violations"), F.col("examples")))
-    return conform(_union(parts), FINDING_SPEC + ", examples array<string>")
+    orphans, used = orphan_values(tables, references)
+    spark = next(iter(tables.values())).sparkSession
+    refs = literal_rows(spark, [(i, r[0], r[1]) for i, r in enumerate(used)],
+                        "ref int, table_name string, column_name string")
+    counts = orphans.groupBy("ref").agg(F.count("*").alias("violations"))
+    samples = smallest_per_group(orphans, "ref", "value", examples)
+    out = (refs.join(counts, "ref", "left").join(samples, "ref", "left")
+           .withColumns({
+               "violations": F.coalesce(F.col("violations"), F.lit(0)),
+               "examples": F.coalesce(F.col("examples"), F.array().cast("array<string>"))})
+           .withColumn("status", F.when(F.col("violations") > 0, "FAIL").otherwise("PASS")))
+    return conform(out, FINDING_SPEC + ", examples array<string>")
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.hashing import seeded_hash
-from caretrail.functions.shaping import conform
+from caretrail.functions.shaping import conform, literal_rows
 from caretrail.operators.ordering import with_position
 
 NUMERIC_FEATURES = ["log_claim_amount", "claim_amount_per_hour", "hours_variance_pct",
@@ -119,8 +119,8 @@ def stratified_split(matrix: DataFrame, test_share: float = 0.25, seed: int = 42
         offsets[k] = running
         running += counts[k]
     spark = matrix.sparkSession
-    plan = spark.createDataFrame([(k, offsets[k], sizes[k]) for k in sorted(counts)],
-                                 "label int, _offset long, _test long")
+    plan = literal_rows(spark, [(k, offsets[k], sizes[k]) for k in sorted(counts)],
+                        "label int, _offset bigint, _test bigint")
     keyed = matrix.select("claim_id", "label").withColumn("_h", seeded_hash(seed, "claim_id"))
     ranked = with_position(keyed, [F.col("label"), F.col("_h"), F.col("claim_id")], "_pos")
     out = ranked.join(F.broadcast(plan), "label").withColumn(

@@ -1,7 +1,18 @@
-"""Lazily built inputs shared by the jobs: raw extracts and current star rows."""
+"""Inputs shared by the jobs: raw extracts and current star rows.
+
+Reports read the current star rows (each star table as its merge builds it
+from an empty target). Rather than deduplicating the raw extracts again in
+every report, the current rows of one input snapshot are materialized once
+as a published star beneath the checkpoint root, keyed by the path, size and
+modification time of every extract file, and later reports scan those
+Parquet tables. Any change to the extracts gives a new key, so a report
+never reads rows of another snapshot.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import uuid
 from functools import cached_property
 
@@ -9,8 +20,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import enrich, star
 from caretrail.operators.metrics import exception_aging
+from caretrail.schemas import RAW_TABLES
 from caretrail.session import checkpoint_root
-from caretrail.sources.raw import read_raw_table
+from caretrail.sources import fs
+from caretrail.sources.raw import read_raw_table, table_path
+from caretrail.sources.store import TableStore
+
+log = logging.getLogger(__name__)
+
+CURRENT_TABLES = {
+    "dim_client": "care_clients",
+    "dim_worker": "workers",
+    "dim_funder": "funders",
+    "fact_service_visit": "service_visits",
+    "fact_claim": "claims",
+    "fact_reconciliation_exception": "reconciliation_exceptions",
+    "fact_funding_allocation": "funding_allocations",
+}
+
+
+def snapshot_key(spark: SparkSession, data_dir: str) -> str | None:
+    """A key naming the current content of the seven extracts; None if one is missing."""
+    parts = [data_dir.rstrip("/")]
+    for t in RAW_TABLES:
+        listing = fs.file_listing(spark, table_path(data_dir, t))
+        if not listing:
+            return None
+        parts.extend(f"{p}|{n}|{m}" for p, n, m in listing)
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+
+
+def current_star(spark: SparkSession, data_dir: str, refresh: bool = False) -> TableStore | None:
+    """The published current star of this input snapshot, built on first use
+    (or rebuilt as a new version when refresh is set)."""
+    key = snapshot_key(spark, data_dir)
+    if key is None:
+        return None
+    store = TableStore(spark, f"{checkpoint_root(spark)}/caretrail/current/{key}")
+    if not refresh and all(store.has(n) for n in CURRENT_TABLES):
+        return store
+    built = {n: star.BATCH_BUILDERS[n](read_raw_table(spark, data_dir, src))
+             for n, src in CURRENT_TABLES.items()}
+    try:
+        store.publish(built, {"source": data_dir})
+    except Exception:
+        if not all(store.has(n) for n in CURRENT_TABLES):
+            raise
+        log.info("current star of %s was published by another job", data_dir)
+    return store
 
 
 def fresh_job_dir(spark: SparkSession, job: str) -> str:
@@ -22,44 +79,53 @@ class Inputs:
     """Raw extracts of one folder and the current star rows built from them
     (each star table as its merge builds it from an empty target)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.materialize = materialize
+
+    @cached_property
+    def _store(self) -> TableStore | None:
+        return current_star(self.spark, self.data_dir) if self.materialize else None
+
+    def _current(self, name: str) -> DataFrame:
+        if self._store is not None:
+            return self._store.read(name)
+        return star.BATCH_BUILDERS[name](self.raw(CURRENT_TABLES[name]))
 
     def raw(self, table: str) -> DataFrame:
         return read_raw_table(self.spark, self.data_dir, table)
 
     def raw_tables(self) -> dict[str, DataFrame]:
-        from caretrail.schemas import RAW_TABLES
         return {t: self.raw(t) for t in RAW_TABLES}
 
     @cached_property
     def clients(self) -> DataFrame:
-        return star.client_batch(self.raw("care_clients"))
+        return self._current("dim_client")
 
     @cached_property
     def workers(self) -> DataFrame:
-        return star.worker_batch(self.raw("workers"))
+        return self._current("dim_worker")
 
     @cached_property
     def funders(self) -> DataFrame:
-        return star.funder_batch(self.raw("funders"))
+        return self._current("dim_funder")
 
     @cached_property
     def visits(self) -> DataFrame:
-        return star.visit_batch(self.raw("service_visits"))
+        return self._current("fact_service_visit")
 
     @cached_property
     def claims(self) -> DataFrame:
-        return star.claim_batch(self.raw("claims"))
+        return self._current("fact_claim")
 
     @cached_property
     def exceptions(self) -> DataFrame:
-        return star.exception_batch(self.raw("reconciliation_exceptions"))
+        return self._current("fact_reconciliation_exception")
 
     @cached_property
     def allocations(self) -> DataFrame:
-        return star.allocation_batch(self.raw("funding_allocations"))
+        return self._current("fact_funding_allocation")
 
     @cached_property
     def funding(self) -> DataFrame:

@@ -61,3 +61,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every file under a path (or the file itself)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        out.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(out)

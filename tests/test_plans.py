@@ -22,14 +22,14 @@ def test_no_python_udf_and_no_cartesian_product(spark, name):
     assert "CartesianProduct" not in plan
 
 
-def test_visit_only_report_never_scans_other_extracts(spark):
+def test_report_scan_reads_one_table_and_only_the_needed_column(spark):
     df = catalog.visit_status_breakdown(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "service_visits.parquet" in plan
-    assert "claims.parquet" not in plan and "care_clients.parquet" not in plan
+    assert plan.count("ReadSchema") == 1
+    assert "ReadSchema: struct<visit_status:string>" in plan
 
 
 def test_filters_reach_the_parquet_scan(spark):
     df = catalog.funding_with_claims(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert "PushedFilters: [IsNotNull(claim_id)" in plan
+    assert "PushedFilters: [IsNotNull(claim_status), EqualTo(claim_status,Approved)" in plan
