@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.operators import audit, cleaning, enrich, metrics, quality, reports, risk, sampling, star, views
+from caretrail.operators import (audit, cleaning, compliance, enrich, metrics, quality, reports, risk,
+                                 sampling, star, views)
 from caretrail.plans.inputs import Inputs, fresh_job_dir
 from caretrail.plans import model as model_plan
 from caretrail.plans import loads
@@ -467,5 +468,18 @@ def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_band_distribution(risk_scores(spark, data_dir))
 
 
+
+# --- funder rule compliance --------------------------------------------------------
+
+def claim_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return compliance.claim_limit_breaches(t.claims, t.funders)
+
+
+def documentation_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return compliance.documentation_sla_breaches(t.visits, t.claims, t.funders)
+
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
