@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.hashing import seeded_hash
 from caretrail.functions.shaping import conform, literal_rows
-from caretrail.operators.ordering import with_position
 
 NUMERIC_FEATURES = ["log_claim_amount", "claim_amount_per_hour", "hours_variance_pct",
                     "has_late_submission", "has_duplicate_flag", "doc_delay_days"]
@@ -102,29 +101,37 @@ def test_sizes(label_counts: dict[int, int], test_share: float) -> dict[int, int
     return base
 
 
+SPLIT_BUCKET_BITS = 12
+
+
 def stratified_split(matrix: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:
     """claim_id, label and split ('train'/'test'), stratified by label.
 
-    Rows are ordered within each label by a seeded hash of claim_id, and the
-    first rows of each label go to test. Positions come from a range-
-    partitioned sort, so no single task holds a whole class. Only the
-    per-label counts (one row per class) reach the driver.
+    Within each label, rows are ordered by a seeded 64-bit hash of claim_id
+    (ties by claim_id) and the first rows go to test. The order is split
+    into buckets by the hash's top bits, which are uniform, so every bucket
+    holds about 1/4096 of a label: rows are ranked inside their bucket and
+    shifted by the counts of the earlier buckets of the same label (a small
+    table, broadcast). Membership depends only on seed and ids, never on
+    partitioning. Only per-label counts reach the driver.
     """
     counts = {int(r["label"]): int(r["n"]) for r in
               matrix.groupBy("label").agg(F.count("*").alias("n")).collect()}
     sizes = test_sizes(counts, test_share)
-    offsets: dict[int, int] = {}
-    running = 0
-    for k in sorted(counts):
-        offsets[k] = running
-        running += counts[k]
     spark = matrix.sparkSession
-    plan = literal_rows(spark, [(k, offsets[k], sizes[k]) for k in sorted(counts)],
-                        "label int, _offset bigint, _test bigint")
-    keyed = matrix.select("claim_id", "label").withColumn("_h", seeded_hash(seed, "claim_id"))
-    ranked = with_position(keyed, [F.col("label"), F.col("_h"), F.col("claim_id")], "_pos")
-    out = ranked.join(F.broadcast(plan), "label").withColumn(
-        "split", F.when(F.col("_pos") - F.col("_offset") <= F.col("_test"), "test").otherwise("train"))
+    plan = literal_rows(spark, [(k, sizes[k]) for k in sorted(counts)], "label int, _test bigint")
+    keyed = (matrix.select("claim_id", "label")
+             .withColumn("_h", seeded_hash(seed, "claim_id"))
+             .withColumn("_b", F.shiftright(F.col("_h"), 64 - SPLIT_BUCKET_BITS)))
+    per_bucket = keyed.groupBy("label", "_b").agg(F.count("*").alias("_n"))
+    offsets = per_bucket.select("label", "_b", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    ranked = keyed.withColumn("_r", F.row_number().over(
+        Window.partitionBy("label", "_b").orderBy("_h", "claim_id")))
+    out = (ranked.join(F.broadcast(offsets), ["label", "_b"]).join(F.broadcast(plan), "label")
+           .withColumn("split", F.when(F.col("_r") + F.col("_offset") <= F.col("_test"), "test")
+                       .otherwise("train")))
     return conform(out, "claim_id string, label int, split string")
 
 

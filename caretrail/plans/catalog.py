@@ -435,9 +435,10 @@ def claim_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train(spark: SparkSession, data_dir: str, job_dir: str):
     t = Inputs(spark, data_dir)
     enriched, features = _risk_parts(t)
-    matrix = risk.model_matrix(features).persist()
-    split = risk.stratified_split(matrix)
     store = TableStore(spark, job_dir)
+    store.publish({"model_matrix": risk.model_matrix(features)})
+    matrix = store.read("model_matrix")
+    split = risk.stratified_split(matrix)
     metrics_df = model_plan.train_risk_model(matrix, split, store, f"{job_dir}/model")
     return t, enriched, features, matrix, store, metrics_df
 

@@ -153,12 +153,13 @@ def incremental_refresh(spark: SparkSession, sources: Mapping[str, DataFrame],
         seen = dict(meta.get("table_high_water", {}))
         merged: dict[str, DataFrame] = {}
         for name, raw in sources.items():
-            t = F.unix_micros("extracted_at")
-            window = t <= F.lit(cut)
+            # Compare the column itself with constant timestamps so the bounds
+            # reach the Parquet reader and skip row groups outside the window.
+            window = F.col("extracted_at") <= F.timestamp_micros(F.lit(cut))
             if mark is not None:
-                window = window & (t > F.lit(int(mark)))
+                window = window & (F.col("extracted_at") > F.timestamp_micros(F.lit(int(mark))))
             batch = raw.filter(window)
-            newest = batch.agg(F.max(t).alias("m")).first()["m"]
+            newest = batch.agg(F.max(F.unix_micros("extracted_at")).alias("m")).first()["m"]
             if newest is not None and int(newest) > int(seen.get(name, -(1 << 62))):
                 seen[name] = int(newest)
             merged[name] = star.merge_star_table(name, batch, store.read(name))
