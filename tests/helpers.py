@@ -1,4 +1,7 @@
-"""Builders for small frames with the raw extract schemas."""
+"""Builders for small frames with the raw extract schemas.
+
+All ids, names and amounts here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

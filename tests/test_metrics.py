@@ -15,7 +15,7 @@ def current(spark, table, rows):
     return builders[table](raw_frame(spark, table, rows))
 
 
-def test_executive_kpis_reference_case(spark):
+def test_executive_kpis_worked_example(spark):
     claims = current(spark, "claims", [claim(1, claim_amount=100.0), claim(2, claim_amount=200.0, claim_status="Rejected"),
                                         claim(3, claim_amount=300.0)])
     visits = current(spark, "service_visits", [visit(1), visit(2, visit_status="Cancelled", completed_hours=0.0)])
@@ -38,7 +38,7 @@ def test_executive_kpis_on_empty_inputs_gives_zeros(spark):
     assert row["total_visits"] == 0 and row["approval_rate"] == 0.0 and row["funding_at_risk_count"] == 0
 
 
-def test_monthly_trends_reference_case(spark):
+def test_monthly_trends_worked_example(spark):
     visits = current(spark, "service_visits", [
         visit(1, service_date="2024-01-15", completed_hours=2.0),
         visit(2, service_date="2024-01-20", completed_hours=3.0),
@@ -104,7 +104,7 @@ def test_aging_categories_and_elapsed_days(spark):
                     "EX00004": (60, "Aging"), "EX00005": (61, "Critical")}
 
 
-def test_exception_aging_reference_ages(spark):
+def test_exception_aging_worked_ages(spark):
     rows = [exception(1, detected_date="2024-01-01"),
             exception(2, detected_date="2024-06-01", resolved_date="2024-07-01", exception_status="Resolved")]
     got = {r["exception_id"]: r["days_open"]

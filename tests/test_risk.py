@@ -11,7 +11,7 @@ from caretrail.sources.store import TableStore
 from tests.helpers import claim, raw_frame, visit
 
 
-def test_features_and_labels_reference_case(spark):
+def test_features_and_labels_worked_example(spark):
     claims = star.claim_batch(raw_frame(spark, "claims", [
         claim(1, claim_amount=100.0, submitted_late_flag=True),
         claim(2, claim_amount=500.0, claim_status="Rejected", duplicate_candidate_flag=True)]))
