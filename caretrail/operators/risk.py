@@ -8,6 +8,7 @@ leakage by design of the review rule, and is documented as such.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -201,6 +202,12 @@ def one_hot_features(features: DataFrame, columns=CATEGORICAL_FEATURES) -> DataF
         levels = sorted(r[0] for r in features.select(c).filter(F.col(c).isNotNull())
                         .distinct().collect())
         prefix = "funding" if c == "funding_type" else ("service" if c == "service_type" else c)
+        taken = set(out.columns)
         for level in levels[1:]:
-            out = out.withColumn(f"{prefix}_{level}", (F.col(c) == level).cast("int"))
+            safe = f"{prefix}_" + (re.sub(r"[^0-9A-Za-z]+", "_", level).strip("_") or "blank")
+            name, n = safe, 2
+            while name in taken:
+                name, n = f"{safe}_{n}", n + 1
+            taken.add(name)
+            out = out.withColumn(name, (F.col(c) == level).cast("int"))
     return out

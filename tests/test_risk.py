@@ -140,3 +140,15 @@ def test_train_saves_model_and_metrics_then_scores_from_saved_model(spark, scrat
     scores = model_plan.score_claims(scratch + "/model", matrix, claims, reasons, feats).collect()
     assert len(scores) == 120
     assert all(0.0 <= r["risk_score"] <= 1.0 and r["risk_band"] in {"Low", "Medium", "High"} for r in scores)
+
+
+def test_one_hot_drops_first_level_and_keeps_variants_apart(spark):
+    feats = spark.createDataFrame(
+        [("A", "Federal", "Personal Care"), ("B", "Provincial", "Personal  Care"), ("C", "Federal", "Nursing")],
+        "claim_id string, funding_type string, service_type string")
+    out = risk.one_hot_features(feats)
+    assert out.columns == ["claim_id", "funding_type", "service_type", "funding_Provincial",
+                           "service_Personal_Care", "service_Personal_Care_2"]
+    rows = {r["claim_id"]: r for r in out.collect()}
+    assert rows["B"]["funding_Provincial"] == 1 and rows["A"]["funding_Provincial"] == 0
+    assert rows["B"]["service_Personal_Care"] == 1 and rows["A"]["service_Personal_Care_2"] == 1
