@@ -53,3 +53,15 @@ def test_store_keeps_previous_version_until_commit(spark, scratch):
     assert store.read("t").count() == 3
     store.publish({"u": spark.range(2)})
     assert store.read("t").count() == 3 and store.read("u").count() == 2
+
+
+def test_failed_publish_leaves_previous_version_visible(spark, scratch):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, scratch)
+    store.publish({"a": spark.range(5), "b": spark.range(2)})
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped midway")).alias("id"))
+    with pytest.raises(Exception):
+        store.publish({"a": spark.range(100), "b": broken}, parallel_writes=1)
+    assert store.read("a").count() == 5 and store.read("b").count() == 2
+    assert store.last_commit()["sequence"] == 1
