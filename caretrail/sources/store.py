@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +54,19 @@ class TableStore:
         path = self.tables().get(name)
         return self.spark.read.parquet(path) if path else None
 
+    def names(self, prefix: str = "") -> list[str]:
+        """Committed table names starting with prefix, sorted."""
+        return sorted(n for n in self.tables() if n.startswith(prefix))
+
     def publish(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None,
-                parallel_writes: int = 4) -> int:
+                parallel_writes: int = 4, drop: Sequence[str] = ()) -> int:
         """Write the tables as a new version and commit them together.
 
         The tables of one set are independent Spark jobs, so up to
         `parallel_writes` of them are submitted at once from driver threads
         and share the cluster's slots. Tables not named keep their previously
-        committed version. Returns the commit's sequence number.
+        committed version, unless listed in `drop`, which removes them from
+        the new commit (their files stay). Returns the commit's sequence number.
         """
         previous = self.last_commit()
         sequence = (previous["sequence"] + 1) if previous else 1
@@ -80,6 +85,8 @@ class TableStore:
             for name in tables:
                 write(name)
         mapping.update(paths)
+        for name in drop:
+            mapping.pop(name, None)
         merged_meta = dict(previous.get("meta", {})) if previous else {}
         merged_meta.update(meta or {})
         record = {"sequence": sequence, "version": version, "tables": mapping, "meta": merged_meta}

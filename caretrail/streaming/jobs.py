@@ -6,7 +6,9 @@ merged by foreachBatch and published together with its batch id; a batch
 replayed after a failure finds its id already committed and is skipped, so
 restarts neither lose nor repeat rows. The merge keeps, per key, the
 greatest version (extracted_at, then the other columns), which is
-commutative: versions may arrive in any order and any batch sizes.
+commutative: versions may arrive in any order and any batch sizes. Facts
+are stored merge-on-read (a base plus one delta per batch, compacted every
+few batches), so a batch never rewrites the whole fact.
 
 Totals are maintained by deltas: the touched keys' old rows are subtracted
 and their new rows added, so a claim whose latest version changes month,
@@ -67,40 +69,77 @@ def _committed(store: TableStore, batch_id: int) -> bool:
     return last is not None and int(last) >= batch_id
 
 
-def merge_newest(existing: DataFrame | None, batch: DataFrame, key: str, spec: str) -> DataFrame:
-    """Per key, the greatest version among the existing rows and the batch."""
-    rows = batch if existing is None else existing.unionByName(batch.select(*existing.columns))
-    ordered = conform(rows, spec).drop("date_key")
-    latest = star.latest_by_key(ordered, key)
-    return latest
-
-
-def _claim_fact(existing: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    batch = star.claim_batch(raw_batch)
-    merged = merge_newest(existing, batch, "claim_id", star.FACT_CLAIM_SPEC)
-    return conform(merged.withColumn("date_key", star.date_key("claim_date")), star.FACT_CLAIM_SPEC)
+class MergedFact:
+    """A fact kept as a compacted base plus one delta per micro-batch.
 
+    The current fact is the greatest version per key over base and deltas.
+    A batch appends only its own rows, so its write is proportional to the
+    batch; every `compact_every` batches the deltas are folded into a new
+    base (one full rewrite per that many batches). Because the merge is a
+    max, applying rows twice or out of order gives the same fact.
+    """
 
-def _exception_fact(existing: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    batch = star.exception_batch(raw_batch)
-    merged = merge_newest(existing, batch, "exception_id", star.FACT_EXCEPTION_SPEC)
-    return conform(merged.withColumn("date_key", star.date_key("detected_date")), star.FACT_EXCEPTION_SPEC)
+    def __init__(self, store: TableStore, name: str, key: str, compact_every: int = 16):
+        self.store = store
+        self.name = name
+        self.key = key
+        self.compact_every = compact_every
+
+    def _base(self) -> str:
+        return f"{self.name}__base"
+
+    def deltas(self) -> list[str]:
+        return self.store.names(f"{self.name}__delta_")
+
+    def raw_rows(self) -> DataFrame | None:
+        """Every stored version (base and deltas), before picking the newest."""
+        parts = [self.store.read(n) for n in ([self._base()] if self.store.has(self._base()) else [])
+                 + self.deltas()]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def current(self) -> DataFrame | None:
+        rows = self.raw_rows()
+        return None if rows is None else star.latest_by_key(rows, self.key)
+
+    def current_for(self, keys: DataFrame) -> DataFrame | None:
+        """Current rows of the given keys only: a semi-join prunes the scan
+        before anything is shuffled."""
+        rows = self.raw_rows()
+        if rows is None:
+            return None
+        return star.latest_by_key(rows.join(keys, self.key, "left_semi"), self.key)
+
+    def apply(self, batch_rows: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], list[str]]:
+        """Tables to publish and names to drop for one batch of shaped rows."""
+        deltas = self.deltas()
+        if len(deltas) + 1 >= self.compact_every:
+            rows = self.raw_rows()
+            merged = batch_rows if rows is None else rows.unionByName(batch_rows.select(*rows.columns))
+            return {self._base(): star.latest_by_key(merged, self.key)}, deltas
+        return {f"{self.name}__delta_{batch_id:012d}": batch_rows}, []
 
 
 def stream_claim_upsert_to(spark: SparkSession, data_dir: str, work_dir: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1, compact_every: int = 16) -> DataFrame:
     """Keep fact_claim current from the claim extract read as a stream."""
     store = TableStore(spark, f"{work_dir}/state")
+    fact = MergedFact(store, "fact_claim", "claim_id", compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(store, batch_id):
             return
-        fact = _claim_fact(store.read("fact_claim"), batch)
-        store.publish({"fact_claim": fact}, {"stream_batch": batch_id})
+        tables, drop = fact.apply(star.claim_batch(batch), batch_id)
+        store.publish(tables, {"stream_batch": batch_id}, drop=drop)
 
     _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
-    fact = store.read("fact_claim")
-    return fact if fact is not None else spark.createDataFrame([], star.FACT_CLAIM_SPEC)
+    current = fact.current()
+    return conform(current, star.FACT_CLAIM_SPEC) if current is not None else \
+        spark.createDataFrame([], star.FACT_CLAIM_SPEC)
 
 
 def _delta_totals(old_rows: DataFrame, new_rows: DataFrame, keys: list[Column],
@@ -122,7 +161,7 @@ MONTHLY_TOTALS_SPEC = ("funder_id string, month string, claim_count bigint, "
 
 
 def stream_monthly_claim_totals_to(spark: SparkSession, data_dir: str, work_dir: str,
-                                   max_files_per_trigger: int = 1) -> DataFrame:
+                                   max_files_per_trigger: int = 1, compact_every: int = 16) -> DataFrame:
     """Claim counts and dollars per funder and claim month over each claim's latest version."""
     store = TableStore(spark, f"{work_dir}/state")
     measures = {
@@ -132,19 +171,24 @@ def stream_monthly_claim_totals_to(spark: SparkSession, data_dir: str, work_dir:
     }
     keys = ["funder_id", "month"]
 
+    fact = MergedFact(store, "fact_claim", "claim_id", compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(store, batch_id):
             return
-        existing = store.read("fact_claim")
-        fact = _claim_fact(existing, batch)
-        touched = star.claim_batch(batch).select("claim_id").distinct()
-        new_rows = fact.join(touched, "claim_id", "left_semi")
-        old_rows = (existing.join(touched, "claim_id", "left_semi") if existing is not None
-                    else new_rows.limit(0))
+        shaped = star.claim_batch(batch)
+        touched = shaped.select("claim_id").distinct()
+        old_rows = fact.current_for(touched)
+        merged = shaped if old_rows is None else old_rows.unionByName(shaped.select(*old_rows.columns))
+        new_rows = star.latest_by_key(merged, "claim_id")
+        if old_rows is None:
+            old_rows = new_rows.limit(0)
         group = [F.col("funder_id"), month_label("claim_date").alias("month")]
         delta = _delta_totals(old_rows, new_rows, group, measures)
         totals = _apply_delta(store.read("claim_totals"), delta, keys, list(measures))
-        store.publish({"fact_claim": fact, "claim_totals": totals}, {"stream_batch": batch_id})
+        tables, drop = fact.apply(shaped, batch_id)
+        tables["claim_totals"] = totals
+        store.publish(tables, {"stream_batch": batch_id}, drop=drop)
 
     _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
     totals = store.read("claim_totals")
@@ -157,7 +201,7 @@ EXCEPTION_STATUS_SPEC = "priority string, open_count bigint, open_exposure decim
 
 
 def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int = 1, compact_every: int = 16) -> DataFrame:
     """Open exceptions per priority, following each exception's latest version."""
     store = TableStore(spark, f"{work_dir}/state")
     is_open = F.col("exception_status").isNotNull() & (F.col("exception_status") != "Resolved")
@@ -166,19 +210,23 @@ def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str
         "open_exposure": F.when(is_open, F.col("exception_amount")).otherwise(F.lit(0)),
     }
 
+    fact = MergedFact(store, "fact_reconciliation_exception", "exception_id", compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(store, batch_id):
             return
-        existing = store.read("fact_reconciliation_exception")
-        fact = _exception_fact(existing, batch)
-        touched = star.exception_batch(batch).select("exception_id").distinct()
-        new_rows = fact.join(touched, "exception_id", "left_semi")
-        old_rows = (existing.join(touched, "exception_id", "left_semi") if existing is not None
-                    else new_rows.limit(0))
+        shaped = star.exception_batch(batch)
+        touched = shaped.select("exception_id").distinct()
+        old_rows = fact.current_for(touched)
+        merged = shaped if old_rows is None else old_rows.unionByName(shaped.select(*old_rows.columns))
+        new_rows = star.latest_by_key(merged, "exception_id")
+        if old_rows is None:
+            old_rows = new_rows.limit(0)
         delta = _delta_totals(old_rows, new_rows, [F.col("priority")], measures)
         totals = _apply_delta(store.read("priority_totals"), delta, ["priority"], list(measures))
-        store.publish({"fact_reconciliation_exception": fact, "priority_totals": totals},
-                      {"stream_batch": batch_id})
+        tables, drop = fact.apply(shaped, batch_id)
+        tables["priority_totals"] = totals
+        store.publish(tables, {"stream_batch": batch_id}, drop=drop)
 
     _run(read_stream(spark, data_dir, "reconciliation_exceptions", max_files_per_trigger),
          f"{work_dir}/checkpoint", handle)

@@ -30,9 +30,9 @@ def test_stream_claim_upsert_matches_batch_merge_and_restarts_cleanly(spark, scr
     raw = _split_into_files(spark, "claims", scratch + "/in")
     expected = _as_set(star.claim_batch(raw))
     work = scratch + "/job"
-    got = jobs.stream_claim_upsert_to(spark, scratch + "/in", work)
+    got = jobs.stream_claim_upsert_to(spark, scratch + "/in", work, compact_every=3)
     assert _as_set(got) == expected
-    again = jobs.stream_claim_upsert_to(spark, scratch + "/in", work)
+    again = jobs.stream_claim_upsert_to(spark, scratch + "/in", work, compact_every=3)
     assert _as_set(again) == expected and again.count() == len(expected)
 
 
@@ -42,7 +42,7 @@ def test_stream_monthly_totals_follow_latest_versions(spark, scratch):
     expected = fact.groupBy("funder_id", month_label("claim_date").alias("month")).agg(
         F.count("*").alias("claim_count"), F.sum("claim_amount").alias("claim_dollars"),
         F.sum(F.when(F.col("claim_status") == "Approved", F.col("claim_amount")).otherwise(0)).alias("approved_dollars"))
-    got = jobs.stream_monthly_claim_totals_to(spark, scratch + "/in", scratch + "/job")
+    got = jobs.stream_monthly_claim_totals_to(spark, scratch + "/in", scratch + "/job", compact_every=2)
     norm = lambda df: {(r[0], r[1], r[2], float(r[3]), float(r[4])) for r in df.collect()}
     assert norm(got) == norm(expected)
 
@@ -69,3 +69,16 @@ def test_stream_visit_quarantine_routes_every_row_once(spark, scratch):
     assert valid.count() + quarantine.count() == raw.count()
     again = jobs.stream_visit_quarantine_to(spark, scratch + "/in", work)
     assert again.count() == quarantine.count()
+
+
+def test_merged_fact_compacts_deltas_into_a_base(spark, scratch):
+    from caretrail.sources.store import TableStore
+
+    store = TableStore(spark, scratch)
+    fact = jobs.MergedFact(store, "t", "k", compact_every=3)
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")]
+    for i, row in enumerate(rows):
+        tables, drop = fact.apply(spark.createDataFrame([row], "k string, extracted_at int, v string"), i)
+        store.publish(tables, drop=drop)
+    assert fact.deltas() == [] and store.has("t__base")
+    assert sorted(map(tuple, fact.current().collect())) == [("a", 2, "y"), ("b", 1, "z")]
