@@ -31,8 +31,12 @@ INCREMENTAL_FACTS = FACTS
 
 
 def write_quality_report(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
-    """Publish the quality report (replacing the previous one) and log its tally."""
-    store.publish({"quality_report": quality.quality_report(tables)})
+    """Publish the quality report (replacing the previous one) and log its tally.
+
+    The report has one row per check and column, a size fixed by the suite
+    rather than by the data, so it is written as a single file.
+    """
+    store.publish({"quality_report": quality.quality_report(tables).coalesce(1)})
     report = store.read("quality_report")
     quality.log_tally(report)
     return report
