@@ -79,11 +79,13 @@ class MergedFact:
     max, applying rows twice or out of order gives the same fact.
     """
 
-    def __init__(self, store: TableStore, name: str, key: str, compact_every: int = 16):
+    def __init__(self, store: TableStore, name: str, key: str, compact_every: int = 16,
+                 max_listed_keys: int = 10000):
         self.store = store
         self.name = name
         self.key = key
         self.compact_every = compact_every
+        self.max_listed_keys = max_listed_keys
 
     def _base(self) -> str:
         return f"{self.name}__base"
@@ -107,12 +109,22 @@ class MergedFact:
         return None if rows is None else star.latest_by_key(rows, self.key)
 
     def current_for(self, keys: DataFrame) -> DataFrame | None:
-        """Current rows of the given keys only: a semi-join prunes the scan
-        before anything is shuffled."""
+        """Current rows of the given keys only.
+
+        Stored files are sorted by key, so a batch touching at most
+        max_listed_keys keys (counted first) filters with an IN list that the
+        Parquet reader turns into row-group skipping; a larger batch prunes
+        with a semi-join. Either way only matching rows are shuffled.
+        """
         rows = self.raw_rows()
         if rows is None:
             return None
-        return star.latest_by_key(rows.join(keys, self.key, "left_semi"), self.key)
+        if keys.limit(self.max_listed_keys + 1).count() <= self.max_listed_keys:
+            listed = [r[0] for r in keys.collect()]
+            matched = rows.filter(F.col(self.key).isin(listed))
+        else:
+            matched = rows.join(keys, self.key, "left_semi")
+        return star.latest_by_key(matched, self.key)
 
     def apply(self, batch_rows: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], list[str]]:
         """Tables to publish and names to drop for one batch of shaped rows."""
@@ -120,8 +132,9 @@ class MergedFact:
         if len(deltas) + 1 >= self.compact_every:
             rows = self.raw_rows()
             merged = batch_rows if rows is None else rows.unionByName(batch_rows.select(*rows.columns))
-            return {self._base(): star.latest_by_key(merged, self.key)}, deltas
-        return {f"{self.name}__delta_{batch_id:012d}": batch_rows}, []
+            base = star.latest_by_key(merged, self.key).orderBy(self.key)
+            return {self._base(): base}, deltas
+        return {f"{self.name}__delta_{batch_id:012d}": batch_rows.orderBy(self.key)}, []
 
 
 def stream_claim_upsert_to(spark: SparkSession, data_dir: str, work_dir: str,

@@ -82,3 +82,20 @@ def test_merged_fact_compacts_deltas_into_a_base(spark, scratch):
         store.publish(tables, drop=drop)
     assert fact.deltas() == [] and store.has("t__base")
     assert sorted(map(tuple, fact.current().collect())) == [("a", 2, "y"), ("b", 1, "z")]
+
+
+def test_touched_key_lookup_pushes_an_in_list_or_falls_back_to_a_semi_join(spark, scratch):
+    from caretrail.sources.store import TableStore
+
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(f"k{i:03d}", i % 3, "v") for i in range(200)],
+                                 "k string, extracted_at int, v string")
+    listed = jobs.MergedFact(store, "t", "k", max_listed_keys=10)
+    tables, drop = listed.apply(rows, 0)
+    store.publish(tables, drop=drop)
+    keys = spark.createDataFrame([("k005",), ("k150",)], "k string")
+    small = listed.current_for(keys)
+    assert "In(k," in small._jdf.queryExecution().sparkPlan().toString()
+    joined = jobs.MergedFact(store, "t", "k", max_listed_keys=1).current_for(keys)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, joined.collect())) == [
+        ("k005", 2, "v"), ("k150", 0, "v")]
