@@ -86,7 +86,16 @@ class Inputs:
 
     @cached_property
     def _store(self) -> TableStore | None:
-        return current_star(self.spark, self.data_dir) if self.materialize else None
+        """The materialized current star, or None to build current rows within
+        each plan (when materializing is off or no shared folder is set)."""
+        if not self.materialize:
+            return None
+        try:
+            checkpoint_root(self.spark)
+        except RuntimeError:
+            log.warning("no checkpoint folder set; current rows are rebuilt in each report")
+            return None
+        return current_star(self.spark, self.data_dir)
 
     def _current(self, name: str) -> DataFrame:
         if self._store is not None:
