@@ -35,6 +35,8 @@ FILTER_BITS = 24  # the Bloom filter has 2^24 bits (2 MB), whatever the number o
 
 # Odd multipliers, one for each hash function, fixed by their seed.
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+_SLOT_MASK = (1 << FILTER_BITS) - 1  # a key sets two bits: its lowest FILTER_BITS bits name one, the next ones the other
+_CHUNK = 1 << 14  # shingles hashed at once
 
 
 def shingle_codes(words: list[bytes]) -> np.ndarray:
@@ -55,21 +57,35 @@ def size_class(shingles: int) -> int:
     return max(8, 1 << (shingles - 1).bit_length())
 
 
-def window_keys(codes: np.ndarray, size: int) -> np.ndarray:
-    """MinHash keys (windows x HASHES) of windows of 2 * size shingles, one every ``size``."""
-    starts = np.arange(0, len(codes), size)
-    keys = np.empty((len(starts), HASHES), np.uint64)
-    for k, multiplier in enumerate(_MULTIPLIERS):
-        least = np.minimum.reduceat(codes * multiplier, starts)
-        least[:-1] = np.minimum(least[:-1], least[1:])
-        keys[:, k] = least
-    return _spread(keys, size)
+def window_keys(codes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size its MinHash keys (HASHES x windows) of windows of 2 * size shingles, one every ``size``.
+
+    ``sizes`` are ascending powers of two; larger blocks' minima come from smaller ones'.
+    """
+    size = min(sizes[0], _CHUNK)
+    # Repeating the last shingle fills the last block without changing its minimum.
+    codes = np.pad(codes, (0, -len(codes) % size), "edge")
+    blocks = np.concatenate([_halved(codes[at:at + _CHUNK] * _MULTIPLIERS[:, None], size)
+                             for at in range(0, len(codes), _CHUNK)], axis=1)
+    for wanted in sizes:
+        while size < wanted:
+            if blocks.shape[1] % 2:
+                blocks = np.concatenate([blocks, blocks[:, -1:]], axis=1)
+            blocks, size = _halved(blocks, 2), 2 * size
+        yield size, _spread(np.minimum(blocks, np.concatenate([blocks[:, 1:], blocks[:, -1:]], axis=1)), size)
+
+
+def _halved(values: np.ndarray, size: int) -> np.ndarray:
+    """Minima of every ``size`` (a power of two) columns."""
+    while size > 1:
+        values, size = np.minimum(values[:, ::2], values[:, 1::2]), size // 2
+    return values
 
 
 def _spread(least: np.ndarray, size: int) -> np.ndarray:
     """Keys that differ between size classes and hash functions."""
     salt = np.arange(HASHES, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(size)
-    keys = (least ^ salt) * np.uint64(0x9E3779B97F4A7C15)
+    keys = (least ^ salt[:, None]) * np.uint64(0x9E3779B97F4A7C15)
     return keys ^ (keys >> np.uint64(32))
 
 
@@ -78,8 +94,8 @@ def _item_keys(texts: pa.Array) -> pa.Array:
     for text in texts:
         codes = shingle_codes(words_of(text.as_py()))
         if len(codes):
-            least = (codes[:, None] * _MULTIPLIERS).min(axis=0)
-            rows.append(_spread(least, size_class(len(np.unique(codes)))).view(np.int64))
+            least = (codes * _MULTIPLIERS[:, None]).min(axis=1, keepdims=True)
+            rows.append(_spread(least, size_class(len(np.unique(codes))))[:, 0].view(np.int64))
         else:
             rows.append([])
     return pa.array(rows, pa.list_(pa.int64()))
@@ -103,12 +119,6 @@ def _shared(passages: pa.Array, items: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.int32()))
 
 
-def _filter_slots(keys):
-    """The two bits of the Bloom filter that a key sets."""
-    low = (1 << FILTER_BITS) - 1
-    return keys & low, (keys >> FILTER_BITS) & low
-
-
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_id_col: str = "item_id", item_text_col: str = "text",
                     min_containment: float = 0.8) -> DataFrame:
@@ -130,8 +140,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     # At most 30 classes and 2^18 words of the filter come to the driver.
     sizes = sorted({size_class(r[0]) for r in keyed.select("item_shingles").groupBy(
         F.ceil(F.log2("item_shingles"))).agg(F.max("item_shingles")).select("max(item_shingles)").collect()})
-    low, high = _filter_slots_sql("key")
-    words = (index.select(F.explode(F.array(low, high)).alias("slot"))
+    slots = F.array(F.expr(f"key & {_SLOT_MASK}L"), F.expr(f"shiftright(key, {FILTER_BITS}) & {_SLOT_MASK}L"))
+    words = (index.select(F.explode(slots).alias("slot"))
              .groupBy(F.shiftright("slot", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
     present = np.zeros(1 << (FILTER_BITS - 6), np.int64)
@@ -171,25 +181,20 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                     "containment", "shared_shingles"))
 
 
-def _filter_slots_sql(key: str):
-    low = (1 << FILTER_BITS) - 1
-    return F.expr(f"{key} & {low}L"), F.expr(f"shiftright({key}, {FILTER_BITS}) & {low}L")
-
-
 def candidate_windows(text: str | None, sizes: list[int], bits: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
     """Windows of a text that may share a MinHash value with an item: their words and those values' keys."""
     words = words_of(text)
     codes = shingle_codes(words)
-    if not len(codes):
+    if not len(codes) or not sizes:
         return
-    for size in sizes:
-        keys = window_keys(codes, size)
-        one, two = _filter_slots(keys.view(np.int64))
-        hits = bits[one] & bits[two]
-        for row in np.flatnonzero(hits.any(axis=1)):
-            start = row * size
+    for size, keys in window_keys(codes, sizes):
+        keys = keys.view(np.int64)
+        hits = bits[keys & _SLOT_MASK]
+        hits[hits] = bits[(keys[hits] >> FILTER_BITS) & _SLOT_MASK]
+        for window in np.flatnonzero(hits.any(axis=0)):
+            start = window * size
             passage = b" ".join(words[start:start + 2 * size + SHINGLE_WORDS - 1])
-            yield passage.decode(), keys[row][hits[row]].view(np.int64)
+            yield passage.decode(), keys[hits[:, window], window]
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,9 @@ class WordEncoder:
     # In lower-case ASCII text these are the tokenizer's pre-tokens.
     _ascii_parts = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
     _printable = re.compile(rb"[!-~]+").fullmatch
+    # The vocabulary writes printable bytes as themselves and the others, in order, from character 256 on.
+    _shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    _alphabet = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_shown)))}
 
     def __init__(self, path: str, width: int):
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
@@ -61,11 +65,18 @@ class WordEncoder:
     def _encode_word(self, word: bytes) -> bytes:
         if self._printable(word):
             return b"".join(map(self.parts.__getitem__, self._ascii_parts(word.lower())))
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        text = word.decode()
+        letters = text.rstrip(",.;:!?#$%&*|")
+        lower = letters.lower()
+        if letters.isalpha() and lower.isalpha() and "\u03a3" not in letters and is_normalized("NFC", letters):
+            # Letters alone are one pre-token (sigma, whose lower case depends on its place, is left to the library).
+            tail = self._ascii_parts(text[len(letters):].encode())
+            return b"".join(map(self.parts.__getitem__, [lower.encode(), *tail]))
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self.dtype).tobytes()
 
     def _encode_part(self, part: bytes) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(part.decode())], self.dtype).tobytes()
+        return np.array([t.id for t in self.tokenizer.model.tokenize(part.decode("latin-1").translate(self._alphabet))], self.dtype).tobytes()
 
 
 @lru_cache(maxsize=2)
