@@ -30,9 +30,9 @@ def title_case(name: str) -> str:
 
 
 def format_report(df: DataFrame, money: Sequence[str] = (), percent: Sequence[str] = (),
-                  max_rows: int | None = 100) -> DataFrame:
+                  max_rows: int | None = None) -> DataFrame:
     """Display copy of a report: named money and percent columns as text,
-    Title Case headers, and at most max_rows rows (a display cap)."""
+    Title Case headers. All rows are kept unless max_rows sets a display cap."""
     cols = []
     for name in df.columns:
         value = F.col(name)

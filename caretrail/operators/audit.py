@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.operators.star import dim_service
 from caretrail.functions.dates import strict_date
 from caretrail.functions.shaping import conform, literal_rows
 
@@ -50,7 +51,8 @@ STAR_RULES: dict[str, dict] = {
         "non_negative": ["scheduled_hours", "completed_hours", "hourly_rate"],
         "allowed": {"visit_status": ["Completed", "Cancelled", "Missed"]},
         "references": [("client_id", "care_clients", "client_id"),
-                       ("worker_id", "workers", "worker_id")],
+                       ("worker_id", "workers", "worker_id"),
+                       ("service_type", "dim_service", "service_code")],
         "calendar_date": "service_date",
     },
     "fact_claim": {
@@ -134,6 +136,8 @@ def constraint_violations(tables: Mapping[str, DataFrame],
     share one grouped shuffle, and all references one anti-join.
     """
     spark = next(iter(tables.values())).sparkSession
+    if "service_type" in getattr(tables.get("service_visits"), "columns", ()):
+        tables = {**tables, "dim_service": dim_service(tables["service_visits"])}
     parts: list[DataFrame] = []
     keys = None
     key_names = []

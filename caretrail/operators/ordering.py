@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Append the 1-based position of each row in the given total order."""
     pid = "_pid"
-    sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id())
+    # Counts and rows must see the same partitions, so the sort runs once and is written.
+    sorted_df = df.orderBy(*order).withColumn(pid, F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy(pid).orderBy(*order)))
     counts = local.groupBy(pid).agg(F.count("*").alias("_n"))

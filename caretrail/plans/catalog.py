@@ -3,19 +3,23 @@
 data_dir is a folder holding the seven raw extracts as
 <table>.parquet. Parameters keep their documented defaults; call the
 operators directly to choose others. Jobs that publish tables, save models
-or keep streaming state write beneath a fresh folder of the session's
-checkpoint root.
+or keep state write beneath the session's checkpoint root; landing, cleaning,
+quality and incremental jobs find the folder of their last run on the same
+input and replace or resume it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import (audit, cleaning, compliance, enrich, metrics, quality, reports, risk,
                                  sampling, star, views)
-from caretrail.plans.inputs import Inputs, fresh_job_dir
+from caretrail.plans.inputs import Inputs, fresh_job_dir, snapshot_key
 from caretrail.plans import model as model_plan
 from caretrail.plans import loads
+from caretrail.session import checkpoint_root, job_dir
 from caretrail.sources import raw as raw_sources
 from caretrail.sources.store import TableStore
 
@@ -30,51 +34,52 @@ def source_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_sources.land_raw(spark, data_dir, fresh_job_dir(spark, "raw_landing"))
+    return raw_sources.land_raw(spark, data_dir, job_dir(spark, "raw_landing", data_dir))
 
 
 # --- quality and cleaning ------------------------------------------------
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_nulls(Inputs(spark, data_dir).raw_tables())
+    return quality.check_nulls(Inputs(spark, data_dir).stored_tables())
 
 
 def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique_ids(Inputs(spark, data_dir).raw_tables())
+    return quality.check_unique_ids(Inputs(spark, data_dir).stored_tables())
 
 
 def check_date_parsable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_date_parsable(Inputs(spark, data_dir).raw_tables())
+    return quality.check_date_parsable(Inputs(spark, data_dir).stored_tables())
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_non_negative(Inputs(spark, data_dir).raw_tables())
+    return quality.check_non_negative(Inputs(spark, data_dir).stored_tables())
 
 
 def check_hours_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_hours_tolerance(Inputs(spark, data_dir).raw("service_visits"))
+    return quality.check_hours_tolerance(
+        Inputs(spark, data_dir).stored_tables()["service_visits"])
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(Inputs(spark, data_dir).raw_tables())
+    return quality.check_foreign_keys(Inputs(spark, data_dir).stored_tables())
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_duplicates(Inputs(spark, data_dir).raw_tables())
+    return quality.check_duplicates(Inputs(spark, data_dir).stored_tables())
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.write_quality_report(Inputs(spark, data_dir).raw_tables(),
-                                      TableStore(spark, fresh_job_dir(spark, "quality_report")))
+    return loads.write_quality_report(Inputs(spark, data_dir).stored_tables(),
+                                      TableStore(spark, job_dir(spark, "quality_report", data_dir)))
 
 
 def quality_status_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.status_tally(quality.quality_report(Inputs(spark, data_dir).raw_tables()))
+    return quality.status_tally(quality.quality_report(Inputs(spark, data_dir).stored_tables()))
 
 
 def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.write_clean_split(Inputs(spark, data_dir).raw_tables(),
-                                   TableStore(spark, fresh_job_dir(spark, "clean_dataset")))
+                                   TableStore(spark, job_dir(spark, "clean_dataset", data_dir)))
 
 
 def loading_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +144,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sources = {name: inputs.raw(star.STAR_SOURCES[name]) for name in loads.INCREMENTAL_FACTS}
     cuts = loads.default_cuts(sources)
-    return loads.incremental_refresh(spark, sources, cuts, fresh_job_dir(spark, "incremental_fact_refresh"))
+    return loads.incremental_refresh(spark, sources, cuts, job_dir(spark, "incremental_fact_refresh", data_dir))
 
 
 # --- enrichment --------------------------------------------------------------
@@ -432,31 +437,33 @@ def claim_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.claim_reason_summary(_risk_parts(Inputs(spark, data_dir))[0])
 
 
-def _train(spark: SparkSession, data_dir: str, job_dir: str):
-    t = Inputs(spark, data_dir)
-    enriched, features = _risk_parts(t)
-    store = TableStore(spark, job_dir)
-    store.publish({"model_matrix": risk.model_matrix(features)})
-    matrix = store.read("model_matrix")
-    split = risk.stratified_split(matrix)
-    metrics_df = model_plan.train_risk_model(matrix, split, store, f"{job_dir}/model")
-    return t, enriched, features, matrix, store, metrics_df
+def _model_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Where the model of this input is saved, with its matrix and metrics."""
+    key = snapshot_key(spark, data_dir, ["claims", "service_visits", "funders"])
+    return TableStore(spark, f"{checkpoint_root(spark)}/caretrail/risk_model/{key}")
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics_df = _train(spark, data_dir, fresh_job_dir(spark, "train_risk_model"))[5]
-    if metrics_df is None:
-        return spark.createDataFrame([], model_plan.METRICS_SPEC)
-    return metrics_df
+    store = _model_store(spark, data_dir)
+    store.publish({"model_matrix": model_matrix(spark, data_dir)})
+    matrix = store.read("model_matrix")
+    metrics_df = model_plan.train_risk_model(matrix, risk.stratified_split(matrix), store,
+                                             f"{store.root}/models/{uuid.uuid4().hex}")
+    return spark.createDataFrame([], model_plan.METRICS_SPEC) if metrics_df is None else metrics_df
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    job_dir = fresh_job_dir(spark, "risk_scores")
-    t, enriched, features, matrix, store, metrics_df = _train(spark, data_dir, job_dir)
-    if metrics_df is None:
+    """Scores from the model saved for this input; one is trained only if there is none."""
+    store = _model_store(spark, data_dir)
+    if "model_path" not in store.meta():
+        train_risk_model(spark, data_dir)
+    model_path = store.meta().get("model_path")
+    if model_path is None:
         return spark.createDataFrame([], model_plan.RISK_SCORES_SPEC)
-    reasons = risk.claim_reason_summary(enriched)
-    scores = model_plan.score_claims(f"{job_dir}/model", matrix, t.claims, reasons, features)
+    t = Inputs(spark, data_dir)
+    enriched, features = _risk_parts(t)
+    scores = model_plan.score_claims(model_path, store.read("model_matrix"), t.claims,
+                                     risk.claim_reason_summary(enriched), features)
     store.publish({"risk_scores": scores})
     return store.read("risk_scores")
 

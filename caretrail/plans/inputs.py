@@ -2,11 +2,11 @@
 
 Reports read the current star rows (each star table as its merge builds it
 from an empty target). Rather than deduplicating the raw extracts again in
-every report, the current rows of one input snapshot are materialized once
-as a published star beneath the checkpoint root, keyed by the path, size and
-modification time of every extract file, and later reports scan those
-Parquet tables. Any change to the extracts gives a new key, so a report
-never reads rows of another snapshot.
+every report, a table's current rows are written once beneath the checkpoint
+root, keyed by the path, size and modification time of the extract that feeds
+it, and later reports and applications scan that Parquet table. A report
+prepares only the tables it uses. Any change to an extract gives a new key, so
+a report never reads rows of another snapshot.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from caretrail.operators.metrics import exception_aging
 from caretrail.schemas import RAW_TABLES
 from caretrail.session import checkpoint_root
 from caretrail.sources import fs
-from caretrail.sources.raw import read_raw_table, table_path
+from caretrail.sources.raw import read_raw_table, read_stored_columns, table_path
 from caretrail.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -39,35 +40,34 @@ CURRENT_TABLES = {
 }
 
 
-def snapshot_key(spark: SparkSession, data_dir: str) -> str | None:
-    """A key naming the current content of the seven extracts; None if one is missing."""
+def snapshot_key(spark: SparkSession, data_dir: str, tables: Iterable[str] = RAW_TABLES) -> str | None:
+    """A key naming the current content of the given extracts; None if one is missing."""
     parts = [data_dir.rstrip("/")]
-    for t in RAW_TABLES:
-        listing = fs.file_listing(spark, table_path(data_dir, t))
-        if not listing:
+    for table in tables:
+        content = fs.fingerprint(spark, table_path(data_dir, table))
+        if content is None:
             return None
-        parts.extend(f"{p}|{n}|{m}" for p, n, m in listing)
+        parts.append(f"{table}|{content}")
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
 
 
-def current_star(spark: SparkSession, data_dir: str, refresh: bool = False) -> TableStore | None:
-    """The published current star of this input snapshot, built on first use
-    (or rebuilt as a new version when refresh is set)."""
-    key = snapshot_key(spark, data_dir)
+def current_table(spark: SparkSession, data_dir: str, name: str, refresh: bool = False) -> DataFrame | None:
+    """The current rows of one star table, written on first use (or again when refresh is set).
+
+    Only the extract that feeds the table is read. None if it is missing.
+    """
+    source = CURRENT_TABLES[name]
+    key = snapshot_key(spark, data_dir, [source])
     if key is None:
         return None
-    store = TableStore(spark, f"{checkpoint_root(spark)}/caretrail/current/{key}")
-    if not refresh and all(store.has(n) for n in CURRENT_TABLES):
-        return store
-    built = {n: star.BATCH_BUILDERS[n](read_raw_table(spark, data_dir, src))
-             for n, src in CURRENT_TABLES.items()}
-    try:
-        store.publish(built, {"source": data_dir})
-    except Exception:
-        if not all(store.has(n) for n in CURRENT_TABLES):
-            raise
-        log.info("current star of %s was published by another job", data_dir)
-    return store
+    store = TableStore(spark, f"{checkpoint_root(spark)}/caretrail/current/{name}/{key}")
+    if refresh or not store.has(name):
+        try:
+            store.publish({name: star.BATCH_BUILDERS[name](read_raw_table(spark, data_dir, source))},
+                          {"source": data_dir})
+        except FileExistsError:
+            log.info("current rows of %s were published by another job", name)
+    return store.read(name)
 
 
 def fresh_job_dir(spark: SparkSession, job: str) -> str:
@@ -84,23 +84,18 @@ class Inputs:
         self.data_dir = data_dir
         self.materialize = materialize
 
-    @cached_property
-    def _store(self) -> TableStore | None:
-        """The materialized current star, or None to build current rows within
-        each plan (when materializing is off or no shared folder is set)."""
-        if not self.materialize:
-            return None
-        try:
-            checkpoint_root(self.spark)
-        except RuntimeError:
-            log.warning("no checkpoint folder set; current rows are rebuilt in each report")
-            return None
-        return current_star(self.spark, self.data_dir)
-
     def _current(self, name: str) -> DataFrame:
-        if self._store is not None:
-            return self._store.read(name)
-        return star.BATCH_BUILDERS[name](self.raw(CURRENT_TABLES[name]))
+        """Written current rows, or rows built within each plan (when
+        materializing is off or no shared folder is set)."""
+        stored = None
+        if self.materialize:
+            try:
+                checkpoint_root(self.spark)
+            except RuntimeError:
+                log.warning("no checkpoint folder set; current rows are rebuilt in each report")
+            else:
+                stored = current_table(self.spark, self.data_dir, name)
+        return stored if stored is not None else star.BATCH_BUILDERS[name](self.raw(CURRENT_TABLES[name]))
 
     def raw(self, table: str) -> DataFrame:
         return read_raw_table(self.spark, self.data_dir, table)
@@ -108,6 +103,10 @@ class Inputs:
     def raw_tables(self) -> dict[str, DataFrame]:
         return {t: self.raw(t) for t in RAW_TABLES}
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """The extracts with only the columns they really have, for checks on missing ones."""
+        return {t: read_stored_columns(self.spark, self.data_dir, t) for t in RAW_TABLES}
+
     @cached_property
     def clients(self) -> DataFrame:
         return self._current("dim_client")

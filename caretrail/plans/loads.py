@@ -100,7 +100,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str,
     merged["dim_date"] = star.dim_date(spark, calendar_start, calendar_end, star_store.read("dim_date"))
     for name in FACTS:
         merged[name] = star.merge_star_table(name, valid[star.STAR_SOURCES[name]], star_store.read(name))
-    star_store.publish(merged)
+    star_store.publish(merged, first=[n for n in merged if n.startswith("dim_")])
     return star_row_counts(star_store, list(merged))
 
 

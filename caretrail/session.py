@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every caretrail session should carry. AQE re-plans joins from
@@ -35,11 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory); jobs that persist state or publish tables write
     beneath it so that their outputs survive the loss of any executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # The context's own folder has a new name in every application, so the setting comes first.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint folder is configured: set spark.checkpoint.dir "
             "to a shared location (for example an HDFS or object-store path).")
     return root.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of a job on one input folder; the next run of the job finds it again."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark)}/caretrail/{job}/{name}"

@@ -6,6 +6,8 @@ so they work the same on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +35,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists (no silent overwrite)."""
-    fs, jpath = _fs(spark, path)
+    """Create a small file in one step; fails if it already exists (no silent overwrite).
+
+    The text is written under a temporary name first, so no reader ever sees a part of it.
+    """
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    jpath = _jvm_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
     stream = fs.create(jpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(jpath, target):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -63,14 +73,11 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every file under a path (or the file itself)."""
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """Total length, number of files and modification time of a file or folder; None if it does not exist."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
-        return []
-    out = []
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        out.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
-    return sorted(out)
+        return None
+    content = fs.getContentSummary(jpath)
+    changed = fs.getFileStatus(jpath).getModificationTime()
+    return f"{content.getLength()}|{content.getFileCount()}|{changed}"

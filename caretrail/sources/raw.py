@@ -42,6 +42,13 @@ def read_raw_table(spark: SparkSession, data_dir: str, table: str,
     return spark.read.schema(raw_schema(table)).parquet(path)
 
 
+def read_stored_columns(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one extract with the declared types of those declared columns that it has."""
+    stored = set(spark.read.parquet(table_path(data_dir, table)).columns)
+    df = read_raw_table(spark, data_dir, table)
+    return df.select(*[c for c in df.columns if c in stored])
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str,
                     tables: Iterable[str] = RAW_TABLES,
                     validate: bool = False) -> dict[str, DataFrame]:

@@ -16,6 +16,7 @@ Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.sources import fs
 
+log = logging.getLogger(__name__)
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -34,10 +37,14 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def last_commit(self) -> dict | None:
-        names = [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{names[-1]}"))
+        """The newest complete commit record; one that a stopped writer left unfinished is passed over."""
+        for name in reversed(fs.list_names(self.spark, self._commit_dir())):
+            if name.endswith(".json"):
+                try:
+                    return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{name}"))
+                except json.JSONDecodeError:
+                    log.warning("commit record %s of %s is incomplete", name, self.root)
+        return None
 
     def tables(self) -> dict[str, str]:
         commit = self.last_commit()
@@ -59,17 +66,20 @@ class TableStore:
         return sorted(n for n in self.tables() if n.startswith(prefix))
 
     def publish(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None,
-                parallel_writes: int = 4, drop: Sequence[str] = ()) -> int:
+                parallel_writes: int = 4, drop: Sequence[str] = (), first: Sequence[str] = ()) -> int:
         """Write the tables as a new version and commit them together.
 
         The tables of one set are independent Spark jobs, so up to
         `parallel_writes` of them are submitted at once from driver threads
-        and share the cluster's slots. Tables not named keep their previously
+        and share the cluster's slots; those named in `first` are complete
+        before any other is begun. Tables not named keep their previously
         committed version, unless listed in `drop`, which removes them from
         the new commit (their files stay). Returns the commit's sequence number.
         """
         previous = self.last_commit()
-        sequence = (previous["sequence"] + 1) if previous else 1
+        # Beyond every record, an unfinished one included.
+        taken = [int(n[:10]) for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
+        sequence = max(taken, default=0) + 1
         version = f"{sequence:010d}-{uuid.uuid4().hex[:12]}"
         mapping = dict(previous["tables"]) if previous else {}
         paths = {name: f"{self.root}/versions/{version}/{name}" for name in tables}
@@ -77,13 +87,10 @@ class TableStore:
         def write(name: str) -> None:
             tables[name].write.mode("errorifexists").parquet(paths[name])
 
-        if parallel_writes > 1 and len(tables) > 1:
-            with ThreadPoolExecutor(max_workers=min(parallel_writes, len(tables))) as pool:
-                for future in [pool.submit(write, name) for name in tables]:
+        for wave in ([n for n in tables if n in first], [n for n in tables if n not in first]):
+            with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+                for future in [pool.submit(write, name) for name in wave]:
                     future.result()
-        else:
-            for name in tables:
-                write(name)
         mapping.update(paths)
         for name in drop:
             mapping.pop(name, None)

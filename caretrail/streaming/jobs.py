@@ -18,7 +18,6 @@ work per batch stays proportional to the batch, not to the fact.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,7 @@ from caretrail.functions.dates import month_label
 from caretrail.functions.shaping import conform
 from caretrail.operators import cleaning, star
 from caretrail.schemas import raw_schema
-from caretrail.session import checkpoint_root
+from caretrail.session import job_dir
 from caretrail.sources import fs
 from caretrail.sources.raw import table_path
 from caretrail.sources.store import TableStore
@@ -39,26 +38,30 @@ def zero_money():
     return F.lit(0).cast("decimal(20,2)")
 
 
-def _job_dir(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/caretrail/{job}/{uuid.uuid4().hex}"
-
-
-def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The extract as a stream with its declared schema.
 
     A table stored as a folder of files streams that folder; a single file
     streams from the data folder filtered to that file name.
     """
     path = table_path(data_dir, table)
-    reader = (spark.readStream.schema(raw_schema(table))
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(raw_schema(table))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir.rstrip("/"))
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+    def handle_once_read(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.foreachBatch(handle_once_read)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -75,17 +78,19 @@ class MergedFact:
     The current fact is the greatest version per key over base and deltas.
     A batch appends only its own rows, so its write is proportional to the
     batch; every `compact_every` batches the deltas are folded into a new
-    base (one full rewrite per that many batches). Because the merge is a
+    base (one full rewrite per that many batches). Versions are stored as they
+    were sent and shaped only when read, so ties between versions are settled
+    on the same values as in one batch. Because the merge is a
     max, applying rows twice or out of order gives the same fact.
     """
 
-    def __init__(self, store: TableStore, name: str, key: str, compact_every: int = 16,
-                 max_listed_keys: int = 10000):
+    def __init__(self, store: TableStore, name: str, compact_every: int = 16):
         self.store = store
+        self.source = star.STAR_SOURCES[name]
+        self.shape = star.BATCH_BUILDERS[name]
         self.name = name
-        self.key = key
+        self.key = star.STAR_KEYS[name]
         self.compact_every = compact_every
-        self.max_listed_keys = max_listed_keys
 
     def _base(self) -> str:
         return f"{self.name}__base"
@@ -106,28 +111,21 @@ class MergedFact:
 
     def current(self) -> DataFrame | None:
         rows = self.raw_rows()
-        return None if rows is None else star.latest_by_key(rows, self.key)
+        return None if rows is None else self.shape(rows)
 
-    def current_for(self, keys: DataFrame) -> DataFrame | None:
-        """Current rows of the given keys only.
+    def before_and_after(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The current rows of the batch's keys without and with the batch.
 
-        Stored files are sorted by key, so a batch touching at most
-        max_listed_keys keys (counted first) filters with an IN list that the
-        Parquet reader turns into row-group skipping; a larger batch prunes
-        with a semi-join. Either way only matching rows are shuffled.
+        A semi-join keeps the work to the batch's keys, however many they are.
         """
-        rows = self.raw_rows()
-        if rows is None:
-            return None
-        if keys.limit(self.max_listed_keys + 1).count() <= self.max_listed_keys:
-            listed = [r[0] for r in keys.collect()]
-            matched = rows.filter(F.col(self.key).isin(listed))
-        else:
-            matched = rows.join(keys, self.key, "left_semi")
-        return star.latest_by_key(matched, self.key)
-
-    def apply(self, batch_rows: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], list[str]]:
-        """Tables to publish and names to drop for one batch of shaped rows."""
+        stored = self.raw_rows()
+        old = batch.limit(0) if stored is None else stored.join(
+            batch.select(self.key).distinct(), self.key, "left_semi").select(*batch.columns)
+        return self.shape(old), self.shape(old.unionByName(batch))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], list[str]]:
+        """Tables to publish and names to drop for one batch of raw rows."""
+        batch_rows = star.latest_by_key(cleaning.valid_rows(self.source, batch), self.key)
         deltas = self.deltas()
         if len(deltas) + 1 >= self.compact_every:
             rows = self.raw_rows()
@@ -138,15 +136,15 @@ class MergedFact:
 
 
 def stream_claim_upsert_to(spark: SparkSession, data_dir: str, work_dir: str,
-                           max_files_per_trigger: int = 1, compact_every: int = 16) -> DataFrame:
+                           max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Keep fact_claim current from the claim extract read as a stream."""
     store = TableStore(spark, f"{work_dir}/state")
-    fact = MergedFact(store, "fact_claim", "claim_id", compact_every)
+    fact = MergedFact(store, "fact_claim", compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(store, batch_id):
             return
-        tables, drop = fact.apply(star.claim_batch(batch), batch_id)
+        tables, drop = fact.apply(batch, batch_id)
         store.publish(tables, {"stream_batch": batch_id}, drop=drop)
 
     _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
@@ -174,7 +172,7 @@ MONTHLY_TOTALS_SPEC = ("funder_id string, month string, claim_count bigint, "
 
 
 def stream_monthly_claim_totals_to(spark: SparkSession, data_dir: str, work_dir: str,
-                                   max_files_per_trigger: int = 1, compact_every: int = 16) -> DataFrame:
+                                   max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Claim counts and dollars per funder and claim month over each claim's latest version."""
     store = TableStore(spark, f"{work_dir}/state")
     measures = {
@@ -184,22 +182,16 @@ def stream_monthly_claim_totals_to(spark: SparkSession, data_dir: str, work_dir:
     }
     keys = ["funder_id", "month"]
 
-    fact = MergedFact(store, "fact_claim", "claim_id", compact_every)
+    fact = MergedFact(store, "fact_claim", compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(store, batch_id):
             return
-        shaped = star.claim_batch(batch)
-        touched = shaped.select("claim_id").distinct()
-        old_rows = fact.current_for(touched)
-        merged = shaped if old_rows is None else old_rows.unionByName(shaped.select(*old_rows.columns))
-        new_rows = star.latest_by_key(merged, "claim_id")
-        if old_rows is None:
-            old_rows = new_rows.limit(0)
+        old_rows, new_rows = fact.before_and_after(batch)
         group = [F.col("funder_id"), month_label("claim_date").alias("month")]
         delta = _delta_totals(old_rows, new_rows, group, measures)
         totals = _apply_delta(store.read("claim_totals"), delta, keys, list(measures))
-        tables, drop = fact.apply(shaped, batch_id)
+        tables, drop = fact.apply(batch, batch_id)
         tables["claim_totals"] = totals
         store.publish(tables, {"stream_batch": batch_id}, drop=drop)
 
@@ -214,7 +206,7 @@ EXCEPTION_STATUS_SPEC = "priority string, open_count bigint, open_exposure decim
 
 
 def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str,
-                               max_files_per_trigger: int = 1, compact_every: int = 16) -> DataFrame:
+                               max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Open exceptions per priority, following each exception's latest version."""
     store = TableStore(spark, f"{work_dir}/state")
     is_open = F.col("exception_status").isNotNull() & (F.col("exception_status") != "Resolved")
@@ -223,21 +215,15 @@ def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str
         "open_exposure": F.when(is_open, F.col("exception_amount")).otherwise(F.lit(0)),
     }
 
-    fact = MergedFact(store, "fact_reconciliation_exception", "exception_id", compact_every)
+    fact = MergedFact(store, "fact_reconciliation_exception", compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed(store, batch_id):
             return
-        shaped = star.exception_batch(batch)
-        touched = shaped.select("exception_id").distinct()
-        old_rows = fact.current_for(touched)
-        merged = shaped if old_rows is None else old_rows.unionByName(shaped.select(*old_rows.columns))
-        new_rows = star.latest_by_key(merged, "exception_id")
-        if old_rows is None:
-            old_rows = new_rows.limit(0)
+        old_rows, new_rows = fact.before_and_after(batch)
         delta = _delta_totals(old_rows, new_rows, [F.col("priority")], measures)
         totals = _apply_delta(store.read("priority_totals"), delta, ["priority"], list(measures))
-        tables, drop = fact.apply(shaped, batch_id)
+        tables, drop = fact.apply(batch, batch_id)
         tables["priority_totals"] = totals
         store.publish(tables, {"stream_batch": batch_id}, drop=drop)
 
@@ -254,7 +240,7 @@ QUARANTINE_SPEC = "visit_id string, reject_reasons array<string>, extracted_at t
 
 
 def stream_visit_quarantine_to(spark: SparkSession, data_dir: str, work_dir: str,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Judge each visit row alone: valid rows go unchanged to the clean sink,
     invalid ones with their reasons to the quarantine.
 
@@ -280,16 +266,16 @@ def stream_visit_quarantine_to(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def stream_claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_claim_upsert_to(spark, data_dir, _job_dir(spark, "stream_claim_upsert"))
+    return stream_claim_upsert_to(spark, data_dir, job_dir(spark, "stream_claim_upsert", data_dir))
 
 
 def stream_monthly_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_monthly_claim_totals_to(spark, data_dir, _job_dir(spark, "stream_monthly_claim_totals"))
+    return stream_monthly_claim_totals_to(spark, data_dir, job_dir(spark, "stream_monthly_claim_totals", data_dir))
 
 
 def stream_exception_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_exception_status_to(spark, data_dir, _job_dir(spark, "stream_exception_status"))
+    return stream_exception_status_to(spark, data_dir, job_dir(spark, "stream_exception_status", data_dir))
 
 
 def stream_visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_visit_quarantine_to(spark, data_dir, _job_dir(spark, "stream_visit_quarantine"))
+    return stream_visit_quarantine_to(spark, data_dir, job_dir(spark, "stream_visit_quarantine", data_dir))

@@ -1,5 +1,8 @@
 from caretrail.operators import metrics, views
+from caretrail.plans import catalog
 from caretrail.plans.inputs import Inputs, snapshot_key
+from caretrail.schemas import RAW_TABLES
+from caretrail.sources.raw import read_raw_table
 from tests.conftest import data_dir
 
 
@@ -23,3 +26,28 @@ def test_snapshot_key_changes_with_the_input_and_is_none_when_an_extract_is_miss
     b = snapshot_key(spark, data_dir("sf0.01"))
     assert a and b and a != b and snapshot_key(spark, data_dir("sf0.001")) == a
     assert snapshot_key(spark, scratch) is None
+
+
+def test_a_report_prepares_only_the_tables_it_reads(spark, scratch):
+    # Only the exceptions extract exists, so touching any other would fail.
+    exceptions = read_raw_table(spark, data_dir("sf0.001"), "reconciliation_exceptions")
+    exceptions.write.parquet(scratch + "/reconciliation_exceptions.parquet")
+    assert _rows(catalog.exception_kpis(spark, scratch)) == _rows(catalog.exception_kpis(spark, data_dir("sf0.001")))
+
+
+def test_missing_column_fails_the_report_and_is_skipped_by_null_counts(spark, scratch):
+    for table in RAW_TABLES:
+        df = read_raw_table(spark, data_dir("sf0.001"), table)
+        (df.drop("city") if table == "care_clients" else df).write.parquet(f"{scratch}/{table}.parquet")
+    found = catalog.quality_report(spark, scratch).where(
+        "table_name = 'care_clients' and check_name = 'check_required_columns'").first()
+    assert (found["status"], found["violations"]) == ("FAIL", 1)
+    nulls = catalog.check_nulls(spark, scratch).where("table_name = 'care_clients'")
+    assert "city" not in {r["column_name"] for r in nulls.collect()}
+
+
+def test_scores_reuse_the_saved_model(spark, monkeypatch):
+    folder = data_dir("sf0.01")
+    first = _rows(catalog.risk_scores(spark, folder))
+    monkeypatch.setattr(catalog.model_plan, "train_risk_model", None)
+    assert _rows(catalog.risk_scores(spark, folder)) == first

@@ -1,7 +1,9 @@
+from pyspark.sql import Window
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from caretrail.operators.ordering import with_position
 from caretrail.operators import enrich, metrics, reports, views
 from caretrail.operators.risk import risk_band
 from tests.helpers import allocation, claim, client, exception, raw_frame, visit
@@ -164,3 +166,13 @@ def test_top_cities_attribute_late_visits_to_client_city(spark):
                                                visit(4, client_id="CL00003", documentation_delay_days=5)])
     got = [(r["city"], r["delayed_visits"]) for r in reports.doc_delay_top_cities(visits, clients).collect()]
     assert got == [("Ottawa", 1), ("ottawa", 1)]
+
+
+def test_positions_are_complete_and_in_order_over_many_partitions(spark):
+    rows = spark.range(0, 1_000_000, 1, 16).select(
+        (F.xxhash64("id") % 1000).alias("value"), "id", F.repeat(F.lit("x"), 50).alias("wide"))
+    placed = with_position(rows, [F.desc("value"), F.asc("id")])
+    neighbours = Window.partitionBy(F.floor(F.col("position") / 10_000)).orderBy("position")
+    found = placed.select("position", "value", F.lag("value").over(neighbours).alias("before")).agg(
+        F.countDistinct("position"), F.min("position"), F.max("position"), F.count_if(F.col("before") < F.col("value")))
+    assert tuple(found.first()) == (1_000_000, 1, 1_000_000, 0)

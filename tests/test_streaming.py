@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -5,8 +6,10 @@ from pyspark.sql import functions as F
 from caretrail.functions.dates import month_label
 from caretrail.operators import cleaning, star
 from caretrail.sources.raw import read_raw_table
+from caretrail.sources.store import TableStore
 from caretrail.streaming import jobs
 from tests.conftest import data_dir
+from tests.helpers import T0, claim, raw_frame
 
 
 def _split_into_files(spark, table, folder, pieces=4, seed=1):
@@ -71,31 +74,28 @@ def test_stream_visit_quarantine_routes_every_row_once(spark, scratch):
     assert again.count() == quarantine.count()
 
 
-def test_merged_fact_compacts_deltas_into_a_base(spark, scratch):
-    from caretrail.sources.store import TableStore
-
+def test_merged_fact_compacts_deltas_into_a_base_and_looks_up_touched_keys(spark, scratch):
     store = TableStore(spark, scratch)
-    fact = jobs.MergedFact(store, "t", "k", compact_every=3)
-    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")]
-    for i, row in enumerate(rows):
-        tables, drop = fact.apply(spark.createDataFrame([row], "k string, extracted_at int, v string"), i)
+    fact = jobs.MergedFact(store, "fact_claim", compact_every=3)
+    # Made-up claims: claim 1 is sent again later with another amount.
+    later = T0 + dt.timedelta(days=1)
+    batches = [[claim(1)], [claim(1, claim_amount=250, extracted_at=later)], [claim(2)]]
+    for i, rows in enumerate(batches):
+        tables, drop = fact.apply(raw_frame(spark, "claims", rows), i)
         store.publish(tables, drop=drop)
-    assert fact.deltas() == [] and store.has("t__base")
-    assert sorted(map(tuple, fact.current().collect())) == [("a", 2, "y"), ("b", 1, "z")]
-
-
-def test_touched_key_lookup_pushes_an_in_list_or_falls_back_to_a_semi_join(spark, scratch):
-    from caretrail.sources.store import TableStore
-
-    store = TableStore(spark, scratch)
-    rows = spark.createDataFrame([(f"k{i:03d}", i % 3, "v") for i in range(200)],
-                                 "k string, extracted_at int, v string")
-    listed = jobs.MergedFact(store, "t", "k", max_listed_keys=10)
-    tables, drop = listed.apply(rows, 0)
-    store.publish(tables, drop=drop)
-    keys = spark.createDataFrame([("k005",), ("k150",)], "k string")
-    small = listed.current_for(keys)
-    assert "In(k," in small._jdf.queryExecution().sparkPlan().toString()
-    joined = jobs.MergedFact(store, "t", "k", max_listed_keys=1).current_for(keys)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, joined.collect())) == [
-        ("k005", 2, "v"), ("k150", 0, "v")]
+    assert fact.deltas() == [] and store.has("fact_claim__base")
+    amounts = lambda df: sorted((r["claim_id"], int(r["claim_amount"])) for r in df.collect())
+    assert amounts(fact.current()) == [("CM0000001", 250), ("CM0000002", 100)]
+    newest = raw_frame(spark, "claims", [claim(2, claim_amount=300, extracted_at=later)])
+    before, after = fact.before_and_after(newest)
+    assert amounts(before) == [("CM0000002", 100)] and amounts(after) == [("CM0000002", 300)]
+
+
+def test_tied_versions_in_separate_batches_match_the_batch_merge(spark, scratch):
+    # Made-up claims: the same extraction time, once without and once with a duplicate flag.
+    tied = [claim(1, duplicate_candidate_flag=None, submitted_late_flag=True),
+            claim(1, duplicate_candidate_flag=False, submitted_late_flag=False)]
+    for i, row in enumerate(tied):
+        raw_frame(spark, "claims", [row]).coalesce(1).write.parquet(f"{scratch}/in/claims.parquet/part={i}")
+    got = jobs.stream_claim_upsert_to(spark, scratch + "/in", scratch + "/job", max_files_per_trigger=1)
+    assert _as_set(got) == _as_set(star.claim_batch(raw_frame(spark, "claims", tied)))
