@@ -121,7 +121,7 @@ def judged_quality(docs: DataFrame, model_path: str, id_col: str = "doc_id", tex
     by_language = (sound.where("language is not null").groupBy("language")
                    .agg(F.struct(*quartiles).alias("bands"), F.count("*").alias("n"))
                    .where(F.col("n") >= min_group).drop("n"))
-    banded = measured.join(by_language, "language", "left").crossJoin(everywhere)  # one row
+    banded = measured.join(by_language, "language", "left").crossJoin(F.broadcast(everywhere))  # one row
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.coalesce(F.col("bands"), F.col("all_bands"))[m + "_q"][i] for i in range(3))
