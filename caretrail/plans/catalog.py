@@ -14,8 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.operators import (audit, cleaning, compliance, enrich, metrics, quality, reports, risk,
-                                 sampling, star, views)
+from caretrail.operators import (audit, billing, cleaning, compliance, enrich, funding, history, metrics, quality,
+                                 reports, risk, sampling, star, views)
 from caretrail.plans.inputs import Inputs, fresh_job_dir, snapshot_key
 from caretrail.plans import model as model_plan
 from caretrail.plans import loads
@@ -476,6 +476,14 @@ def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_band_distribution(risk_scores(spark, data_dir))
 
 
+def risk_model_backtest(spark: SparkSession, data_dir: str, cut: str = "2024-09-30") -> DataFrame:
+    """Monthly accuracy on claims after ``cut`` of a model trained on those up to it."""
+    store = _model_store(spark, data_dir)
+    t = Inputs(spark, data_dir)
+    dated = risk.model_matrix(_risk_parts(t)[1]).join(t.claims.select("claim_id", "claim_date"), "claim_id")
+    store.publish({"dated_matrix": dated})
+    return model_plan.backtest(store.read("dated_matrix"), cut, store, f"{store.root}/models/{uuid.uuid4().hex}")
+
 
 # --- funder rule compliance --------------------------------------------------------
 
@@ -489,5 +497,36 @@ def documentation_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.documentation_sla_breaches(t.visits, t.claims, t.funders)
 
 
+# --- funding and billing control -----------------------------------------------------
+
+def visit_claim_reconciliation(spark: SparkSession, data_dir: str, tolerance: str = "0.10") -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return billing.visit_claim_reconciliation(t.visits, t.claims, t.exceptions, tolerance)
+
+
+def allocation_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return funding.allocation_ledger(t.allocations, t.claims)
+
+
+def funding_burn_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return funding.funding_burn_rate(t.allocations, t.claims, as_of)
+
+
+def client_funder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return funding.client_funder_coverage(t.allocations, t.visits, t.claims)
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one history table per dimension, with all attributes, and list their versions."""
+    inputs = Inputs(spark, data_dir)
+    store = TableStore(spark, job_dir(spark, "dimension_history", data_dir))
+    store.publish({f"{name}_history": history.member_versions(name, inputs.raw(star.STAR_SOURCES[name]))
+                   for name in history.DIMENSIONS})
+    return history.version_listing({name: store.read(f"{name}_history") for name in history.DIMENSIONS})
+
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

@@ -16,9 +16,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretrail.functions.dates import month_label
 from caretrail.functions.shaping import conform
 from caretrail.operators.risk import CATEGORICAL_FEATURES, NUMERIC_FEATURES, risk_band
 from caretrail.sources.store import TableStore
@@ -33,6 +34,10 @@ RISK_SCORES_SPEC = (
     "claim_status string, risk_score double, risk_band string, reason_summary string, "
     "is_high_risk_target int")
 
+BACKTEST_SPEC = (
+    "month string, scored_claims bigint, positive_claims bigint, mean_score double, tp bigint, fp bigint, "
+    "fn bigint, tn bigint, precision double, recall double, roc_auc double")
+
 
 def _standardizer(train: DataFrame) -> SQLTransformer:
     stats = train.agg(*[x for c in NUMERIC_FEATURES for x in (
@@ -105,21 +110,29 @@ def evaluate(model: PipelineModel, test: DataFrame, matrix: DataFrame, n_train:
                         else F.col(c) for c in out.columns])
 
 
-def train_risk_model(matrix: DataFrame, split: DataFrame, store: TableStore,
-                     model_path: str) -> DataFrame | None:
-    """Fit on the training rows, save the model and the metrics; None when there is nothing to fit."""
-    rows = matrix.join(split.select("claim_id", "split"), "claim_id")
-    train = rows.filter(F.col("split") == "train").drop("split")
-    test = rows.filter(F.col("split") == "test").drop("split")
+def fit_and_save(train: DataFrame, model_path: str) -> int:
+    """Fit the pipeline on matrix rows and save it; returns their number (0: nothing was fitted)."""
     weighted, n_train = _with_class_weights(train)
     if n_train == 0:
-        return None
+        return 0
     weighted = weighted.persist()
     try:
         model = build_pipeline(weighted, n_train).fit(weighted)
     finally:
         weighted.unpersist()
     model.write().save(model_path)
+    return n_train
+
+
+def train_risk_model(matrix: DataFrame, split: DataFrame, store: TableStore,
+                     model_path: str) -> DataFrame | None:
+    """Fit on the training rows, save the model and the metrics; None when there is nothing to fit."""
+    rows = matrix.join(split.select("claim_id", "split"), "claim_id")
+    train = rows.filter(F.col("split") == "train").drop("split")
+    test = rows.filter(F.col("split") == "test").drop("split")
+    n_train = fit_and_save(train, model_path)
+    if n_train == 0:
+        return None
     metrics = evaluate(PipelineModel.load(model_path), test, matrix, n_train)
     store.publish({"model_metrics": conform(metrics, METRICS_SPEC)}, {"model_path": model_path})
     return store.read("model_metrics")
@@ -137,3 +150,54 @@ def score_claims(model_path: str, matrix: DataFrame, claims: DataFrame, reasons:
            .join(reasons, "claim_id", "left")
            .join(features.select("claim_id", "is_high_risk_target"), "claim_id", "left"))
     return conform(out, RISK_SCORES_SPEC)
+
+
+SCORE_BINS = 4096
+
+
+def auc_by_month(scored: DataFrame) -> DataFrame:
+    """(month, roc_auc) of rows with ``month``, ``label`` and ``p1``; null for a month with one label only.
+
+    The exact share of (positive, negative) pairs in the right order, ties
+    counting half. Rows are first counted by score; scores are ordered within
+    bins, and the bins' totals give what lies below each bin, so no task orders
+    a whole month.
+    """
+    by_score = (scored.groupBy("month", F.floor(F.col("p1") * SCORE_BINS).alias("bin"), "p1")
+                .agg(F.count_if(F.expr("label = 1")).alias("pos"), F.count_if(F.expr("label = 0")).alias("neg")))
+    lower = Window.partitionBy("month").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (by_score.groupBy("month", "bin").agg(F.sum("neg").alias("neg"))
+            .select("month", "bin", F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("neg_in_lower_bins")))
+    within = Window.partitionBy("month", "bin").orderBy("p1").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("neg_in_lower_bins") + F.coalesce("neg_in_bin", F.lit(0)) + F.col("neg") / 2
+    return (by_score.withColumn("neg_in_bin", F.sum("neg").over(within)).join(bins, ["month", "bin"])
+            .groupBy("month").agg(F.sum(F.col("pos") * below).alias("ordered"),
+                                  (F.sum("pos").cast("double") * F.sum("neg")).alias("pairs"))
+            .select("month", F.when(F.col("pairs") > 0, F.col("ordered") / F.col("pairs")).alias("roc_auc")))
+
+
+def backtest(matrix: DataFrame, cut: str, store: TableStore, model_path: str) -> DataFrame:
+    """Train on matrix rows up to the day ``cut``, then score all later ones with the saved model.
+
+    ``matrix`` has the model inputs plus ``claim_date``. Returns one row per
+    later month with counts and accuracy; none when the rows up to ``cut`` are
+    fewer than ten or have one label only.
+    """
+    train = matrix.where(F.col("claim_date") <= cut)
+    size = train.agg(F.count("*").alias("rows"), F.count_distinct("label").alias("labels")).first()
+    if size["rows"] < 10 or size["labels"] < 2:
+        return matrix.sparkSession.createDataFrame([], BACKTEST_SPEC)
+    fit_and_save(train, model_path)
+    later = matrix.where(F.col("claim_date") > cut).withColumn("month", month_label("claim_date"))
+    scored = positive_probability(PipelineModel.load(model_path).transform(later)).select("month", "label", "p1")
+    store.publish({"backtest_scores": scored}, {"backtest_model_path": model_path})
+    scored = store.read("backtest_scores")
+    counts = scored.groupBy("month").agg(
+        F.count("*").alias("scored_claims"), F.count_if(F.expr("label = 1")).alias("positive_claims"),
+        F.avg("p1").alias("mean_score"), F.count_if(F.expr("label = 1 and p1 >= 0.5")).alias("tp"),
+        F.count_if(F.expr("label = 0 and p1 >= 0.5")).alias("fp"), F.count_if(F.expr("label = 1 and p1 < 0.5")).alias("fn"),
+        F.count_if(F.expr("label = 0 and p1 < 0.5")).alias("tn"))
+    out = (counts.withColumn("precision", F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fp")), F.lit(0.0)))
+           .withColumn("recall", F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fn")), F.lit(0.0)))
+           .join(auc_by_month(scored), "month"))
+    return conform(out, BACKTEST_SPEC)
