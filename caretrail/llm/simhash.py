@@ -158,7 +158,8 @@ def spanning_links(unit: np.ndarray, prints: np.ndarray, radius: int) -> tuple[n
             near = np.unpackbits((~over).view(np.uint8), axis=1, bitorder="little")
             i, j = np.nonzero(near)
             i, j = i + at, j + low * 64
-            close = np.bitwise_count(prints[i] ^ prints[j]) <= radius
+            # Of a signed number, bitwise_count would count the bits of the absolute value.
+            close = np.bitwise_count((prints[i] ^ prints[j]).view(np.uint64)) <= radius
             root = _joined(root, i[close], j[close])
         at = to
     tied = np.flatnonzero(root != np.arange(n))

@@ -81,10 +81,13 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
 def test_bit_sliced_links_connect_what_all_pairs_connect(radius):
     rng = np.random.default_rng(radius)
     centres = rng.integers(-2**63, 2**63 - 1, 12)
-    prints = np.unique([int(c) ^ (1 << int(a)) ^ (1 << int(b)) for c in centres >> 1 for a, b in rng.integers(0, 62, (90, 2))])
+    flips = np.uint64(1) << rng.integers(0, 64, (12, 90, 2), np.uint64)
+    alone = rng.integers(-2**63, 2**63 - 1, 30)
+    prints = rng.permutation(np.unique(np.concatenate([
+        (centres[:, None] ^ (flips[..., 0] ^ flips[..., 1]).view(np.int64)).ravel(), alone, alone ^ (-2**63 + 1)])))
     unit = np.sort(rng.integers(0, 3, len(prints)))
     near = [(i, j) for i in range(len(prints)) for j in range(i)
-            if unit[i] == unit[j] and (int(prints[i]) ^ int(prints[j])).bit_count() <= radius]
+            if unit[i] == unit[j] and ((int(prints[i]) ^ int(prints[j])) % (1 << 64)).bit_count() <= radius]
     at = {int(p): i for i, p in enumerate(prints)}
     a, b = simhash.spanning_links(unit, prints, radius)
     assert groups(at.values(), [(at[int(x)], at[int(y)]) for x, y in zip(a, b)]) == groups(at.values(), near)
@@ -93,8 +96,9 @@ def test_bit_sliced_links_connect_what_all_pairs_connect(radius):
 def test_hot_buckets_are_cut_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BUCKET_ROWS", 8)
     rng = random.Random(1)
-    prints = list({(1 << rng.randrange(40)) | (1 << rng.randrange(40)) for _ in range(120)})
-    near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3]
+    bits = [*range(25, 64), 0]
+    prints = [p - (p >> 63 << 64) for p in {(1 << rng.choice(bits)) | (1 << rng.choice(bits)) for _ in range(120)}]
+    near = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 3]
     links = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
     assert groups(prints, map(tuple, links.collect())) == groups(prints, near)
 
