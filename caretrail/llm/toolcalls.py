@@ -24,16 +24,19 @@ def canonical_json(value: Column) -> Column:
     return F.to_json(F.try_parse_json(value))
 
 
-def chat_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+def chat_messages(calls: DataFrame, results: DataFrame, tools: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """One row per message: ``conv_id``, ``step``, ``turn``, ``call_id``, ``role``, ``message``, ``problems``.
 
     ``calls``: conv_id, call_id, parent_id (the call whose result it uses, or
     null), turn, name, arguments (JSON). ``results``: conv_id, call_id, turn,
     content. ``tools``: name, parameter, type, required; one row per parameter.
+    ``others``: conv_id, turn, role, content of messages that are neither, such
+    as system prompts and opening questions.
 
     Sorted by step, turn and call_id, a conversation is in topological order:
     a call has an even step, twice the length of its chain of parents, and its
-    result the step after. ``problems`` lists what is wrong: ``unknown tool``,
+    result the step after. Other messages depend on no call and have step -1,
+    each row one message without a call id. ``problems`` lists what is wrong: ``unknown tool``,
     ``invalid json``, ``missing``, ``unexpected`` or ``mistyped`` arguments,
     ``no result``, ``no call``, ``unknown parent``, ``cyclic parents``.
     A call or result sent again counts once, the one of the earliest turn.
@@ -67,7 +70,12 @@ def chat_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
     received = returned.select(
         "conv_id", (2 * F.col("depth") + 1).alias("step"), "turn", "call_id", F.lit("tool").alias("role"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("tool").alias("role"))).alias("message"), "problems")
-    return sent.unionByName(received)
+    messages = sent.unionByName(received)
+    if others is None:
+        return messages
+    return messages.unionByName(others.select(
+        "conv_id", F.lit(-1).alias("step"), "turn", F.lit(None).cast("string").alias("call_id"), "role",
+        F.to_json(F.struct("content", "role")).alias("message"), F.expr("cast(array() as array<string>)").alias("problems")))
 
 
 def _earliest(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:

@@ -276,3 +276,8 @@ def test_chat_messages_link_order_and_validate(spark):
                         ("d", "b"): {"unknown parent", "no result", "invalid json"}}
     assert rows["d", "zz", "tool"]["problems"] == ["no call"]
     assert chat_messages(calls.limit(0), results.limit(0), tools.limit(0)).count() == 0
+    # Made-up opening turns.
+    others = spark.createDataFrame([("c", 0, "system", "Be brief."), ("c", 0, "user", "Where?")],
+                                   "conv_id string, turn int, role string, content string")
+    plain = chat_messages(calls, results, tools, others).where("step = -1").collect()
+    assert {r["message"] for r in plain} == {'{"content":"Be brief.","role":"system"}', '{"content":"Where?","role":"user"}'}
