@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from caretrail.llm.texts import Memo, text_function
 
 WINDOW_WORDS = 8
+ENTROPY_TOKENS = 64
 SYMBOLS = "#*$%&|<>"
 # The token measures, each with the least quartile distance that its bands assume.
-LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0.05}
+LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0.01}
 MEASURES = tuple(LEAST_SPREAD)
 
 
@@ -69,17 +70,30 @@ class Fertility:
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
         self.pieces = Memo(lambda word: np.array(self.model.encode(word.decode()), "<u4").tobytes())
 
-    def measure(self, words: list[bytes], word_chars: int) -> tuple[float | None, float | None, float | None]:
-        """Characters a token, share of byte tokens, and entropy of the tokens against its maximum.
+    def measure(self, words: list[bytes], word_chars: int) -> tuple[float | None, ...]:
+        """Characters a token, share of byte tokens, and entropy of the tokens.
 
         Words are encoded one by one; without a token all three are null.
         """
         ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, words)), "<u4")
         if not len(ids):
             return None, None, None
-        counts = np.unique(ids, return_counts=True)[1] / len(ids)
-        entropy = float(-(counts * np.log2(counts)).sum() / np.log2(max(2, len(ids))))
-        return word_chars / len(ids), float(self.is_byte[ids].mean()), entropy
+        return (word_chars / len(ids), float(self.is_byte[ids].mean()),
+                window_entropy(ids))
+
+
+def window_entropy(ids: np.ndarray) -> float:
+    """Entropy of the tokens in a window against its maximum, averaged over the text's windows.
+
+    The windows are of equal size, ``ENTROPY_TOKENS`` or somewhat more, and
+    cover the text, so a long text measures like a short one of its kind.
+    """
+    windows = max(1, len(ids) // ENTROPY_TOKENS)
+    window = np.arange(len(ids)) * windows // len(ids)
+    tokens, counts = np.unique(window << 32 | ids, return_counts=True)
+    sizes = np.bincount(window)
+    entropy = np.log2(sizes) - np.bincount(tokens >> 32, counts * np.log2(counts)) / sizes
+    return float((entropy / np.log2(np.maximum(2, sizes))).mean())
 
 
 @lru_cache(maxsize=2)

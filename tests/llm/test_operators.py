@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caretrail.llm import (
     bytepair, components, contamination, credentials, fertility, licenses, sharding, simhash, tokenfiles, toxicity)
 from caretrail.llm.toolcalls import chat_messages
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -156,6 +157,18 @@ def test_quality_rejects_short_repetitive_and_symbol_laden_texts(spark, nothing)
     assert fertility.text_counts("a\n\n\na\n a #\n")[1:4] == (4, 1, 1)
 
 
+def test_quality_keeps_a_very_long_clean_text(spark):
+    folder = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    clean = docs.join(labels.where("quality = 1"), "doc_id").where("lang = 'en'").select("text").distinct()
+    long = " ".join(" ".join(r["text"] for r in clean.collect()).split()[:100_000])
+    assert long.count(" ") == 99_999
+    judged = fertility.judged_quality(docs.union(spark.createDataFrame([(-1, long, "en")], docs.schema)),
+                                      vocabulary("piece_bpe_32k.model")).where("not base_failed").cache()
+    assert judged.where("doc_id = -1 and kept").count() == 1
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, docs, texts, nothing, monkeypatch, scratch):
     monkeypatch.setattr(sharding, "SLOT_ROWS", 100)
     rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 97).cast("int")).alias("text"),
