@@ -23,7 +23,7 @@ WINDOW_WORDS = 8
 ENTROPY_TOKENS = 64
 SYMBOLS = "#*$%&|<>"
 # The token measures, each with the least quartile distance that its bands assume.
-LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0.01}
+LEAST_SPREAD = {"chars_per_token": 0.03, "letters_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0.01}
 MEASURES = tuple(LEAST_SPREAD)
 
 
@@ -68,17 +68,20 @@ class Fertility:
     def __init__(self, model_path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
+        self.letters = np.array([0 if byte else sum(map(str.isalpha, self.model.id_to_piece(i)))
+                                 for i, byte in enumerate(self.is_byte)])
         self.pieces = Memo(lambda word: np.array(self.model.encode(word.decode()), "<u4").tobytes())
 
     def measure(self, words: list[bytes], word_chars: int) -> tuple[float | None, ...]:
-        """Characters a token, share of byte tokens, and entropy of the tokens.
+        """Characters a token, letters a token, share of byte tokens, and entropy of the tokens.
 
-        Words are encoded one by one; without a token all three are null.
+        Words are encoded one by one; without a token all four are null. Symbols
+        between words cost tokens but add no letters.
         """
         ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, words)), "<u4")
         if not len(ids):
-            return None, None, None
-        return (word_chars / len(ids), float(self.is_byte[ids].mean()),
+            return None, None, None, None
+        return (word_chars / len(ids), float(self.letters[ids].mean()), float(self.is_byte[ids].mean()),
                 window_entropy(ids))
 
 

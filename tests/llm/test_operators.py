@@ -157,7 +157,7 @@ def test_quality_rejects_short_repetitive_and_symbol_laden_texts(spark, nothing)
     assert fertility.text_counts("a\n\n\na\n a #\n")[1:4] == (4, 1, 1)
 
 
-def test_quality_keeps_a_very_long_clean_text(spark):
+def test_quality_separates_labelled_junk_at_any_length(spark):
     folder = data_dir("sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -167,6 +167,9 @@ def test_quality_keeps_a_very_long_clean_text(spark):
     judged = fertility.judged_quality(docs.union(spark.createDataFrame([(-1, long, "en")], docs.schema)),
                                       vocabulary("piece_bpe_32k.model")).where("not base_failed").cache()
     assert judged.where("doc_id = -1 and kept").count() == 1
+    kept = {r["quality"]: r["share"] for r in judged.join(labels, "doc_id").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.02 and kept[1] > 0.98
 
 
 def test_shards_have_equal_bytes_and_gapless_slots(spark, docs, texts, nothing, monkeypatch, scratch):
