@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.llm import (
-    bytepair, contamination, credentials, fertility, licenses, sharding, simhash, tokenfiles, toxicity)
+    bytepair, contamination, credentials, fertility, filteraudit, languages, licenses, sharding, simhash, tokenfiles,
+    toxicity)
 from caretrail.session import checkpoint_root
 
 
@@ -99,3 +100,18 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                                     _vocabulary("byte_bpe_multi_50k.tiktoken"))
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents of three quarters of the ids."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.train(docs.where(~held_out))
+    return languages.with_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score",
+        "language.spans")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order, per language."""
+    return filteraudit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
