@@ -11,6 +11,7 @@ key is reduced inside each task before anything is shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,18 +103,34 @@ def latest_by_key(df: DataFrame, key: str) -> DataFrame:
     return _latest_struct(df, key).selectExpr(*[f"_v.`{c}` AS `{c}`" for c in df.columns])
 
 
-def upsert(existing: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Type-1 merge: batch rows replace existing rows of the same key in full.
+def upsert(existing: DataFrame | None, batch: DataFrame, key: str, update_columns: Sequence[str] | None = None) -> DataFrame:
+    """Type-1 merge: one row per key in either input.
 
-    NULLs in the batch overwrite; rows of keys absent from the batch stay as
-    they are. Merging the same batch twice equals merging it once.
+    A row in both is replaced by the batch's row, or, with ``update_columns``,
+    takes only those columns from it; NULLs in the batch overwrite. Rows of keys
+    absent from the batch stay as they are. Merging the same batch twice equals
+    merging it once. A column list that names the key or an unknown column is
+    refused.
     """
+    if update_columns is not None:
+        if wrong := [c for c in update_columns if c == key or c not in batch.columns]:
+            raise ValueError(f"cannot update {', '.join(wrong)}")
+        if existing is not None:
+            return _merge_columns(existing, batch, key, set(update_columns))
     if existing is None:
         return batch
     kept = existing.join(batch.select(key), key, "left_anti")
     return kept.unionByName(batch.select(*existing.columns))
 
 
+def _merge_columns(existing: DataFrame, batch: DataFrame, key: str, updated: set[str]) -> DataFrame:
+    old = existing.select(key, F.struct(*existing.columns).alias("_old"))
+    new = batch.select(key, F.struct(*existing.columns).alias("_new"))
+    return old.join(new, key, "full_outer").select(*(
+        F.when(F.col("_new").isNull() if c in updated else F.col("_old").isNotNull(), F.col("_old")[c])
+        .otherwise(F.col("_new")[c]).alias(c) for c in existing.columns))
+
+
 def insert_if_absent(existing: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Add only batch rows whose key is not yet present; existing rows never change."""
     if existing is None:

@@ -10,17 +10,22 @@ input and replace or resume it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail.operators import (audit, billing, cleaning, compliance, enrich, funding, history, metrics, quality,
                                  reports, risk, sampling, star, views)
 from caretrail.plans.inputs import Inputs, fresh_job_dir, snapshot_key
 from caretrail.plans import model as model_plan
 from caretrail.plans import loads
+from caretrail.schemas import raw_schema
 from caretrail.session import checkpoint_root, job_dir
 from caretrail.sources import raw as raw_sources
+from caretrail.sources.resume import job_state
 from caretrail.sources.store import TableStore
 
 AS_OF = "2025-01-31"
@@ -97,8 +102,11 @@ def dedupe_service_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- star schema -----------------------------------------------------------
 
 def _merge_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    store = TableStore(spark, fresh_job_dir(spark, name))
-    return loads.merge_and_publish(store, name, Inputs(spark, data_dir).raw(star.STAR_SOURCES[name]))
+    """Merge one table into a new star; a fact only after the dimensions."""
+    store, inputs = TableStore(spark, fresh_job_dir(spark, name)), Inputs(spark, data_dir)
+    if name in loads.FACTS:
+        loads.publish_dimensions(store, inputs.raw)
+    return loads.merge_and_publish(store, name, inputs.raw(star.STAR_SOURCES[name]))
 
 
 def upsert_dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +149,30 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts brought up to date with the extracts; begun anew if a file read before was rewritten."""
     inputs = Inputs(spark, data_dir)
-    sources = {name: inputs.raw(star.STAR_SOURCES[name]) for name in loads.INCREMENTAL_FACTS}
-    cuts = loads.default_cuts(sources)
-    return loads.incremental_refresh(spark, sources, cuts, job_dir(spark, "incremental_fact_refresh", data_dir))
+    tables = {name: star.STAR_SOURCES[name] for name in loads.INCREMENTAL_FACTS}
+    sources = {name: inputs.raw(table) for name, table in tables.items()}
+    paths = {name: raw_sources.table_path(data_dir, table) for name, table in tables.items()}
+    state = job_state(spark, job_dir(spark, "incremental_fact_refresh", data_dir), paths.values())
+    added = {name: [file for file in state.added if f"/{path.rsplit('/', 1)[1]}" in file] for name, path in paths.items()}
+    late = {name: spark.read.schema(raw_schema(tables[name])).parquet(*files) for name, files in added.items() if files}
+    result = loads.incremental_refresh(spark, sources, loads.default_cuts(sources), state.path, late)
+    if state.added:
+        state.record()
+    return result
+
+
+def claim_decision_merge(spark: SparkSession, data_dir: str, cut: str = "2024-09-30",
+                         update_columns: Sequence[str] = ("claim_status", "rejection_reason")) -> DataFrame:
+    """The claim fact as of the end of ``cut`` (UTC), with the chosen columns updated from later extracts."""
+    end = loads.to_micros(dt.datetime.fromisoformat(cut) + dt.timedelta(days=1))
+    later = F.col("extracted_at") >= F.timestamp_micros(F.lit(end))
+    claims = Inputs(spark, data_dir).raw("claims")
+    merged = star.upsert(star.claim_batch(claims.where(~later)), star.claim_batch(claims.where(later)), "claim_id", update_columns)
+    store = TableStore(spark, fresh_job_dir(spark, "claim_decision_merge"))
+    store.publish({"fact_claim": merged})
+    return store.read("fact_claim")
 
 
 # --- enrichment --------------------------------------------------------------
@@ -170,8 +198,10 @@ def claims_with_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.claims_with_exceptions(Inputs(spark, data_dir).exceptions)
 
 
-def filter_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.filter_claims(Inputs(spark, data_dir).details)
+def filter_claims(spark: SparkSession, data_dir: str, date_from: str | None = None, date_to: str | None = None,
+                  cities: Sequence[str] = (), programs: Sequence[str] = (), funder_names: Sequence[str] = ()) -> DataFrame:
+    """Detailed claims with a service date in the range and a value of each list that is not empty."""
+    return enrich.filter_claims(Inputs(spark, data_dir).details, date_from, date_to, cities, programs, funder_names)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,30 @@
 """Loading jobs: quality report, clean split, star merges, full and incremental refresh.
 
-Each job publishes its outputs through a TableStore, so a run is visible only
-once every table of it is written, a stopped run leaves the previous
-version in place, and re-running a committed step changes nothing. Merged
-tables are read back from their published files, which cuts the lineage
-between steps.
+Full loads publish their outputs through a TableStore, so a run is visible only
+once every table of it is written and a stopped run leaves the previous version
+in place. Merged tables are read back from their published files, which cuts
+the lineage between steps. Incremental loads append only the rows that are new
+(``caretrail.sources.versions``). Running a step again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.shaping import conform
 from caretrail.operators import cleaning, quality, star
-from caretrail.schemas import RAW_TABLES
+from caretrail.schemas import RAW_TABLES, raw_schema
+from caretrail.sources import fs
 from caretrail.sources.raw import load_raw_tables
 from caretrail.sources.store import TableStore
+from caretrail.sources.versions import append_versions, read_versions
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +75,20 @@ def write_clean_split(tables: Mapping[str, DataFrame], store: TableStore) -> Dat
     return conform(out, "table_name string, row_key string, reject_reasons array<string>")
 
 
+def publish_dimensions(store: TableStore, raw: Callable[[str], DataFrame]) -> None:
+    """Build the member dimensions that the store lacks; ``raw`` reads an extract by name."""
+    absent = [name for name in DIMENSIONS if not store.has(name)]
+    if absent:
+        store.publish({name: star.merge_star_table(name, raw(star.STAR_SOURCES[name])) for name in absent})
+
+
 def merge_and_publish(store: TableStore, name: str, raw: DataFrame) -> DataFrame:
-    """Merge one raw extract into a star table of the store and publish the result."""
+    """Merge one raw extract into a star table of the store and publish the result.
+
+    A fact is refused while the store lacks a dimension.
+    """
+    if name in FACTS and (absent := [dimension for dimension in DIMENSIONS if not store.has(dimension)]):
+        raise ValueError(f"{name} is loaded after the dimensions; missing: {', '.join(absent)}")
     merged = star.merge_star_table(name, raw, store.read(name))
     store.publish({name: merged})
     return store.read(name)
@@ -123,6 +139,8 @@ def default_cuts(sources: Mapping[str, DataFrame], pieces: int = 4) -> list[int]
         stamps = s if stamps is None else stamps.unionByName(s)
     probs = [i / pieces for i in range(1, pieces)]
     row = stamps.agg(F.percentile_approx("t", probs, 1000).alias("q"), F.max("t").alias("hi")).first()
+    if row["hi"] is None:
+        return []
     hi = int(row["hi"])
     return sorted({int(q) for q in row["q"] if int(q) < hi}) + [hi]
 
@@ -137,47 +155,107 @@ def to_micros(cut: dt.datetime | int) -> int:
     return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def incremental_refresh(spark: SparkSession, sources: Mapping[str, DataFrame],
-                        cuts: Sequence[dt.datetime | int], root: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], cuts: Sequence[dt.datetime | int],
+                        root: str, late: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Merge newly extracted rows into the facts batch by batch.
 
-    Run i takes the rows with extracted_at after the committed high-water
-    mark and at or before cut i, merges them into each fact by the fact's
-    merge rules and publishes the facts together with the new mark. A cut
-    at or before the committed mark is skipped, so a restart resumes where
-    the last commit left off and re-running a committed batch changes
-    nothing.
+    Run i takes the rows with extracted_at after the committed high-water mark
+    and at or before cut i, appends them to each fact's versions, and then
+    commits the new mark. A cut at or before the committed mark is skipped, so a
+    restart goes on where the last commit left off; a batch that was written but
+    not committed is written again, which changes no fact. ``late`` holds rows of
+    files that arrived after earlier runs; those at or before the mark join, too.
     """
-    store = TableStore(spark, root)
+    marks = _read_marks(spark, root)
+    if late and marks:
+        # Numbered below every cut, which is a time.
+        _append_rows(late, root, F.col("extracted_at") <= _timestamp(marks["cut"]), -1, marks)
+        _write_marks(spark, root, marks)
     for cut in (to_micros(c) for c in cuts):
-        meta = store.meta()
-        mark = meta.get("high_water_cut")
-        if mark is not None and int(mark) >= cut:
+        if marks and marks["cut"] >= cut:
             continue
-        seen = dict(meta.get("table_high_water", {}))
-        merged: dict[str, DataFrame] = {}
-        for name, raw in sources.items():
-            # Compare the column itself with constant timestamps so the bounds
-            # reach the Parquet reader and skip row groups outside the window.
-            window = F.col("extracted_at") <= F.timestamp_micros(F.lit(cut))
-            if mark is not None:
-                window = window & (F.col("extracted_at") > F.timestamp_micros(F.lit(int(mark))))
-            batch = raw.filter(window)
-            newest = batch.agg(F.max(F.unix_micros("extracted_at")).alias("m")).first()["m"]
-            if newest is not None and int(newest) > int(seen.get(name, -(1 << 62))):
-                seen[name] = int(newest)
-            merged[name] = star.merge_star_table(name, batch, store.read(name))
-        store.publish(merged, {"high_water_cut": cut, "table_high_water": seen})
+        # Compare the column itself with constant timestamps so the bounds
+        # reach the Parquet reader and skip row groups outside the window.
+        window = F.col("extracted_at") <= _timestamp(cut)
+        if marks:
+            window = window & (F.col("extracted_at") > _timestamp(marks["cut"]))
+        marks = {"cut": cut, "newest": dict(marks.get("newest", {}))}
+        _append_rows(sources, root, window, cut, marks)
+        _write_marks(spark, root, marks)
         log.info("incremental refresh committed through %d", cut)
-    seen = store.meta().get("table_high_water", {})
     parts = []
-    for n in sources:
-        mark = seen.get(n)
-        stamp = F.timestamp_micros(F.lit(int(mark))) if mark is not None else F.lit(None).cast("timestamp")
-        parts.append(store.read(n).groupBy().count().select(
-            F.lit(n).alias("table_name"), F.col("count").alias("row_count"),
-            stamp.alias("high_water_mark")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return conform(out, "table_name string, row_count bigint, high_water_mark timestamp")
+    for name in sources:
+        newest = marks.get("newest", {}).get(name)
+        stamp = F.lit(None).cast("timestamp") if newest is None else _timestamp(newest)
+        parts.append(incremental_fact(spark, root, name).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").alias("row_count"), stamp.alias("high_water_mark")))
+    return conform(reduce(DataFrame.unionByName, parts), "table_name string, row_count bigint, high_water_mark timestamp")
+
+
+def incremental_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A fact as the incremental refreshes beneath root have left it."""
+    return star.BATCH_BUILDERS[name](read_versions(spark, f"{root}/{name}", raw_schema(star.STAR_SOURCES[name])))
+
+
+def _timestamp(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _append_rows(sources: Mapping[str, DataFrame], root: str, window: Column, batch: int, marks: dict) -> None:
+    """Append the valid rows of a window; notes the newest extracted_at of all its rows, valid or not."""
+    for name, raw in sources.items():
+        rows = raw.where(window)
+        newest = rows.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
+        if newest is None:
+            continue
+        marks["newest"][name] = max(newest, marks["newest"].get(name, newest))
+        key = star.STAR_KEYS[name]
+        append_versions(star.latest_by_key(cleaning.valid_rows(star.STAR_SOURCES[name], rows), key), f"{root}/{name}", key, batch)
+
+
+def _read_marks(spark: SparkSession, root: str) -> dict:
+    names = [name for name in fs.list_names(spark, f"{root}/marks") if name.endswith(".json")]
+    return json.loads(fs.read_text(spark, f"{root}/marks/{names[-1]}")) if names else {}
+
+
+def _write_marks(spark: SparkSession, root: str, marks: dict) -> None:
+    number = len(fs.list_names(spark, f"{root}/marks"))
+    fs.write_text(spark, f"{root}/marks/{number:010d}.json", json.dumps(marks))
+
+
+FILE_CHANGES_SPEC = "run int, change string, path string"
+
+
+def load_changed_files(spark: SparkSession, extract: str, root: str, name: str = "fact_claim") -> DataFrame:
+    """Keep a fact equal to an extract folder whose files are added, rewritten and deleted.
+
+    Only new and rewritten files are read. Their valid rows are stored with the
+    file's version; the fact is built from the rows of the versions that are
+    there now, so nothing remains of deleted files or old contents, and a key
+    whose newest row went falls back to the newest one left. A run that was
+    stopped leaves no record and is simply repeated.
+    """
+    records = [n for n in fs.list_names(spark, f"{root}/runs") if n.endswith(".json")]
+    known = json.loads(fs.read_text(spark, f"{root}/runs/{records[-1]}"))["files"] if records else {}
+    files = fs.data_files(spark, extract)
+    changes = {"added": sorted(files.keys() - known.keys()), "deleted": sorted(known.keys() - files.keys()),
+               "rewritten": sorted(path for path in files.keys() & known.keys() if files[path] != known[path])}
+    source = star.STAR_SOURCES[name]
+    if unread := changes["added"] + changes["rewritten"]:
+        rows = spark.read.schema(raw_schema(source)).parquet(*unread).withColumn("file_version", fs.file_version())
+        cleaning.valid_rows(source, rows).write.mode("append").parquet(f"{root}/rows")
+    if not records or any(changes.values()):
+        fs.write_text(spark, f"{root}/runs/{len(records):010d}.json", json.dumps({"files": files, "changes": changes}))
+    log.info("files read for %s: %s", name, {change: len(paths) for change, paths in changes.items()})
+    if not fs.exists(spark, f"{root}/rows"):
+        return star.BATCH_BUILDERS[name](spark.createDataFrame([], raw_schema(source)))
+    present = spark.createDataFrame([(version,) for version in files.values()], "file_version string")
+    rows = spark.read.parquet(f"{root}/rows").join(present, "file_version", "left_semi")
+    return star.BATCH_BUILDERS[name](rows.select(*raw_schema(source).names))
+
+
+def file_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The files that each run of ``load_changed_files`` found added, rewritten or deleted."""
+    rows = [(run, change, path) for run, record in enumerate(fs.list_names(spark, f"{root}/runs"), 1)
+            for change, paths in json.loads(fs.read_text(spark, f"{root}/runs/{record}"))["changes"].items() for path in paths]
+    return spark.createDataFrame(rows, FILE_CHANGES_SPEC)

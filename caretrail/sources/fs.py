@@ -6,9 +6,11 @@ so they work the same on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -73,11 +75,28 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data file at or below a path, with a text that changes whenever the file does.
+
+    The text is made of the columns that ``file_version`` reads, so the rows of
+    a file can be told from those of its earlier contents.
+    """
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", file_version().alias("version")).collect())
+    return {row["path"]: row["version"] for row in rows}
+
+
+def file_version() -> Column:
+    """Path, length and modification time of the file that a row was read from."""
+    return F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """Total length, number of files and modification time of a file or folder; None if it does not exist."""
+    """A text that changes whenever a file at or below the path does; None if there is no such path."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None
-    content = fs.getContentSummary(jpath)
-    changed = fs.getFileStatus(jpath).getModificationTime()
-    return f"{content.getLength()}|{content.getFileCount()}|{changed}"
+    status = fs.getFileStatus(jpath)
+    if not status.isDirectory():
+        return f"{status.getLen()}|{status.getModificationTime()}"
+    return hashlib.sha256("\n".join(sorted(data_files(spark, path).values())).encode()).hexdigest()

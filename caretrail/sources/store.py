@@ -8,8 +8,7 @@ A store is a folder holding immutable table versions and a commit log:
 A job writes every table of a set into a fresh version folder and only then
 creates the commit record, so readers see either the previous set or the
 new one, never a mix, and a job stopped midway leaves the previous set
-intact. Each commit record also carries job metadata (high-water marks,
-processed stream batches), which makes re-running a committed step a no-op.
+intact. A commit record can also carry a job's notes, such as the path of a model.
 Nothing is ever overwritten or deleted.
 """
 
@@ -61,20 +60,15 @@ class TableStore:
         path = self.tables().get(name)
         return self.spark.read.parquet(path) if path else None
 
-    def names(self, prefix: str = "") -> list[str]:
-        """Committed table names starting with prefix, sorted."""
-        return sorted(n for n in self.tables() if n.startswith(prefix))
-
     def publish(self, tables: Mapping[str, DataFrame], meta: Mapping | None = None,
-                parallel_writes: int = 4, drop: Sequence[str] = (), first: Sequence[str] = ()) -> int:
+                parallel_writes: int = 4, first: Sequence[str] = ()) -> int:
         """Write the tables as a new version and commit them together.
 
         The tables of one set are independent Spark jobs, so up to
         `parallel_writes` of them are submitted at once from driver threads
         and share the cluster's slots; those named in `first` are complete
         before any other is begun. Tables not named keep their previously
-        committed version, unless listed in `drop`, which removes them from
-        the new commit (their files stay). Returns the commit's sequence number.
+        committed version. Returns the commit's sequence number.
         """
         previous = self.last_commit()
         # Beyond every record, an unfinished one included.
@@ -92,8 +86,6 @@ class TableStore:
                 for future in [pool.submit(write, name) for name in wave]:
                     future.result()
         mapping.update(paths)
-        for name in drop:
-            mapping.pop(name, None)
         merged_meta = dict(previous.get("meta", {})) if previous else {}
         merged_meta.update(meta or {})
         record = {"sequence": sequence, "version": version, "tables": mapping, "meta": merged_meta}

@@ -1,19 +1,15 @@
 """Structured Streaming jobs over the raw extracts.
 
-Keyed state (the claim and exception facts, and totals derived from them)
-lives in a TableStore next to the stream's checkpoint. Each micro-batch is
-merged by foreachBatch and published together with its batch id; a batch
-replayed after a failure finds its id already committed and is skipped, so
-restarts neither lose nor repeat rows. The merge keeps, per key, the
-greatest version (extracted_at, then the other columns), which is
-commutative: versions may arrive in any order and any batch sizes. Facts
-are stored merge-on-read (a base plus one delta per batch, compacted every
-few batches), so a batch never rewrites the whole fact.
-
-Totals are maintained by deltas: the touched keys' old rows are subtracted
-and their new rows added, so a claim whose latest version changes month,
-funder or status moves between groups and emptied groups disappear, while
-work per batch stays proportional to the batch, not to the fact.
+Each micro-batch appends its valid rows to the fact's versions, plain Parquet
+partitions next to the stream's checkpoint (``caretrail.sources.versions``). The
+current row of a key is its greatest version (extracted_at, then the other
+columns), so versions may arrive in any order and in any batches, and a batch
+that is replayed after a failure changes nothing.
+
+Totals are kept per bucket of keys. A batch computes those of the buckets it
+touches anew from their current rows; the total of a group is the sum over the
+newest figures of all buckets. A claim whose latest version changes month,
+funder or status thus moves between groups, and emptied groups disappear.
 """
 
 from __future__ import annotations
@@ -30,12 +26,8 @@ from caretrail.schemas import raw_schema
 from caretrail.session import job_dir
 from caretrail.sources import fs
 from caretrail.sources.raw import table_path
-from caretrail.sources.store import TableStore
-
-
-def zero_money():
-    """A decimal(20,2) zero."""
-    return F.lit(0).cast("decimal(20,2)")
+from caretrail.sources.resume import job_state
+from caretrail.sources.versions import append_versions, bucket_of, read_versions
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,104 +59,54 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def _committed(store: TableStore, batch_id: int) -> bool:
-    last = store.meta().get("stream_batch")
-    return last is not None and int(last) >= batch_id
+def _current(spark: SparkSession, work_dir: str, name: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current rows of a fact that a stream keeps."""
+    return star.BATCH_BUILDERS[name](
+        read_versions(spark, f"{work_dir}/versions", raw_schema(star.STAR_SOURCES[name]), buckets))
 
 
-class MergedFact:
-    """A fact kept as a compacted base plus one delta per micro-batch.
+def _keep_fact(spark: SparkSession, data_dir: str, work_dir: str, name: str, max_files_per_trigger: int | None,
+               then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Append all rows that have arrived to a fact's versions; ``then`` follows each batch."""
+    source, key = star.STAR_SOURCES[name], star.STAR_KEYS[name]
 
-    The current fact is the greatest version per key over base and deltas.
-    A batch appends only its own rows, so its write is proportional to the
-    batch; every `compact_every` batches the deltas are folded into a new
-    base (one full rewrite per that many batches). Versions are stored as they
-    were sent and shaped only when read, so ties between versions are settled
-    on the same values as in one batch. Because the merge is a
-    max, applying rows twice or out of order gives the same fact.
-    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        newest = star.latest_by_key(cleaning.valid_rows(source, batch), key)
+        append_versions(newest, f"{work_dir}/versions", key, batch_id)
+        if then is not None:
+            then(batch, batch_id)
 
-    def __init__(self, store: TableStore, name: str, compact_every: int = 16):
-        self.store = store
-        self.source = star.STAR_SOURCES[name]
-        self.shape = star.BATCH_BUILDERS[name]
-        self.name = name
-        self.key = star.STAR_KEYS[name]
-        self.compact_every = compact_every
-
-    def _base(self) -> str:
-        return f"{self.name}__base"
-
-    def deltas(self) -> list[str]:
-        return self.store.names(f"{self.name}__delta_")
-
-    def raw_rows(self) -> DataFrame | None:
-        """Every stored version (base and deltas), before picking the newest."""
-        parts = [self.store.read(n) for n in ([self._base()] if self.store.has(self._base()) else [])
-                 + self.deltas()]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def current(self) -> DataFrame | None:
-        rows = self.raw_rows()
-        return None if rows is None else self.shape(rows)
-
-    def before_and_after(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The current rows of the batch's keys without and with the batch.
-
-        A semi-join keeps the work to the batch's keys, however many they are.
-        """
-        stored = self.raw_rows()
-        old = batch.limit(0) if stored is None else stored.join(
-            batch.select(self.key).distinct(), self.key, "left_semi").select(*batch.columns)
-        return self.shape(old), self.shape(old.unionByName(batch))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> tuple[dict[str, DataFrame], list[str]]:
-        """Tables to publish and names to drop for one batch of raw rows."""
-        batch_rows = star.latest_by_key(cleaning.valid_rows(self.source, batch), self.key)
-        deltas = self.deltas()
-        if len(deltas) + 1 >= self.compact_every:
-            rows = self.raw_rows()
-            merged = batch_rows if rows is None else rows.unionByName(batch_rows.select(*rows.columns))
-            base = star.latest_by_key(merged, self.key).orderBy(self.key)
-            return {self._base(): base}, deltas
-        return {f"{self.name}__delta_{batch_id:012d}": batch_rows.orderBy(self.key)}, []
+    _run(read_stream(spark, data_dir, source, max_files_per_trigger), f"{work_dir}/checkpoint", handle)
 
 
 def stream_claim_upsert_to(spark: SparkSession, data_dir: str, work_dir: str,
-                           max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep fact_claim current from the claim extract read as a stream."""
-    store = TableStore(spark, f"{work_dir}/state")
-    fact = MergedFact(store, "fact_claim", compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _committed(store, batch_id):
-            return
-        tables, drop = fact.apply(batch, batch_id)
-        store.publish(tables, {"stream_batch": batch_id}, drop=drop)
-
-    _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
-    current = fact.current()
-    return conform(current, star.FACT_CLAIM_SPEC) if current is not None else \
-        spark.createDataFrame([], star.FACT_CLAIM_SPEC)
+    _keep_fact(spark, data_dir, work_dir, "fact_claim", max_files_per_trigger)
+    return conform(_current(spark, work_dir, "fact_claim"), star.FACT_CLAIM_SPEC)
 
 
-def _delta_totals(old_rows: DataFrame, new_rows: DataFrame, keys: list[Column],
-                  measures: dict[str, Column]) -> DataFrame:
-    signed = (old_rows.withColumn("_sign", F.lit(-1)).unionByName(new_rows.withColumn("_sign", F.lit(1))))
-    return signed.groupBy(*keys).agg(
-        F.sum("_sign").alias("n_current"),
-        *[F.sum(F.col("_sign") * m).alias(name) for name, m in measures.items()])
+def _keep_totals(spark: SparkSession, data_dir: str, work_dir: str, name: str, groups: dict[str, Column],
+                 measures: dict[str, Column], max_files_per_trigger: int | None) -> DataFrame | None:
+    """Sums of ``measures`` per group over a fact's current rows; None before the first row."""
+    key = star.STAR_KEYS[name]
 
+    def total_buckets(batch: DataFrame, batch_id: int) -> None:
+        # At most as many numbers as there are buckets.
+        touched = [row[0] for row in batch.select(bucket_of(key)).distinct().collect()]
+        totals = _current(spark, work_dir, name, touched).groupBy(
+            bucket_of(key).alias("bucket"), *(c.alias(group) for group, c in groups.items())).agg(
+            *(F.sum(c).alias(measure) for measure, c in measures.items()))
+        totals.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{work_dir}/totals")
 
-def _apply_delta(totals: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    rows = delta if totals is None else totals.unionByName(delta.select(*totals.columns))
-    return (rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ["n_current"] + sums])
-            .filter(F.col("n_current") > 0))
+    _keep_fact(spark, data_dir, work_dir, name, max_files_per_trigger, total_buckets)
+    if not fs.exists(spark, f"{work_dir}/totals"):
+        return None
+    totals = spark.read.parquet(f"{work_dir}/totals")
+    newest = totals.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    # A replayed batch has written equal rows twice.
+    return (totals.join(newest, ["bucket", "batch"]).distinct()
+            .groupBy(*groups).agg(*(F.sum(measure).alias(measure) for measure in measures)))
 
 
 MONTHLY_TOTALS_SPEC = ("funder_id string, month string, claim_count bigint, "
@@ -172,68 +114,29 @@ MONTHLY_TOTALS_SPEC = ("funder_id string, month string, claim_count bigint, "
 
 
 def stream_monthly_claim_totals_to(spark: SparkSession, data_dir: str, work_dir: str,
-                                   max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Claim counts and dollars per funder and claim month over each claim's latest version."""
-    store = TableStore(spark, f"{work_dir}/state")
-    measures = {
-        "claim_dollars": F.col("claim_amount"),
-        "approved_dollars": F.when(F.col("claim_status") == "Approved", F.col("claim_amount"))
-        .otherwise(F.lit(0)),
-    }
-    keys = ["funder_id", "month"]
-
-    fact = MergedFact(store, "fact_claim", compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _committed(store, batch_id):
-            return
-        old_rows, new_rows = fact.before_and_after(batch)
-        group = [F.col("funder_id"), month_label("claim_date").alias("month")]
-        delta = _delta_totals(old_rows, new_rows, group, measures)
-        totals = _apply_delta(store.read("claim_totals"), delta, keys, list(measures))
-        tables, drop = fact.apply(batch, batch_id)
-        tables["claim_totals"] = totals
-        store.publish(tables, {"stream_batch": batch_id}, drop=drop)
-
-    _run(read_stream(spark, data_dir, "claims", max_files_per_trigger), f"{work_dir}/checkpoint", handle)
-    totals = store.read("claim_totals")
-    if totals is None:
-        return spark.createDataFrame([], MONTHLY_TOTALS_SPEC)
-    return conform(totals.withColumnRenamed("n_current", "claim_count"), MONTHLY_TOTALS_SPEC)
+    approved = F.when(F.col("claim_status") == "Approved", F.col("claim_amount")).otherwise(F.lit(0))
+    totals = _keep_totals(
+        spark, data_dir, work_dir, "fact_claim", {"funder_id": F.col("funder_id"), "month": month_label("claim_date")},
+        {"claim_count": F.lit(1), "claim_dollars": F.col("claim_amount"), "approved_dollars": approved}, max_files_per_trigger)
+    return spark.createDataFrame([], MONTHLY_TOTALS_SPEC) if totals is None else conform(totals, MONTHLY_TOTALS_SPEC)
 
 
 EXCEPTION_STATUS_SPEC = "priority string, open_count bigint, open_exposure decimal(20,2)"
 
 
 def stream_exception_status_to(spark: SparkSession, data_dir: str, work_dir: str,
-                               max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Open exceptions per priority, following each exception's latest version."""
-    store = TableStore(spark, f"{work_dir}/state")
     is_open = F.col("exception_status").isNotNull() & (F.col("exception_status") != "Resolved")
-    measures = {
-        "open_count": F.when(is_open, F.lit(1)).otherwise(F.lit(0)),
-        "open_exposure": F.when(is_open, F.col("exception_amount")).otherwise(F.lit(0)),
-    }
-
-    fact = MergedFact(store, "fact_reconciliation_exception", compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _committed(store, batch_id):
-            return
-        old_rows, new_rows = fact.before_and_after(batch)
-        delta = _delta_totals(old_rows, new_rows, [F.col("priority")], measures)
-        totals = _apply_delta(store.read("priority_totals"), delta, ["priority"], list(measures))
-        tables, drop = fact.apply(batch, batch_id)
-        tables["priority_totals"] = totals
-        store.publish(tables, {"stream_batch": batch_id}, drop=drop)
-
-    _run(read_stream(spark, data_dir, "reconciliation_exceptions", max_files_per_trigger),
-         f"{work_dir}/checkpoint", handle)
-    totals = store.read("priority_totals")
+    totals = _keep_totals(
+        spark, data_dir, work_dir, "fact_reconciliation_exception", {"priority": F.col("priority")},
+        {"open_count": F.when(is_open, 1).otherwise(0),
+         "open_exposure": F.when(is_open, F.col("exception_amount")).otherwise(F.lit(0))}, max_files_per_trigger)
     if totals is None:
         return spark.createDataFrame([], EXCEPTION_STATUS_SPEC)
-    return conform(totals.withColumn("open_exposure", F.coalesce("open_exposure", zero_money())),
-                   EXCEPTION_STATUS_SPEC)
+    return conform(totals.fillna(0, ["open_exposure"]), EXCEPTION_STATUS_SPEC)
 
 
 QUARANTINE_SPEC = "visit_id string, reject_reasons array<string>, extracted_at timestamp"
@@ -265,17 +168,29 @@ def stream_visit_quarantine_to(spark: SparkSession, data_dir: str, work_dir: str
     return conform(spark.read.schema(QUARANTINE_SPEC).parquet(f"{work_dir}/quarantine"), QUARANTINE_SPEC)
 
 
+def _state(spark: SparkSession, data_dir: str, job: str, table: str) -> str:
+    """The folder of the job's last run, or a new one if a file that it read has changed since.
+
+    The stream's own checkpoint notes which files it has read.
+    """
+    state = job_state(spark, job_dir(spark, job, data_dir), [table_path(data_dir, table)])
+    if state.added:
+        state.record()
+    return state.path
+
+
 def stream_claim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_claim_upsert_to(spark, data_dir, job_dir(spark, "stream_claim_upsert", data_dir))
+    return stream_claim_upsert_to(spark, data_dir, _state(spark, data_dir, "stream_claim_upsert", "claims"))
 
 
 def stream_monthly_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_monthly_claim_totals_to(spark, data_dir, job_dir(spark, "stream_monthly_claim_totals", data_dir))
+    return stream_monthly_claim_totals_to(spark, data_dir, _state(spark, data_dir, "stream_monthly_claim_totals", "claims"))
 
 
 def stream_exception_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_exception_status_to(spark, data_dir, job_dir(spark, "stream_exception_status", data_dir))
+    return stream_exception_status_to(
+        spark, data_dir, _state(spark, data_dir, "stream_exception_status", "reconciliation_exceptions"))
 
 
 def stream_visit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_visit_quarantine_to(spark, data_dir, job_dir(spark, "stream_visit_quarantine", data_dir))
+    return stream_visit_quarantine_to(spark, data_dir, _state(spark, data_dir, "stream_visit_quarantine", "service_visits"))
