@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def canadian_currency(c: Column | str) -> Column:
@@ -43,3 +44,22 @@ def format_report(df: DataFrame, money: Sequence[str] = (), percent: Sequence[st
         cols.append(value.alias(title_case(name)))
     out = df.select(*cols)
     return out.limit(max_rows) if max_rows is not None else out
+
+
+def display_text(name: str, data_type: T.DataType) -> Column:
+    """A report's column as text for people.
+
+    Doubles are percentages, decimals dollars or, by their name, hours.
+    """
+    value = F.col(name)
+    if isinstance(data_type, T.DoubleType):
+        return F.concat(F.round(value, 1).cast("decimal(38,1)").cast("string"), F.lit("%"))
+    if isinstance(data_type, T.DecimalType):
+        return F.format_number(value, 1) if "hours" in name.split("_") else F.concat(F.lit("C$"), F.format_number(value, 2))
+    if isinstance(data_type, T.IntegralType):
+        return F.format_number(value, 0)
+    if isinstance(data_type, T.DateType):
+        return F.date_format(value, "yyyy-MM-dd")
+    if isinstance(data_type, T.BooleanType):
+        return F.when(value, "Yes").when(~value, "No")
+    return value.cast("string")

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.numeric import to_double_ratio
 from caretrail.functions.shaping import conform
+from caretrail.operators.ordering import with_position
 
 CLAIM_COLUMNS = ["claim_id", "visit_id", "client_id", "funder_id", "claim_date", "claim_amount",
                  "claim_status", "rejection_reason", "submitted_late_flag",
@@ -143,8 +144,11 @@ def filter_options(details: DataFrame) -> DataFrame:
         F.struct(F.lit(o).alias("option"), F.col(o).alias("value")) for o in FILTER_DEFAULTS])))
     values = values.filter(F.col("value").isNotNull()).distinct()
     limits = F.create_map(*[x for o, n in FILTER_DEFAULTS.items() for x in (F.lit(o), F.lit(n))])
-    ranked = values.withColumn(
-        "position", F.row_number().over(Window.partitionBy("option").orderBy("value")))
+    # Positions count over all options; each option's begin after those before it.
+    ordered = with_position(values, [F.col("option"), F.col("value")])
+    firsts = F.broadcast(ordered.groupBy("option").agg(F.min("position").alias("first")))
+    ranked = ordered.join(firsts, "option").select(
+        "option", "value", (F.col("position") - F.col("first") + 1).alias("position"))
     ranked = ranked.withColumn("is_default", F.col("position") <= limits[F.col("option")])
     bounds = details.agg(F.min("service_date").alias("lo"), F.max("service_date").alias("hi"))
     dates = bounds.select(F.inline(F.array(

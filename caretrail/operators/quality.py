@@ -201,13 +201,13 @@ def check_non_negative(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _check(tables, "check_non_negative")
 
 
-def check_hours_tolerance(visits: DataFrame, table: str = "service_visits") -> DataFrame | None:
+def check_hours_tolerance(visits: DataFrame, table: str = "service_visits") -> DataFrame:
     """WARN with the count of Completed visits whose hours exceed scheduled x 1.2.
 
-    Computed exactly in decimals. None when either hours column is absent.
+    Computed exactly in decimals. No row when either hours column is absent.
     """
     found = column_findings(table, visits, ("check_hours_tolerance",))
-    return None if found is None else conform(found, FINDING_SPEC)
+    return visits.sparkSession.createDataFrame([], FINDING_SPEC) if found is None else conform(found, FINDING_SPEC)
 
 
 def _repeat_count(df: DataFrame, key: str | None) -> DataFrame:

@@ -6,14 +6,17 @@ partitioning; Spark plans each as a bounded top-k per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.formatting import display_text, title_case
 from caretrail.functions.numeric import round_ratio
 from caretrail.functions.shaping import conform
 from caretrail.operators.metrics import is_open, zero_money
+from caretrail.operators.ordering import with_position
 
 
 def funder_summary(funding: DataFrame, funders: DataFrame) -> DataFrame:
@@ -153,3 +156,18 @@ def service_delivery_by_type(visits: DataFrame, service_types: Sequence[str] = (
         F.count("*").alias("visits"), F.sum("scheduled_hours").alias("scheduled_hours"),
         F.sum("completed_hours").alias("completed_hours")),
         "service_type string, visits bigint, scheduled_hours decimal(15,1), completed_hours decimal(15,1)")
+
+
+def printed_report(report: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All of a report as text under readable headings, with its ``line`` in the given order."""
+    numbered = with_position(report, list(order), "line")
+    return numbered.select(F.col("line").cast("long").alias("line"), *(
+        display_text(field.name, field.dataType).alias(title_case(field.name)) for field in report.schema))
+
+
+def printed_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per report, line and column of printed reports."""
+    cells = [printed.select(F.lit(name).alias("report"), "line", F.inline(F.array(*(
+        F.struct(F.lit(i).alias("position"), F.lit(heading).alias("heading"), F.col(f"`{heading}`").alias("value"))
+        for i, heading in enumerate(printed.columns[1:], 1))))) for name, printed in reports.items()]
+    return conform(reduce(DataFrame.unionByName, cells), "report string, line bigint, position int, heading string, value string")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from caretrail.functions.shaping import conform, literal_rows
 NUMERIC_FEATURES = ["log_claim_amount", "claim_amount_per_hour", "hours_variance_pct",
                     "has_late_submission", "has_duplicate_flag", "doc_delay_days"]
 CATEGORICAL_FEATURES = ["funding_type", "service_type"]
+MODEL_FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
 RISK_FEATURES_SPEC = (
     "claim_id string, hours_variance decimal(6,1), hours_variance_pct double, "
@@ -74,9 +76,15 @@ def _finite_or_zero(c: Column) -> Column:
     return F.when(d.isNull() | F.isnan(d) | (F.abs(d) == float("inf")), F.lit(0.0)).otherwise(d)
 
 
-def model_matrix(features: DataFrame, min_rows: int = 10) -> DataFrame:
-    """The eight model inputs and the label, or no rows when the data cannot
-    train a model (fewer than min_rows claims, or a single class).
+def check_features(features: Sequence[str]) -> None:
+    """Refuse an empty list of model features and names that are none."""
+    if not features or (unknown := [name for name in features if name not in MODEL_FEATURES]):
+        raise ValueError(f"not model features: {', '.join(unknown)}" if features else "a model needs a feature")
+
+
+def model_matrix(features: DataFrame, min_rows: int = 10, inputs: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """The chosen model inputs (all eight by default) and the label, or no rows when
+    the data cannot train a model (fewer than min_rows claims, or a single class).
 
     The guard is a one-row aggregate joined back, so the plan stays lazy.
     """
@@ -86,7 +94,9 @@ def model_matrix(features: DataFrame, min_rows: int = 10) -> DataFrame:
     numeric = [_clip(_finite_or_zero(F.col(c)), -100.0, 100.0).alias(c) for c in NUMERIC_FEATURES]
     rows = features.select("claim_id", *numeric, *CATEGORICAL_FEATURES,
                            F.col("is_high_risk_target").alias("label"))
-    return conform(rows.crossJoin(F.broadcast(guard)), MODEL_MATRIX_SPEC)
+    check_features(inputs)
+    matrix = conform(rows.crossJoin(F.broadcast(guard)), MODEL_MATRIX_SPEC)
+    return matrix.select("claim_id", *(name for name in MODEL_FEATURES if name in inputs), "label")
 
 
 def test_sizes(label_counts: dict[int, int], test_share: float) -> dict[int, int]:
@@ -194,20 +204,23 @@ def risk_band(score: Column) -> Column:
     return F.when(score <= 0.35, "Low").when(score <= 0.65, "Medium").otherwise("High")
 
 
-def one_hot_features(features: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFrame:
-    """Append one 0/1 column per level of each categorical, dropping the first
-    sorted level. Levels are a small, bounded set read from the data."""
-    out = features
+def one_hot_features(features: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, max_levels: int = 1000) -> DataFrame:
+    """Append one 0/1 column per level of each categorical, dropping the first sorted level.
+
+    A table cannot hold a column for each of many levels, so more than
+    ``max_levels`` of them are refused.
+    """
+    taken, added = set(features.columns), []
     for c in columns:
-        levels = sorted(r[0] for r in features.select(c).filter(F.col(c).isNotNull())
-                        .distinct().collect())
-        prefix = "funding" if c == "funding_type" else ("service" if c == "service_type" else c)
-        taken = set(out.columns)
-        for level in levels[1:]:
+        found = features.select(c).where(F.col(c).isNotNull()).distinct().limit(max_levels + 1).collect()
+        if len(found) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} levels")
+        prefix = {"funding_type": "funding", "service_type": "service"}.get(c, c)
+        for level in sorted(row[0] for row in found)[1:]:
             safe = f"{prefix}_" + (re.sub(r"[^0-9A-Za-z]+", "_", level).strip("_") or "blank")
             name, n = safe, 2
             while name in taken:
                 name, n = f"{safe}_{n}", n + 1
             taken.add(name)
-            out = out.withColumn(name, (F.col(c) == level).cast("int"))
-    return out
+            added.append((F.col(c) == level).cast("int").alias(name))
+    return features.select("*", *added)

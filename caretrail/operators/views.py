@@ -40,7 +40,8 @@ def billed():
 
 
 def _in_year(col: str, year: int):
-    return F.year(F.col(col)) == year
+    """A range of dates, which Parquet can skip row groups by."""
+    return F.col(col).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
 
 
 def monthly_operations(visits: DataFrame, claims: DataFrame, exceptions: DataFrame,

@@ -322,6 +322,20 @@ def service_delivery_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.service_delivery_by_type(Inputs(spark, data_dir).visits)
 
 
+def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the main reports as text tables for readers, and list their cells."""
+    t = Inputs(spark, data_dir)
+    pack = {
+        "executive_kpis": (metrics.executive_kpis(t.visits, t.claims, t.exceptions, t.funding), ["total_visits"]),
+        "monthly_trends": (metrics.monthly_trends(t.visits, t.claims, t.exceptions), ["month_label"]),
+        "funder_summary": (reports.funder_summary(t.funding, t.funders), ["funder_id"]),
+        "at_risk_funding": (metrics.at_risk_funding(t.funding), [F.desc("utilization_pct"), "allocation_id"]),
+    }
+    store = TableStore(spark, job_dir(spark, "report_pack", data_dir))
+    store.publish({name: reports.printed_report(report, order) for name, (report, order) in pack.items()})
+    return reports.printed_cells({name: store.read(name) for name in pack})
+
+
 # --- warehouse views and analysis ----------------------------------------------
 
 def monthly_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,8 +469,8 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.one_hot_features(_risk_parts(Inputs(spark, data_dir))[1])
 
 
-def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.model_matrix(_risk_parts(Inputs(spark, data_dir))[1])
+def model_matrix(spark: SparkSession, data_dir: str, features: Sequence[str] = risk.MODEL_FEATURES) -> DataFrame:
+    return risk.model_matrix(_risk_parts(Inputs(spark, data_dir))[1], inputs=features)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,26 +481,27 @@ def claim_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.claim_reason_summary(_risk_parts(Inputs(spark, data_dir))[0])
 
 
-def _model_store(spark: SparkSession, data_dir: str) -> TableStore:
-    """Where the model of this input is saved, with its matrix and metrics."""
+def _model_store(spark: SparkSession, data_dir: str, features: Sequence[str] = risk.MODEL_FEATURES) -> TableStore:
+    """Where the model of this input and these features is saved, with its matrix and metrics."""
     key = snapshot_key(spark, data_dir, ["claims", "service_visits", "funders"])
-    return TableStore(spark, f"{checkpoint_root(spark)}/caretrail/risk_model/{key}")
+    left_out = "".join(f"-no-{name}" for name in risk.MODEL_FEATURES if name not in features)
+    return TableStore(spark, f"{checkpoint_root(spark)}/caretrail/risk_model/{key}{left_out}")
 
 
-def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _model_store(spark, data_dir)
-    store.publish({"model_matrix": model_matrix(spark, data_dir)})
+def train_risk_model(spark: SparkSession, data_dir: str, features: Sequence[str] = risk.MODEL_FEATURES) -> DataFrame:
+    store = _model_store(spark, data_dir, features)
+    store.publish({"model_matrix": model_matrix(spark, data_dir, features)})
     matrix = store.read("model_matrix")
     metrics_df = model_plan.train_risk_model(matrix, risk.stratified_split(matrix), store,
                                              f"{store.root}/models/{uuid.uuid4().hex}")
     return spark.createDataFrame([], model_plan.METRICS_SPEC) if metrics_df is None else metrics_df
 
 
-def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores from the model saved for this input; one is trained only if there is none."""
-    store = _model_store(spark, data_dir)
+def risk_scores(spark: SparkSession, data_dir: str, features: Sequence[str] = risk.MODEL_FEATURES) -> DataFrame:
+    """Scores from the model saved for this input and these features; one is trained only if there is none."""
+    store = _model_store(spark, data_dir, features)
     if "model_path" not in store.meta():
-        train_risk_model(spark, data_dir)
+        train_risk_model(spark, data_dir, features)
     model_path = store.meta().get("model_path")
     if model_path is None:
         return spark.createDataFrame([], model_plan.RISK_SCORES_SPEC)
@@ -509,10 +524,23 @@ def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_model_backtest(spark: SparkSession, data_dir: str, cut: str = "2024-09-30") -> DataFrame:
     """Monthly accuracy on claims after ``cut`` of a model trained on those up to it."""
     store = _model_store(spark, data_dir)
+    return model_plan.backtest(_dated_matrix(spark, data_dir, store), cut, store, f"{store.root}/models/{uuid.uuid4().hex}")
+
+
+def risk_feature_ablation(spark: SparkSession, data_dir: str, cut: str = "2024-09-30",
+                          features: Sequence[str] = risk.MODEL_FEATURES) -> DataFrame:
+    """Accuracy after ``cut`` of models that lack one of the features each."""
+    risk.check_features(features)
+    store = _model_store(spark, data_dir)
+    return model_plan.feature_ablation(
+        _dated_matrix(spark, data_dir, store), cut, store, f"{store.root}/models/{uuid.uuid4().hex}", features)
+
+
+def _dated_matrix(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """The model inputs of every claim with its date, written once for the fits that follow."""
     t = Inputs(spark, data_dir)
-    dated = risk.model_matrix(_risk_parts(t)[1]).join(t.claims.select("claim_id", "claim_date"), "claim_id")
-    store.publish({"dated_matrix": dated})
-    return model_plan.backtest(store.read("dated_matrix"), cut, store, f"{store.root}/models/{uuid.uuid4().hex}")
+    store.publish({"dated_matrix": risk.model_matrix(_risk_parts(t)[1]).join(t.claims.select("claim_id", "claim_date"), "claim_id")})
+    return store.read("dated_matrix")
 
 
 # --- funder rule compliance --------------------------------------------------------

@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -202,15 +203,17 @@ def _timestamp(micros: int) -> Column:
 
 
 def _append_rows(sources: Mapping[str, DataFrame], root: str, window: Column, batch: int, marks: dict) -> None:
-    """Append the valid rows of a window; notes the newest extracted_at of all its rows, valid or not."""
-    for name, raw in sources.items():
-        rows = raw.where(window)
+    """Append the valid rows of a window, all facts at once; notes the newest extracted_at of all its rows, valid or not."""
+    def append(name: str) -> None:
+        rows = sources[name].where(window)
         newest = rows.agg(F.max(F.unix_micros("extracted_at"))).first()[0]
-        if newest is None:
-            continue
-        marks["newest"][name] = max(newest, marks["newest"].get(name, newest))
-        key = star.STAR_KEYS[name]
-        append_versions(star.latest_by_key(cleaning.valid_rows(star.STAR_SOURCES[name], rows), key), f"{root}/{name}", key, batch)
+        if newest is not None:
+            marks["newest"][name] = max(newest, marks["newest"].get(name, newest))
+            source, key = star.STAR_SOURCES[name], star.STAR_KEYS[name]
+            append_versions(star.latest_by_key(cleaning.valid_rows(source, rows), key), f"{root}/{name}", key, batch)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(append, sources))
 
 
 def _read_marks(spark: SparkSession, root: str) -> dict:

@@ -11,6 +11,9 @@ aggregates gradients across executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.dates import month_label
 from caretrail.functions.shaping import conform
-from caretrail.operators.risk import CATEGORICAL_FEATURES, NUMERIC_FEATURES, risk_band
+from caretrail.operators.risk import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, risk_band
 from caretrail.sources.store import TableStore
 
 METRICS_SPEC = (
@@ -39,11 +42,11 @@ BACKTEST_SPEC = (
     "fn bigint, tn bigint, precision double, recall double, roc_auc double")
 
 
-def _standardizer(train: DataFrame) -> SQLTransformer:
-    stats = train.agg(*[x for c in NUMERIC_FEATURES for x in (
+def _standardizer(train: DataFrame, columns: Sequence[str]) -> SQLTransformer:
+    stats = train.agg(*[x for c in columns for x in (
         F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
     terms = []
-    for c in NUMERIC_FEATURES:
+    for c in columns:
         mean = float(stats[f"m_{c}"] or 0.0)
         std = float(stats[f"s_{c}"] or 0.0)
         scale = std if std > 0 else 1.0
@@ -51,16 +54,20 @@ def _standardizer(train: DataFrame) -> SQLTransformer:
     return SQLTransformer(statement="SELECT *, " + ", ".join(terms) + " FROM __THIS__")
 
 
-def build_pipeline(train: DataFrame, n_train: int, c: float = 1.0, max_iter: int = 2000) -> Pipeline:
-    indexed = [f"{c_}_idx" for c_ in CATEGORICAL_FEATURES]
-    encoded = [f"{c_}_vec" for c_ in CATEGORICAL_FEATURES]
+def build_pipeline(train: DataFrame, n_train: int, c: float = 1.0, max_iter: int = 2000,
+                   features: Sequence[str] = MODEL_FEATURES) -> Pipeline:
+    """The stages that fit the chosen features; other columns play no part."""
+    numeric = [name for name in NUMERIC_FEATURES if name in features]
+    categorical = [name for name in CATEGORICAL_FEATURES if name in features]
+    indexed = [f"{name}_idx" for name in categorical]
+    encoded = [f"{name}_vec" for name in categorical]
+    scaling = [_standardizer(train, numeric)] if numeric else []
+    encoding = [
+        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True)] if categorical else []
     return Pipeline(stages=[
-        _standardizer(train),
-        StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed,
-                      handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
-        VectorAssembler(inputCols=[f"{x}_z" for x in NUMERIC_FEATURES] + encoded,
-                        outputCol="features"),
+        *scaling, *encoding,
+        VectorAssembler(inputCols=[f"{name}_z" for name in numeric] + encoded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="class_weight",
                            regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
                            standardization=False, maxIter=max_iter, tol=1e-8, fitIntercept=True),
@@ -81,7 +88,7 @@ def positive_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("p1", vector_to_array("probability")[1])
 
 
-def evaluate(model: PipelineModel, test: DataFrame, matrix: DataFrame, n_train: int) -> DataFrame:
+def evaluate(model: PipelineModel, test: DataFrame, matrix: DataFrame, n_train: int, feature_count: int = 8) -> DataFrame:
     """One metrics row on the test rows (positive at probability >= 0.5)."""
     spark = test.sparkSession
     scored = positive_probability(model.transform(test)).withColumn(
@@ -104,20 +111,20 @@ def evaluate(model: PipelineModel, test: DataFrame, matrix: DataFrame, n_train:
             rawPredictionCol="p1", labelCol="label", metricName="areaUnderROC", numBins=0
         ).evaluate(scored.withColumn("label", F.col("label").cast("double")))
     row = [(precision, recall, f1, auc, tn, fp, fn, tp, n_train, int(cm["test_samples"]),
-            int(labels["pos"]), int(labels["neg"]), 8)]
+            int(labels["pos"]), int(labels["neg"]), feature_count)]
     out = spark.createDataFrame(row, METRICS_SPEC)
     return out.select(*[F.round(c, 4).alias(c) if c in ("precision", "recall", "f1", "roc_auc")
                         else F.col(c) for c in out.columns])
 
 
-def fit_and_save(train: DataFrame, model_path: str) -> int:
+def fit_and_save(train: DataFrame, model_path: str, features: Sequence[str] = MODEL_FEATURES) -> int:
     """Fit the pipeline on matrix rows and save it; returns their number (0: nothing was fitted)."""
     weighted, n_train = _with_class_weights(train)
     if n_train == 0:
         return 0
     weighted = weighted.persist()
     try:
-        model = build_pipeline(weighted, n_train).fit(weighted)
+        model = build_pipeline(weighted, n_train, features=features).fit(weighted)
     finally:
         weighted.unpersist()
     model.write().save(model_path)
@@ -126,14 +133,18 @@ def fit_and_save(train: DataFrame, model_path: str) -> int:
 
 def train_risk_model(matrix: DataFrame, split: DataFrame, store: TableStore,
                      model_path: str) -> DataFrame | None:
-    """Fit on the training rows, save the model and the metrics; None when there is nothing to fit."""
+    """Fit on the training rows, save the model and the metrics; None when there is nothing to fit.
+
+    The features are those that the matrix has.
+    """
+    features = [name for name in MODEL_FEATURES if name in matrix.columns]
     rows = matrix.join(split.select("claim_id", "split"), "claim_id")
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
-    n_train = fit_and_save(train, model_path)
+    n_train = fit_and_save(train, model_path, features)
     if n_train == 0:
         return None
-    metrics = evaluate(PipelineModel.load(model_path), test, matrix, n_train)
+    metrics = evaluate(PipelineModel.load(model_path), test, matrix, n_train, len(features))
     store.publish({"model_metrics": conform(metrics, METRICS_SPEC)}, {"model_path": model_path})
     return store.read("model_metrics")
 
@@ -201,3 +212,38 @@ def backtest(matrix: DataFrame, cut: str, store: TableStore, model_path: str) ->
            .withColumn("recall", F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fn")), F.lit(0.0)))
            .join(auc_by_month(scored), "month"))
     return conform(out, BACKTEST_SPEC)
+
+
+ABLATION_SPEC = ("left_out string, feature_count int, training_claims bigint, scored_claims bigint, "
+                 "roc_auc double, auc_loss double")
+
+
+def feature_ablation(matrix: DataFrame, cut: str, store: TableStore, models: str,
+                     features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """What the model loses without each feature, on claims after the day ``cut``.
+
+    ``matrix`` has the model inputs plus ``claim_date``. One row for the model
+    with all features (``left_out`` "none") and one for each left out; a single
+    feature is never left out. None when the rows up to ``cut`` cannot train a model.
+    """
+    train, later = matrix.where(F.col("claim_date") <= cut), matrix.where(F.col("claim_date") > cut)
+    size = train.agg(F.count("*").alias("rows"), F.count_distinct("label").alias("labels")).first()
+    if size["rows"] < 10 or size["labels"] < 2:
+        return matrix.sparkSession.createDataFrame([], ABLATION_SPEC)
+    sets = {"none": list(features)} | {name: [f for f in features if f != name] for name in features if len(features) > 1}
+    scored = []
+    for name, used in sets.items():
+        fit_and_save(train, f"{models}/{name}", used)
+        scores = positive_probability(PipelineModel.load(f"{models}/{name}").transform(later))
+        scored.append(scores.select(F.lit(name).alias("month"), F.lit(len(used)).alias("feature_count"), "label", "p1"))
+    store.publish({"ablation_scores": reduce(DataFrame.unionByName, scored)})
+    scores = store.read("ablation_scores")
+    spark = matrix.sparkSession
+    listed = spark.createDataFrame([(name, len(used)) for name, used in sets.items()], "month string, feature_count int")
+    found = (listed.join(auc_by_month(scores), "month", "left")
+             .join(scores.groupBy("month").agg(F.count("*").alias("scored")), "month", "left"))
+    full = F.broadcast(found.where("month = 'none'").select(F.col("roc_auc").alias("full_auc")))
+    return conform(found.crossJoin(full).select(
+        F.col("month").alias("left_out"), "feature_count", F.lit(size["rows"]).alias("training_claims"),
+        F.coalesce("scored", F.lit(0)).alias("scored_claims"), "roc_auc",
+        (F.col("full_auc") - F.col("roc_auc")).alias("auc_loss")), ABLATION_SPEC)
