@@ -4,16 +4,17 @@ Items are short and documents may be very long, so their Jaccard similarity
 says little; what counts is containment, the share of an item's distinct
 five-word shingles that the document holds. The search is size-partitioned:
 
-1. Items fall into size classes (powers of two of their shingle count). For
-   each class present, documents are cut into overlapping windows of twice
-   that size, so that a passage and the window around it are of like size and
-   a contained item agrees with it on many MinHash values.
-2. A window that shares a MinHash value with an item of its class is a
-   candidate. A Bloom filter of fixed size drops windows without any such
-   value before anything is shuffled; equal passages of many documents are
-   compared once.
-3. Candidates are verified by counting the item's shingles, word for word,
-   over all of the document's candidate windows.
+1. A Bloom filter holds the shingles of all items. A document with fewer of
+   them than the least item needs contains none and is done with.
+2. Items fall into size classes (powers of two of their shingle count). For
+   each class present, the other documents are cut into overlapping windows of
+   twice that size, so that a passage and the window around it are of like size
+   and a contained item agrees with it on many MinHash values. A document with a
+   window that shares a value with an item of its class is a candidate.
+3. Candidates are verified by counting the item's shingles, word for word, over
+   the whole document.
+
+An item of fewer than five words is one shingle, which is looked up as it is.
 """
 
 from __future__ import annotations
@@ -21,32 +22,29 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from caretrail.llm.texts import words_of
+from caretrail.llm.texts import text_function, words_of
 
 SHINGLE_WORDS = 5
 HASHES = 64
-FILTER_BITS = 24  # the Bloom filter has 2^24 bits (2 MB), whatever the number of items
+MIN_FILTER_BITS, MAX_FILTER_BITS = 20, 28  # the Bloom filter has 2^20 to 2^28 bits, 32 MB at most
 
 # Odd multipliers, one for each hash function, fixed by their seed.
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-_SLOT_MASK = (1 << FILTER_BITS) - 1  # a key sets two bits: its lowest FILTER_BITS bits name one, the next ones the other
 _CHUNK = 1 << 14  # shingles hashed at once
 
 
-def shingle_codes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit code of every five consecutive words; empty for fewer words."""
-    n = len(words) - SHINGLE_WORDS + 1
+def shingle_codes(words: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A 64-bit code of every ``size`` consecutive words; empty for fewer words."""
+    n = len(words) - size + 1
     if n < 1:
         return np.empty(0, np.uint64)
     codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     mixed = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(size):
         mixed = (mixed ^ codes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return mixed
@@ -89,34 +87,46 @@ def _spread(least: np.ndarray, size: int) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def _item_keys(texts: pa.Array) -> pa.Array:
-    rows = []
-    for text in texts:
-        codes = shingle_codes(words_of(text.as_py()))
-        if len(codes):
-            least = (codes * _MULTIPLIERS[:, None]).min(axis=1, keepdims=True)
-            rows.append(_spread(least, size_class(len(np.unique(codes))))[:, 0].view(np.int64))
-        else:
-            rows.append([])
-    return pa.array(rows, pa.list_(pa.int64()))
-
-
-def _item_size(texts: pa.Array) -> pa.Array:
-    return pa.array([len(set(_shingles(words_of(t.as_py())))) for t in texts], pa.int32())
-
-
-def _shingles(words: list[bytes]) -> list[bytes]:
-    return [b" ".join(words[i:i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)]
-
-
-def _shared(passages: pa.Array, items: pa.Array) -> pa.Array:
-    """Which of an item's distinct shingles (by position in their order) stand in a passage."""
-    rows = []
-    for passage, item in zip(passages, items):
-        there = set(_shingles(passage.as_py().encode().split()))
-        wanted = dict.fromkeys(_shingles(words_of(item.as_py())))
-        rows.append([i for i, s in enumerate(wanted) if s in there])
-    return pa.array(rows, pa.list_(pa.int32()))
+def _item_parts(text: str) -> tuple[list[str], list[int], list[int], int]:
+    """Distinct shingles of an item, their codes, the keys to find it by, and its words if they are fewer than five."""
+    words = words_of(text)
+    size = min(len(words), SHINGLE_WORDS)
+    if not size:
+        return [], [], [], 0
+    codes = shingle_codes(words, size)
+    shingles = dict.fromkeys(b" ".join(words[i:i + size]).decode() for i in range(len(codes)))
+    if size < SHINGLE_WORDS:
+        keys = codes
+    else:
+        keys = _spread((codes * _MULTIPLIERS[:, None]).min(axis=1, keepdims=True), size_class(len(shingles)))[:, 0]
+    return list(shingles), np.unique(codes).view(np.int64).tolist(), keys.view(np.int64).tolist(), size % SHINGLE_WORDS
+
+
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A Bloom filter of the longs in column ``key``, as bytes.
+
+    It has at least 64 bits a key until it reaches its greatest size. A key sets
+    two bits: its lowest bits name one, the next ones the other.
+    """
+    bits = min(MAX_FILTER_BITS, max(MIN_FILTER_BITS, (64 * keys.count()).bit_length()))
+    mask = (1 << bits) - 1
+    slots = F.array(F.expr(f"key & {mask}L"), F.expr(f"shiftright(key, {bits}) & {mask}L"))
+    words = (keys.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
+    present = np.zeros(1 << (bits - 6), np.int64)
+    present[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return present.view(np.uint8)
+
+
+def _may_hold(present: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be in a filter; all that are in it, and few others."""
+    keys = keys.view(np.int64)
+    bits = 8 * len(present)
+    first = keys & (bits - 1)
+    found = present[first >> 3] >> (first & 7) & 1 == 1
+    second = keys[found] >> (bits.bit_length() - 1) & (bits - 1)
+    found[found] = present[second >> 3] >> (second & 7) & 1 == 1
+    return found
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,76 +135,63 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     """One row for each document and item it contains: the two ids, ``containment`` and ``shared_shingles``.
 
     ``containment`` is the share of the item's distinct five-word shingles
-    found in the document; case and punctuation do not matter. Null texts
-    count as empty. Items of fewer than five words have no shingle and are
-    never reported. Repeated document or item ids are taken as one document
-    or item; rows with a null id cannot be named and are left out.
+    found anywhere in the document; case and punctuation do not matter. An item
+    of fewer words is one shingle. Null texts count as empty; items without a
+    word are never reported. Repeated document or item ids are taken as one
+    document or item; rows with a null id cannot be named and are left out.
     """
     spark = docs.sparkSession
-    keyed = items.where(F.col(item_id_col).isNotNull()).select(
-        F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text"),
-        F.arrow_udf(_item_size, T.IntegerType())(item_text_col).alias("item_shingles"),
-        F.arrow_udf(_item_keys, T.ArrayType(T.LongType()))(item_text_col).alias("keys")
-    ).where("item_shingles > 0").checkpoint()
-    index = keyed.select("item_id", F.explode("keys").alias("key"))
-    # At most 30 classes and 2^18 words of the filter come to the driver.
-    sizes = sorted({size_class(r[0]) for r in keyed.select("item_shingles").groupBy(
-        F.ceil(F.log2("item_shingles"))).agg(F.max("item_shingles")).select("max(item_shingles)").collect()})
-    slots = F.array(F.expr(f"key & {_SLOT_MASK}L"), F.expr(f"shiftright(key, {FILTER_BITS}) & {_SLOT_MASK}L"))
-    words = (index.select(F.explode(slots).alias("slot"))
-             .groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas())
-    present = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    present[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    bloom = spark.sparkContext.broadcast(present)
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(bloom.value.view(np.uint8), bitorder="little").view(bool)
-        for batch in batches:
-            found = [(doc_id.as_py(), *window)
-                     for doc_id, text in zip(batch.column(0), batch.column(1))
-                     for window in candidate_windows(text.as_py(), sizes, bits)]
-            ids, passages, keys = zip(*found) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, batch.schema.field(0).type), pa.array(passages, pa.string()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "passage", "keys"])
-
-    id_type = docs.schema[id_col].dataType
-    found = (docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-             .mapInArrow(windows, T.StructType([
-                 T.StructField("doc_id", id_type), T.StructField("passage", T.StringType()),
-                 T.StructField("keys", T.ArrayType(T.LongType()))]))
-             .checkpoint())
-    pairs = (found.select("passage", F.explode("keys").alias("key")).distinct()
-             .join(index, "key").select("passage", "item_id").distinct())
-    verified = (pairs.join(keyed.select("item_id", "item_text", "item_shingles"), "item_id")
-                .select("passage", "item_id", "item_shingles",
-                        F.arrow_udf(_shared, T.ArrayType(T.IntegerType()))("passage", "item_text").alias("shared"))
-                .where(F.size("shared") > 0))
-    return (found.select("doc_id", "passage").distinct().join(verified, "passage")
-            .select("doc_id", "item_id", "item_shingles", F.explode("shared").alias("shingle")).distinct()
-            .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared_shingles"),
-                                              F.max("item_shingles").alias("item_shingles"))
+    parts = text_function(_item_parts, "shingles array<string>, codes array<long>, keys array<long>, few_words int")
+    keyed = (items.where(F.col(item_id_col).isNotNull()).select(F.col(item_id_col).alias("item_id"), parts(item_text_col).alias("parts"))
+             .select("item_id", "parts.*").where("size(shingles) > 0").checkpoint())
+    wanted = keyed.select("item_id", F.explode("shingles").alias("shingle")).distinct()
+    # At most 30 size classes and 4 lengths of short items come to the driver.
+    shapes = keyed.groupBy("few_words", F.ceil(F.log2(F.size("shingles"))).alias("class")).agg(
+        F.min(F.size("shingles")).alias("least"), F.max(F.size("shingles")).alias("most")).collect()
+    sizes = sorted({size_class(shape["most"]) for shape in shapes if not shape["few_words"]})
+    short = sorted({shape["few_words"] for shape in shapes} - {0})
+    least = min((min_containment * shape["least"] for shape in shapes if not shape["few_words"]), default=0)
+    present = spark.sparkContext.broadcast(_key_filter(keyed.select(F.explode(F.concat("codes", "keys")).alias("key")).distinct()))
+
+    def traces(text: str) -> tuple[list[int], list[str]]:
+        return item_traces(words_of(text), sizes, short, least, present.value)
+
+    found = (docs.where(F.col(id_col).isNotNull())
+             .select(F.col(id_col).alias("doc_id"), text_function(traces, "keys array<long>, shingles array<string>")(text_col).alias("traces"))
+             .select("doc_id", "traces.*").where("size(keys) > 0").checkpoint())
+    index = keyed.select("item_id", F.explode("keys").alias("key")).distinct()
+    pairs = found.select("doc_id", F.explode("keys").alias("key")).join(index, "key").select("doc_id", "item_id").distinct()
+    held = found.select("doc_id", F.explode("shingles").alias("shingle")).distinct()
+    shared = pairs.join(wanted, "item_id").join(held, ["doc_id", "shingle"]).groupBy("doc_id", "item_id").agg(
+        F.count("*").alias("shared_shingles"))
+    return (shared.join(wanted.groupBy("item_id").agg(F.count("*").alias("item_shingles")), "item_id")
             .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
             .where(F.col("containment") >= min_containment)
-            .select(F.col("doc_id").alias(id_col), F.col("item_id").alias(item_id_col),
-                    "containment", "shared_shingles"))
+            .select(F.col("doc_id").alias(id_col), F.col("item_id").alias(item_id_col), "containment", "shared_shingles"))
 
 
-def candidate_windows(text: str | None, sizes: list[int], bits: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-    """Windows of a text that may share a MinHash value with an item: their words and those values' keys."""
-    words = words_of(text)
+def item_traces(words: list[bytes], sizes: list[int], short: list[int], least: float,
+                present: np.ndarray) -> tuple[list[int], list[str]]:
+    """Keys and shingles that a document may share with items; no keys if it cannot contain one.
+
+    ``sizes`` are the size classes of the items, ``short`` the lengths of those
+    of fewer than five words, ``least`` the shingles that the least other needs.
+    """
+    keys, shingles = [], {}
+    for size in short:
+        codes = shingle_codes(words, size)
+        there = np.flatnonzero(_may_hold(present, codes))
+        keys.append(codes[there])
+        shingles.update((b" ".join(words[i:i + size]).decode(), None) for i in there)
     codes = shingle_codes(words)
-    if not len(codes) or not sizes:
-        return
-    for size, keys in window_keys(codes, sizes):
-        keys = keys.view(np.int64)
-        hits = bits[keys & _SLOT_MASK]
-        hits[hits] = bits[(keys[hits] >> FILTER_BITS) & _SLOT_MASK]
-        for window in np.flatnonzero(hits.any(axis=0)):
-            start = window * size
-            passage = b" ".join(words[start:start + 2 * size + SHINGLE_WORDS - 1])
-            yield passage.decode(), keys[hits[:, window], window]
+    there = np.flatnonzero(_may_hold(present, codes))
+    long = dict.fromkeys(b" ".join(words[i:i + SHINGLE_WORDS]).decode() for i in there)
+    if sizes and long and len(long) >= least:
+        keys += [found[_may_hold(present, found)] for _, found in window_keys(codes, sizes)]
+        shingles.update(long)
+    if not keys:
+        return [], []
+    return np.unique(np.concatenate(keys)).view(np.int64).tolist(), list(shingles)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -198,9 +198,12 @@ def test_contained_items_match_exact_containment(spark, docs, nothing):
     rows = [(0, " ".join(host[:1500]) + " " + items[2].upper().replace(" ", ", ") + " " + " ".join(host[1500:])),
             (1, " ".join(changed)), (2, " ".join(items[4].split()[:50] + host + items[4].split()[50:])),
             (3, None), (4, ""), (5, items[0] + " " + items[1]), (6, "four words are few"), (7, " ".join(host))]
-    shingles = lambda t: {tuple((t or "").lower().replace(",", "").split()[i:i + 5]) for i in range(len((t or "").split()) - 4)}
+    def shingles(text, size):
+        found = (text or "").lower().replace(",", "").split()
+        return {tuple(found[i:i + size]) for i in range(len(found) - size + 1)} if size else set()
     expected = {(i, j) for i, t in rows for j, item in enumerate(items)
-                if shingles(item) and len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item))}
+                if (own := shingles(item, n := min(5, len((item or "").split())))) and len(own & shingles(t, n)) >= 0.8 * len(own)}
+    assert (6, 7) in expected
     df = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in contamination.contained_items(df, bench).collect()} == expected
@@ -209,6 +212,27 @@ def test_contained_items_match_exact_containment(spark, docs, nothing):
     assert contamination.decontaminate(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_items_scattered_over_long_documents_are_found(spark):
+    rng = random.Random(7)
+    items = [words(rng, 90, 9000) for _ in range(40)]
+    rows, expected = [], set()
+    for i in range(120):
+        # Five pieces that hold from 70 to 90 % of the item's shingles, far apart.
+        own, length = items[i % 40].split(), rng.randrange(16, 20)
+        pieces = [own[k * 18:k * 18 + length] for k in range(5)]
+        text = " ".join(words(rng, 400, 9000) + " " + " ".join(piece) for piece in pieces)
+        rows.append((i, text, "kept"))
+        found = text.split()
+        there = {tuple(found[k:k + 5]) for k in range(len(found) - 4)}
+        wanted = {tuple(own[k:k + 5]) for k in range(86)}
+        if len(there & wanted) >= 0.8 * len(wanted):
+            expected.add((i, i % 40))
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, keys string")
+    bench = spark.createDataFrame(list(enumerate(items)) + [(0, items[0])], "item_id long, text string")
+    found = contamination.contained_items(docs, bench).select("doc_id", "item_id").collect()
+    assert 20 < len(expected) < 120 and sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_token_files_round_trip(spark, docs, texts, nothing, scratch):
     path = vocabulary("word_bpe_49k.json")
     tokenizer = tokenizers.Tokenizer.from_file(path)
