@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.texts import Memo, text_function
+from caretrail.llm.texts import Memo, free_name, text_function
 
 # The pre-token pattern that the rank files of the GPT-2 family are made for.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -145,8 +145,9 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", nam
         ids = vocabulary.encode(text)
         return ids, vocabulary.decode(ids)
 
-    coded = docs.withColumn("_coded", text_function(both, "ids binary, decoded binary")(text_col))
-    return coded.withColumns({name: F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+    both_col = free_name(docs, "coded")
+    coded = docs.withColumn(both_col, text_function(both, "ids binary, decoded binary")(text_col))
+    return coded.withColumns({name: F.col(both_col)["ids"], "decoded": F.col(both_col)["decoded"]}).drop(both_col)
 
 
 def _shipped(docs: DataFrame, path: str) -> str:

@@ -20,6 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.llm.texts import free_name
+
 
 class Part(NamedTuple):
     """A kind of part: its pattern, the group that must have ``least`` characters, and its role."""
@@ -81,7 +83,8 @@ def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets",
     text = F.coalesce(F.col(text_col), F.lit(""))
     sure = F.flatten(F.array(*(_spans(text, part, i) for i, part in enumerate(SURE))))
     weak = F.flatten(F.array(*(_spans(text, part, i) for i, part in enumerate(CANDIDATES, len(SURE)))))
-    docs = docs.withColumns({"_sure": sure, "_weak": weak})
+    sure_col, weak_col = free_name(docs, "sure"), free_name(docs, "weak")
+    docs = docs.withColumns({sure_col: sure, weak_col: weak})
 
     def in_scope(candidate: Column, part: Column) -> Column:
         completes = F.lit(False)
@@ -91,17 +94,18 @@ def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets",
                 & (part["end"] >= candidate["start"] - scope_chars))
 
     def reported(candidate: Column) -> Column:
-        inside = F.exists("_sure", lambda s: (s["start"] <= candidate["start"]) & (s["end"] >= candidate["end"]))
-        return ~inside & (F.exists("_sure", lambda s: in_scope(candidate, s))
-                          | F.exists("_weak", lambda w: in_scope(candidate, w)))
+        inside = F.exists(sure_col, lambda s: (s["start"] <= candidate["start"]) & (s["end"] >= candidate["end"]))
+        return ~inside & (F.exists(sure_col, lambda s: in_scope(candidate, s))
+                          | F.exists(weak_col, lambda w: in_scope(candidate, w)))
 
-    linked = F.when(F.size("_weak") > 0, F.filter("_weak", reported)).otherwise(F.col("_weak"))
-    return docs.withColumn(name, F.array_sort(F.concat("_sure", linked))).drop("_sure", "_weak")
+    linked = F.when(F.size(weak_col) > 0, F.filter(weak_col, reported)).otherwise(F.col(weak_col))
+    return docs.withColumn(name, F.array_sort(F.concat(sure_col, linked))).drop(sure_col, weak_col)
 
 
 def redacted(docs: DataFrame, text_col: str = "text", scope_chars: int = SCOPE_CHARS) -> DataFrame:
     """``docs`` with every secret span in the text replaced by a mask; overlapping spans share one."""
-    text, found = F.col(text_col), F.col("_secrets")
+    spans = free_name(docs, "secrets")
+    text, found = F.col(text_col), F.col(spans)
 
     def step(done: Column, span: Column) -> Column:
         new = span["start"] >= done["at"]
@@ -114,4 +118,4 @@ def redacted(docs: DataFrame, text_col: str = "text", scope_chars: int = SCOPE_C
 
     begin = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
     clean = F.when(F.size(found) > 0, F.aggregate(found, begin, step, finish)).otherwise(text)
-    return with_secrets(docs, text_col, "_secrets", scope_chars).withColumn(text_col, clean).drop("_secrets")
+    return with_secrets(docs, text_col, spans, scope_chars).withColumn(text_col, clean).drop(spans)

@@ -106,16 +106,18 @@ def _fertility(name: str) -> Fertility:
 
 
 def judged_quality(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   group_col: str = "lang", width: float = 2.5, min_group: int = 100) -> DataFrame:
-    """One row per document: its id, counts, token measures, ``base_failed`` and ``kept``.
+                   group_col: str = "lang", width: float = 2.5, pull: int = 100) -> DataFrame:
+    """One row per document: its id, counts, ``base_failed``, ``kept`` and token measures.
 
     A text fails plainly with fewer than 20 words or with over 30 % of them in
     repeated windows. Any other is kept if each token measure lies within the
     band of its language (``group_col``): ``width`` quartile distances around
     the median, wider for short texts, whose measures scatter more. Medians
-    and quartiles cover all documents that pass plainly; a language with fewer
-    than ``min_group`` of them, and the null language, takes those of all
-    documents. Null texts count as empty and fail.
+    and quartiles cover all documents that pass plainly. Those of a language with
+    n of them are averaged with those of all documents, with weights n and
+    ``pull``, so a rare language has much of the common bands; the null language
+    takes the common ones. Null texts count as empty and fail; repeated rows stay
+    and count each time.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
     file = model_path.rsplit("/", 1)[-1]
@@ -136,13 +138,18 @@ def judged_quality(docs: DataFrame, model_path: str, id_col: str = "doc_id", tex
                  for m in MEASURES]
     everywhere = sound.agg(F.struct(*quartiles).alias("all_bands"))
     by_language = (sound.where("language is not null").groupBy("language")
-                   .agg(F.struct(*quartiles).alias("bands"), F.count("*").alias("n"))
-                   .where(F.col("n") >= min_group).drop("n"))
+                   .agg(F.struct(*quartiles).alias("bands"), (F.count("*") / (F.count("*") + pull)).alias("own"))).checkpoint()
+    # The documents need not be shuffled by language as long as its values are as few as languages are.
+    if by_language.count() <= 10_000:
+        by_language = F.broadcast(by_language)
     banded = measured.join(by_language, "language", "left").crossJoin(F.broadcast(everywhere))  # one row
     inside = F.lit(True)
     for m in MEASURES:
-        low, middle, high = (F.coalesce(F.col("bands"), F.col("all_bands"))[m + "_q"][i] for i in range(3))
+        low, middle, high = (
+            F.coalesce(F.col("own") * F.col("bands")[m + "_q"][i] + (1 - F.col("own")) * F.col("all_bands")[m + "_q"][i],
+                       F.col("all_bands")[m + "_q"][i]) for i in range(3))
         reach = F.greatest(high - low, F.lit(LEAST_SPREAD[m])) * width * (1 + 10 / F.sqrt(F.greatest("n_words", F.lit(1))))
         inside &= F.abs(F.col(m) - middle) <= reach
     kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
-    return banded.select(F.col("id").alias(id_col), *measured.columns[2:], kept.alias("kept"))
+    counts = [column for column in measured.columns[2:] if column not in MEASURES]
+    return banded.select(F.col("id").alias(id_col), *counts, kept.alias("kept"), *MEASURES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -29,6 +29,14 @@ def text_function(function: Callable[[str], tuple], fields: str) -> Callable[[st
     return F.arrow_udf(batch, result)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``docs`` has such a column."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 # ASCII letters and digits and all bytes of non-ASCII characters make words;
 # letters are lower-cased, everything else separates.
 _WORD_BYTES = bytes(

@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 
 from caretrail.llm import bytepair, contamination, credentials, simhash, toxicity
 from caretrail.llm.queries import _table, _vocabulary
+from caretrail.llm.texts import free_name
 from caretrail.session import checkpoint_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below 0.5."""
     model = toxicity.train(docs, _table(spark, data_dir, "labels"))
-    return toxicity.with_toxicity(docs, model, name="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.with_toxicity(docs, model, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, once."""
     groups = simhash.near_duplicates(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

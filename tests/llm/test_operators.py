@@ -153,6 +153,12 @@ def test_quality_rejects_short_repetitive_and_symbol_laden_texts(spark, nothing)
     assert [found[i]["kept"] for i in range(len(rows))] == [True] * 150 + [False] * 4
     assert [found[i]["base_failed"] for i in range(150, 154)] == [False, True, True, True]
     assert fertility.judged_quality(nothing, vocabulary("piece_bpe_32k.model")).count() == 0
+    columns = fertility.judged_quality(df, vocabulary("piece_bpe_32k.model")).columns
+    assert columns[:8] == ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    # A language of few documents is judged much like all others, and repeated rows alike.
+    few = df.where("doc_id < 150").select("doc_id", "text", F.when(F.col("doc_id") < 3, "xx").otherwise("en").alias("lang"))
+    judged = fertility.judged_quality(few.union(few.limit(5)), vocabulary("piece_bpe_32k.model"))
+    assert judged.where("kept").count() == 155
     assert fertility.repeated_window_words(b"a b c d e f g h x a b c d e f g h".split()) == 16
     assert fertility.text_counts("a\n\n\na\n a #\n")[1:4] == (4, 1, 1)
 
