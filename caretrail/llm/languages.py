@@ -20,13 +20,14 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.texts import Memo, text_function
+from caretrail.llm.texts import text_function
 
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0
@@ -52,7 +53,7 @@ SCRIPTS = {
 # Letters of a word; longer runs, as in scripts without spaces, are cut.
 _WORDS = re.compile(r"[^\W\d_]{1,24}")
 _BUCKETS = 1 << 18
-_HELD_COUNTS = 100_000
+_KNOWN_WORDS = 200_000
 
 
 def words_of(text: str) -> list[str]:
@@ -60,17 +61,25 @@ def words_of(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
-def script_of(word: str) -> str:
-    """The script of a word's first letter; "other" outside the listed ranges."""
-    point = ord(word[0])
+@lru_cache(10_000)
+def script_of(letter: str) -> str:
+    """The script of a letter; "other" outside the listed ranges."""
+    point = ord(letter)
     return next((name for name, ranges in SCRIPTS.items() if any(a <= point <= b for a, b in ranges)), "other")
 
 
-def pieces_of(word: str) -> list[int]:
-    """Buckets of the whole word and of its three-letter pieces, ends marked."""
-    marked = f"<{word}>"
-    pieces = [marked, *(marked[i:i + 3] for i in range(len(marked) - 2))]
-    return [zlib.crc32(piece.encode()) % _BUCKETS for piece in pieces]
+def pieces_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the words, and of their three-letter pieces with both ends marked.
+
+    A word has as many pieces as letters; those of all words stand in one array.
+    """
+    whole = np.array([zlib.crc32(word.encode()) % _BUCKETS for word in words], np.int64)
+    letters = np.frombuffer(f"<{'><'.join(words)}>".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    # Odd constants that spread the letters over the upper bits.
+    mixed = (letters[:-2] * np.uint64(0x9E3779B97F4A7C15) + letters[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F)
+             + letters[2:] * np.uint64(0x165667B19E3779F9)) >> np.uint64(64 - _BUCKETS.bit_length() + 1)
+    within = (letters[:-2] != ord(">")) & (letters[1:-1] != ord(">"))
+    return whole, mixed[within].astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -81,45 +90,63 @@ class LanguageModel:
     weights: np.ndarray
     scripts: dict[str, np.ndarray]
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Each language's log likelihood of a word, less that of the likeliest; no less than -8.
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Each language's log likelihood of each word, less that of the likeliest; no less than -8.
 
-        A language that does not use the word's script gets the least score;
-        all are 0 if none uses it.
+        A language that does not use a word's script gets the least score; all
+        are 0 if none uses it.
         """
-        uses = self.scripts.get(script_of(word))
-        if uses is None:
-            return np.zeros(len(self.languages), np.float32)
-        scores = np.where(uses, self.weights[pieces_of(word)].sum(axis=0), -np.inf)
-        return np.maximum(scores - scores.max(), -8).astype(np.float32)
+        whole, pieces = pieces_of(words)
+        starts = np.cumsum([0, *map(len, words[:-1])])
+        scores = self.weights[whole] + np.add.reduceat(self.weights[pieces], starts, axis=0)
+        every = np.ones(len(self.languages), bool)
+        uses = np.array([self.scripts.get(script_of(word[0]), every) for word in words])
+        scores = np.where(uses, scores, -np.inf)
+        scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -8)
+        scores[[script_of(word[0]) not in self.scripts for word in words]] = 0
+        return scores.astype(np.float32)
 
     def labeller(self, penalty: float = SWITCH_PENALTY) -> Callable[[str], tuple]:
         """A function from a text to its language, that language's share of the letters, and the spans."""
         size = len(self.languages)
+        known: dict[str, tuple[bytes, int, int]] = {}
 
-        def remembered(run: str) -> tuple[bytes, int, int]:
+        def learn(runs: list[str]) -> None:
+            """Remember scores, letters and letters of a known script."""
             # A run may hold signs such as "²", which are neither digits nor letters.
-            word = "".join(filter(str.isalpha, run))
-            if not word:
-                return bytes(4 * size), 0, 0
-            return self.word_scores(word).tobytes(), len(word), len(word) if script_of(word) in self.scripts else 0
-
-        known = Memo(remembered)
+            words = {run: run if run.isalpha() else "".join(filter(str.isalpha, run)) for run in runs}
+            known.update((run, (bytes(4 * size), 0, 0)) for run, word in words.items() if not word)
+            words = {run: word for run, word in words.items() if word}
+            if words:
+                raw = self.word_scores(list(words.values())).tobytes()
+                scores = (raw[i:i + 4 * size] for i in range(0, len(raw), 4 * size))
+                known.update((run, (own, len(word), len(word) * (script_of(word[0]) in self.scripts)))
+                             for (run, word), own in zip(words.items(), scores))
 
         def label(text: str) -> tuple[str, float, list[tuple]]:
+            if not size:
+                return UNKNOWN, 0.0, []
             words = words_of(text)
-            found = [known[word] for word in words]
-            letters = sum([n for _, n, _ in found])
-            if not size or not letters:
+            places = {word: i for i, word in enumerate(dict.fromkeys(words))}
+            if new := [word for word in places if word not in known]:
+                # Forgetting costs time only.
+                if len(known) > _KNOWN_WORDS:
+                    known.clear()
+                    new = list(places)
+                learn(new)
+            scores, letters, fitting = zip(*map(known.__getitem__, places)) if places else ((), (), ())
+            at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+            total = np.array(letters, np.int64)[at].sum()
+            if not total:
                 return UNKNOWN, 0.0, []
-            scores = np.frombuffer(b"".join([s for s, _, _ in found]), np.float32).reshape(-1, size)
+            scores = np.frombuffer(b"".join(scores), np.float32).reshape(-1, size)[at]
             path = best_labels(scores, penalty)
             # Letters of a script that no language uses speak for none.
-            share = np.bincount(path, [n for _, _, n in found], size)
+            share = np.bincount(path, np.array(fitting)[at], size)
             best = int(share.argmax())
             starts = np.flatnonzero(np.diff(path, prepend=-1))
             ends = np.append(starts[1:], len(path))
-            return self.languages[best], float(share[best] / letters), [
+            return self.languages[best], float(share[best] / total), [
                 (int(a), int(b), self.languages[path[a]]) for a, b in zip(starts, ends)]
         return label
 
@@ -189,25 +216,28 @@ def train(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_
 
 def _counted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Numbers of word pieces by bucket (script "") and of words by script (bucket -1)."""
-    pieces, script = Memo(pieces_of), Memo(script_of)
-    counts = Counter()
-
-    def held() -> pa.RecordBatch:
-        columns = list(zip(*(key + (n,) for key, n in counts.items()))) or [[]] * 4
-        counts.clear()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.int32(), pa.int64()))],
-            ["place", "script", "bucket", "n"])
-
+    pieces, scripts = {}, Counter()
     for batch in batches:
         for place, text in zip(*(column.to_pylist() for column in batch.columns)):
-            for word, n in Counter(words_of(text or "")).items():
-                counts[place, script[word], -1] += n
-                for bucket in pieces[word]:
-                    counts[place, "", bucket] += n
-            if len(counts) >= _HELD_COUNTS:
-                yield held()
-    yield held()
+            found = Counter("".join(filter(str.isalpha, run)) for run in words_of(text or ""))
+            del found[""]
+            if not found:
+                continue
+            words, times = list(found), np.array(list(found.values()))
+            counts = pieces.setdefault(place, np.zeros(_BUCKETS, np.int64))
+            whole, parts = pieces_of(words)
+            np.add.at(counts, whole, times)
+            np.add.at(counts, parts, np.repeat(times, [len(word) for word in words]))
+            for word, n in found.items():
+                scripts[place, script_of(word[0])] += n
+    for place, counts in pieces.items():
+        buckets = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({
+            "place": np.full(len(buckets), place, np.int32), "script": [""] * len(buckets),
+            "bucket": buckets.astype(np.int32), "n": counts[buckets]})
+    for (place, script), n in scripts.items():
+        yield pa.RecordBatch.from_pydict({
+            "place": np.array([place], np.int32), "script": [script], "bucket": np.array([-1], np.int32), "n": [n]})
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language",
