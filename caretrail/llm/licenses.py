@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,13 @@ FAMILIES = (
     ("cc-by-nc-nd", "(?:creative commons attribution non ?commercial no ?deriv(?:ative)?s?|cc by nc nd)", "cc commons", ("1.0", "2.0", "2.5", "3.0", "4.0")),
 )
 
+# Families whose versions are also written without a space, as in GPLv3.
+JOINED = {"gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "eupl", "cddl", "osl", "afl", "lppl", "ofl"}
+
+# Licences outside those families whose SPDX tags appear in file headers.
+TAGS = ("0bsd", "beerware", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "cc0-1.0", "curl", "isc", "mit", "mit-0", "ncsa",
+        "openssl", "postgresql", "python-2.0", "ruby", "unlicense", "vim", "wtfpl", "x11", "zlib")
+
 # Licences without versions and sentences that only one licence text has: label, pattern, keyword.
 PHRASES = (
     ("mit", "mit(?: x11)? licen[sc]e", "mit"),
@@ -74,6 +82,20 @@ PHRASES = (
     ("wtfpl", "(?:wtfpl|do what the fuck you want to public licen[sc]e)", "wtfpl fuck"),
     ("cc0-1.0", "(?:cc0(?: 1 0)?|creative commons zero)(?: universal)?", "cc0 zero"),
     ("cc", "(?:under|with) an? creative commons licen[sc]e", "commons"),
+    ("mit", "(?:licen[sc]ed|released|distributed|available) under (?:the )?mit", "mit"),
+    ("mit-0", "mit no attribution(?: licen[sc]e)?", "attribution"),
+    ("0bsd", "(?:zero clause bsd|bsd zero clause)(?: licen[sc]e)?", "bsd"),
+    ("beerware", "(?:the )?beer ?ware licen[sc]e", "beer beerware"),
+    ("ncsa", "(?:university of illinois ncsa|ncsa) open source licen[sc]e", "ncsa"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software", "hereby"),
+    ("agpl", "under the terms of the gnu affero general public licen[sc]e", "affero"),
+    ("lgpl", "under the terms of the gnu (?:lesser|library) general public licen[sc]e", "lesser library"),
+    ("gpl", "you should have received a copy of the gnu general public licen[sc]e", "received"),
+    ("bsd-3-clause", "may not be used to endorse or promote products derived from this software", "endorse"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display", "advertising"),
+    ("ofl", "this font software is licen[sc]ed under the sil open font licen[sc]e", "font"),
+    ("vim", "vim licen[sc]e", "vim"),
+    ("curl", "curl licen[sc]e", "curl"),
     ("python-2.0", "python software foundation licen[sc]e", "python"),
     ("ruby", "ruby licen[sc]e", "ruby"),
     ("postgresql", "postgresql licen[sc]e", "postgresql"),
@@ -115,7 +137,12 @@ def signature_rules() -> list[Rule]:
                 _rule(full, rf"{name}(?: (?:version|v))? v?(?:{spoken})(?: only| or later| or any later version)?", keywords, VERSIONED),
                 _rule(full, rf"(?:www )?(?:[^ ]+ )?(?:org|net|com) licen[sc]es? {label.replace('-', ' ').removeprefix('cc ')} (?:{spoken})(?: html| txt)?", "org net com", VERSIONED),
             ]
+            if label in JOINED:
+                major = digits.split()[0]
+                rules.append(_rule(full, rf"(?:gnu )?{label}v?(?:{spoken})(?: only| or later)?", f"{label}{major} {label}v{major}", VERSIONED))
         rules.append(_rule(label, name if "apache" not in name else "apache(?: software)? licen[sc]e", keywords, NAMED))
+    for label in TAGS:
+        rules.append(_rule(label, rf"spdx licen[sc]e identifier {re.sub('[-.]', ' ', label)}", "spdx", TAG))
     for label, pattern, keywords in PHRASES:
         weak = label in ("unnamed", "all-rights-reserved", "proprietary", "public-domain")
         rules.append(_rule(label, pattern, keywords, WEAK if weak else NAMED))
@@ -147,13 +174,14 @@ class LicenceScanner:
         if not present:
             return len(words), [], []
         line = b" ".join(words)
-        plain = [Notice(rule.label, at := line.count(b" ", 0, m.start()), at + size, rule.priority)
+        starts = list(accumulate((len(word) + 1 for word in words), initial=0))
+        plain = [Notice(rule.label, at := bisect_left(starts, m.start()), at + size, rule.priority)
                  for rule, size in self.plain for m in rule.find.finditer(line)]
         found = []
         for i in sorted({i for keyword in present for i in self.by_keyword[keyword]}):
             rule = self.rules[i]
             for m in rule.find.finditer(line):
-                at = line.count(b" ", 0, m.start())
+                at = bisect_left(starts, m.start())
                 found.append(Notice(rule.label, at, at + m[0].count(b" ") + 1, rule.priority))
         return len(words), plain, without_contained(found)
 
@@ -161,9 +189,27 @@ class LicenceScanner:
 def without_contained(found: list[Notice]) -> list[Notice]:
     """Of every two notices where one lies inside the other, only the one of higher priority, or the longer.
 
+    Only notices that overlap can lie inside each other, so each run of
+    overlapping ones is settled by itself.
+    """
+    kept, run, end = [], [], 0
+    for notice in sorted(found, key=lambda n: n.first):
+        if notice.first >= end:
+            kept += _settled(run)
+            run = []
+        run.append(notice)
+        end = max(end, notice.end)
+    return kept + _settled(run)
+
+
+def _settled(found: list[Notice]) -> list[Notice]:
+    """``without_contained`` for one run.
+
     Kept notices never lie inside each other, so in order of their starts
     their ends ascend too and two searches find any conflict.
     """
+    if len(found) < 2:
+        return found
     starts: list[int] = []
     kept: list[Notice] = []
     for notice in sorted(found, key=lambda n: (-n.priority, n.first - n.end, n.first, n.label)):
