@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -118,6 +119,11 @@ def test_licence_notices(spark, nothing):
         "Released under the GNU Lesser General Public License, version 2.1": ({"gpl", "lgpl-2.1"}, {"gpl"}),
         "MIT License. mit license!": ({"mit"}, {"mit"}),
         "SPDX-License-Identifier: Apache-2.0": ({"apache-2.0"}, set()),
+        "// SPDX-License-Identifier: MIT": ({"mit"}, set()), "# SPDX-License-Identifier: ISC": ({"isc"}, set()),
+        "SPDX-License-Identifier: Zlib": ({"zlib"}, set()), "SPDX-License-Identifier: Unlicense": ({"unlicense"}, set()),
+        "SPDX-License-Identifier: BSD-3-Clause": ({"bsd-3-clause"}, set()), "Licence: GPLv3": ({"gpl-3.0"}, set()),
+        "GPLv2+ or LGPLv2.1": ({"gpl-2.0", "lgpl-2.1"}, set()), "CC BY-SA 4.0": ({"cc-by-sa-4.0"}, set()),
+        "under the Mozilla Public License, v. 2.0": ({"mpl-2.0"}, set()), "served by apache2 and php 8": (set(), set()),
         "submit licensed general publication": (set(), set()), "": (set(), set()), None: (set(), set()),
     }
     rows = spark.createDataFrame([(t, "own") for t in cases], "text string, licences string")
@@ -130,6 +136,16 @@ def test_licence_notices(spark, nothing):
     assert len(licenses.signature_rules()) > 200 and licenses.with_licences(nothing).count() == 0
 
 
+def test_word_positions_of_dense_notices_in_a_long_text():
+    text = "MIT License, or the GNU General Public License version 2. " * 30_000
+    began = time.monotonic()
+    n_words, plain, notices = licenses.LicenceScanner().scan(text)
+    assert time.monotonic() - began < 60
+    assert n_words == 300_000 and len(plain) == 60_000
+    assert {(n.label, n.first % 10, n.end - n.first) for n in notices} == {("mit", 0, 2), ("gpl-2.0", 4, 6)}
+    assert [n.first for n in plain if n.label == "mit"] == list(range(0, 300_000, 10))
+
+
 def test_contained_notices_are_suppressed_like_by_comparing_all():
     rng = random.Random(3)
     for _ in range(200):
@@ -271,6 +287,46 @@ def test_secret_spans_and_redaction(spark, nothing):
     assert credentials.redacted(nothing).count() == 0
 
 
+def plain_secrets(text, scope):
+    """Spans and masked text, by comparing every candidate with every part."""
+    found = {part.kind: [(m.start(), i, part.kind, m.end(), part.role) for m in re.finditer(part.pattern, text, re.ASCII)
+                         if len(m[part.group]) >= part.least] for i, part in enumerate(credentials.SURE + credentials.CANDIDATES)}
+    sure = [s for part in credentials.SURE for s in found[part.kind]]
+    every = [s for spans in found.values() for s in spans]
+    kept = sorted(sure + [
+        c for part in credentials.CANDIDATES for c in found[part.kind]
+        if not any(s[0] <= c[0] and s[3] >= c[3] for s in sure)
+        and any(p[4] in credentials.COMPLETED_BY[c[4]] and p[0] <= c[3] + scope and p[3] >= c[0] - scope for p in every)])
+    out, at = "", 0
+    for start, _, _, end, _ in kept:
+        if start >= at:
+            out += text[at:start] + credentials.MASK
+        at = max(at, end)
+    return [(s[0], s[2], s[3]) for s in kept], out + text[at:]
+
+
+def test_secrets_match_comparing_all_parts(spark):
+    rng = random.Random(9)
+    # Made-up parts of credentials.
+    pieces = ["AKIA" + "Q7" * 9, "Zz9+" * 10, "user: bob", "client_id=ab12", "https://host.example/x", "token=abcdef12",
+              "0123456789abcdef" * 2, "password: 'https://x.example/secret'", "api_key=short", "é\n", "😀", "filler words here"]
+    texts = [" ".join(rng.choice(pieces[-3:] * rng.randrange(1, 9) + pieces) for _ in range(n)) for n in [3, 10, 30, 90] * 12 + [1500]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    expected = {i: plain_secrets(t, 40) for i, t in enumerate(texts)}
+    spans = credentials.with_secrets(df, scope_chars=40).collect()
+    assert {r["id"]: [(s["start"], s["kind"], s["end"]) for s in r["secrets"]] for r in spans} == {i: e[0] for i, e in expected.items()}
+    assert {r["id"]: r["text"] for r in credentials.redacted(df, scope_chars=40).collect()} == {i: e[1] for i, e in expected.items()}
+
+
+def test_secrets_in_a_long_dense_text(spark):
+    line = "user: anna https://host.example/a password=hunter22 "  # made-up credentials
+    df = spark.createDataFrame([(line * 20_000,)], "text string")
+    began = time.monotonic()
+    clean = credentials.redacted(df).first()["text"]
+    assert clean == f"{credentials.MASK} {credentials.MASK} {credentials.MASK} " * 20_000
+    assert time.monotonic() - began < 60
+
+
 def test_toxicity_finds_held_out_examples(spark, docs, nothing):
     rng = random.Random(8)
     rude = ["grumblish", "snarkled", "vexpot"]  # made-up insults
