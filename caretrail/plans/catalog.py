@@ -11,6 +11,7 @@ input and replace or resume it.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from collections.abc import Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.operators import (audit, billing, cleaning, compliance, enrich, funding, history, metrics, quality,
-                                 reports, risk, sampling, star, views)
+                                 labels, release, reports, restatements, risk, sampling, star, views)
 from caretrail.plans.inputs import Inputs, fresh_job_dir, snapshot_key
 from caretrail.plans import model as model_plan
 from caretrail.plans import loads
@@ -95,6 +96,16 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.constraint_violations(Inputs(spark, data_dir).raw_tables())
 
 
+def conform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extracts with repaired labels, and list the labels that were repaired or have no standard."""
+    tables = Inputs(spark, data_dir).raw_tables()
+    store = TableStore(spark, fresh_job_dir(spark, "conform_labels"))
+    store.publish({"label_repairs": labels.label_repairs(tables)})
+    repairs = store.read("label_repairs")
+    store.publish({name: labels.with_repairs(name, rows, repairs) for name, rows in tables.items()})
+    return repairs
+
+
 def dedupe_service_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.latest_by_key(Inputs(spark, data_dir).raw("service_visits"), "visit_id")
 
@@ -513,6 +524,18 @@ def risk_scores(spark: SparkSession, data_dir: str, features: Sequence[str] = ri
     return store.read("risk_scores")
 
 
+def risk_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every claim's score, by the saved model; one is trained only if there is none."""
+    store = _model_store(spark, data_dir)
+    if "model_path" not in store.meta():
+        train_risk_model(spark, data_dir)
+    model_path = store.meta().get("model_path")
+    if model_path is None:
+        return spark.createDataFrame([], model_plan.EXPLANATION_SPEC)
+    matrix = store.read("model_matrix")
+    return model_plan.explain_scores(model_path, matrix, risk.stratified_split(matrix))
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_queue(risk_scores(spark, data_dir))
 
@@ -577,6 +600,16 @@ def client_funder_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding.client_funder_coverage(t.allocations, t.visits, t.claims)
 
 
+def period_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.period_restatements(Inputs(spark, data_dir).raw("claims"))
+
+
+def deidentified_release(spark: SparkSession, data_dir: str, secret: str | None = None, k: int = 5) -> DataFrame:
+    """Visits for outside study. Without a secret a random one is used once, so no other release has the same keys."""
+    t = Inputs(spark, data_dir)
+    return release.deidentified_release(t.visits, t.clients, secret or secrets.token_hex(32), k)
+
+
 def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one history table per dimension, with all attributes, and list their versions."""
     inputs = Inputs(spark, data_dir)

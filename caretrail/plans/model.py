@@ -163,6 +163,38 @@ def score_claims(model_path: str, matrix: DataFrame, claims: DataFrame, reasons:
     return conform(out, RISK_SCORES_SPEC)
 
 
+EXPLANATION_SPEC = ("claim_id string, feature string, log_odds double, baseline double, contribution double, position int")
+
+
+def explain_scores(model_path: str, matrix: DataFrame, split: DataFrame) -> DataFrame:
+    """How far each feature moves a claim's log-odds from the mean of the training claims.
+
+    The model is linear, so a claim's log-odds are the intercept plus one term
+    per feature: a multiple of a number, or the weight of a category. A
+    feature's contribution is its term less the term's mean over the training
+    claims, and the contributions and the baseline add up to the log-odds.
+    """
+    model = PipelineModel.load(model_path)
+    weights = model.stages[-1].coefficients.toArray().tolist()
+    numeric = [name for name in NUMERIC_FEATURES if name in matrix.columns]
+    categorical = [name for name in CATEGORICAL_FEATURES if name in matrix.columns]
+    terms = {name: F.lit(weights.pop(0)) * F.col(f"{name}_z") for name in numeric}
+    for name, size in zip(categorical, [len(levels) for stage in model.stages if hasattr(stage, "labelsArray")
+                                        for levels in stage.labelsArray]):
+        # A level that the training claims lack has no weight.
+        terms[name] = F.coalesce(F.get(F.lit(weights[:size]).cast("array<double>"), F.col(f"{name}_idx").cast("int")), F.lit(0.0))
+        weights = weights[size:]
+    scored = model.transform(matrix).select(
+        "claim_id", vector_to_array("rawPrediction")[1].alias("log_odds"), *(term.alias(name) for name, term in terms.items()))
+    means = scored.join(split.where("split = 'train'").select("claim_id"), "claim_id", "left_semi").agg(
+        F.avg("log_odds").alias("log_odds"), *(F.avg(name).alias(name) for name in terms)).first()
+    parts = F.array_sort(F.array(*(
+        F.struct((F.lit(means[name]) - F.col(name)).alias("lowered"), F.lit(name).alias("feature")) for name in terms)))
+    return conform(scored.select("claim_id", "log_odds", F.lit(means["log_odds"]).alias("baseline"), F.posexplode(parts)).select(
+        "claim_id", "col.feature", "log_odds", "baseline", (-F.col("col.lowered")).alias("contribution"),
+        (F.col("pos") + 1).alias("position")), EXPLANATION_SPEC)
+
+
 SCORE_BINS = 4096
 
 
