@@ -1,5 +1,7 @@
 """Every operator against a brute-force version on small, odd rows. All texts and secrets are made up for the tests."""
 
+import decimal
+import json
 import os
 import random
 import re
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm import (
     bytepair, components, contamination, credentials, fertility, licenses, sharding, simhash, tokenfiles, toxicity)
-from caretrail.llm.toolcalls import chat_messages
+from caretrail.llm.toolcalls import canonical_json, chat_messages
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -383,3 +385,41 @@ def test_chat_messages_link_order_and_validate(spark):
                                    "conv_id string, turn int, role string, content string")
     plain = chat_messages(calls, results, tools, others).where("step = -1").collect()
     assert {r["message"] for r in plain} == {'{"content":"Be brief.","role":"system"}', '{"content":"Where?","role":"user"}'}
+
+
+def test_equal_numbers_are_written_alike(spark):
+    same = [["100", "1e2", "100.0", "1.0E+2", "10000e-2"], ["0.00015", "1.5e-4", "15E-5"], ["-12.5", "-1.25e1", "-12.50"],
+            ["0", "-0", "0.0", "-0e3"], ["1" + "0" * 45, "1e45"], ["123456789012345678901234567890"], ["1234567.25", "1.23456725e6"]]
+    text = 'say \\"1.0E5, 2.0\\" or \\\\'
+    rows = [(g, f'{{"z": [{n}, {{"b":{n}}}, true], "a 1.0": "{text}", "k": {n}}}') for g, group in enumerate(same) for n in group]
+    found = spark.createDataFrame(rows, "g int, value string").select("g", canonical_json(F.col("value")).alias("json")).collect()
+    assert len({tuple(r) for r in found}) == len(same)
+    for r in found:
+        value = json.loads(r["json"], parse_float=decimal.Decimal)
+        assert value["k"] == value["z"][0] == decimal.Decimal(same[r["g"]][0])
+        assert value["a 1.0"] == json.loads(f'"{text}"') and r["json"].startswith('{"a 1.0":') and "E" not in r["json"].split('"k":')[1]
+
+
+def test_messages_follow_their_turns_and_what_they_build_on(spark):
+    rng = random.Random(11)
+    order = list(range(40))
+    rng.shuffle(order)  # turns that partly contradict the chains
+    calls = [("c", f"n{i}", f"n{i - 3}" if i >= 3 else None, order[i] if i % 4 == 0 else 2 * i, "t", "{}") for i in range(40)]
+    results = [("c", f"n{i}", 2 * i + 1, "made up") for i in range(40)]
+    others = [("c", i, "user", f"made-up question {i}") for i in range(0, 80, 7)]
+    found = chat_messages(
+        spark.createDataFrame(calls, "conv_id string, call_id string, parent_id string, turn int, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id string, call_id string, turn int, content string"),
+        spark.createDataFrame([("t", "p", "string", False)], "name string, parameter string, type string, required boolean"),
+        spark.createDataFrame(others, "conv_id string, turn int, role string, content string")).collect()
+    found.sort(key=lambda r: (r["ready"], r["step"], r["turn"], r["call_id"] or ""))
+    place = {(r["call_id"], r["role"]): i for i, r in enumerate(found)}
+    for _, call, parent, *_ in calls:
+        assert place[call, "assistant"] < place[call, "tool"]
+        assert parent is None or place[parent, "tool"] < place[call, "assistant"]
+    done = {}
+    for i, (_, call, parent, turn, *_) in enumerate(calls):
+        ready = max(turn, done[parent][1]) if parent else turn
+        done[call] = (ready, max(ready, 2 * i + 1))
+    assert {r["call_id"]: r["ready"] for r in found if r["role"] == "assistant"} == {c: d[0] for c, d in done.items()}
+    assert [r["ready"] for r in found if r["role"] == "user"] == list(range(0, 80, 7))
