@@ -207,10 +207,11 @@ def risk_band(score: Column) -> Column:
 def one_hot_features(features: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, max_levels: int = 1000) -> DataFrame:
     """Append one 0/1 column per level of each categorical, dropping the first sorted level.
 
-    A table cannot hold a column for each of many levels, so more than
-    ``max_levels`` of them are refused.
+    Levels that differ only in case or punctuation get numbered names, since
+    column names are compared without case. A table cannot hold a column for
+    each of many levels, so more than ``max_levels`` of them are refused.
     """
-    taken, added = set(features.columns), []
+    taken, added = {name.lower() for name in features.columns}, []
     for c in columns:
         found = features.select(c).where(F.col(c).isNotNull()).distinct().limit(max_levels + 1).collect()
         if len(found) > max_levels:
@@ -219,8 +220,8 @@ def one_hot_features(features: DataFrame, columns: Sequence[str] = CATEGORICAL_F
         for level in sorted(row[0] for row in found)[1:]:
             safe = f"{prefix}_" + (re.sub(r"[^0-9A-Za-z]+", "_", level).strip("_") or "blank")
             name, n = safe, 2
-            while name in taken:
+            while name.lower() in taken:
                 name, n = f"{safe}_{n}", n + 1
-            taken.add(name)
+            taken.add(name.lower())
             added.append((F.col(c) == level).cast("int").alias(name))
     return features.select("*", *added)

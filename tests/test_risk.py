@@ -152,3 +152,13 @@ def test_one_hot_drops_first_level_and_keeps_variants_apart(spark):
     rows = {r["claim_id"]: r for r in out.collect()}
     assert rows["B"]["funding_Provincial"] == 1 and rows["A"]["funding_Provincial"] == 0
     assert rows["B"]["service_Personal_Care"] == 1 and rows["A"]["service_Personal_Care_2"] == 1
+
+
+def test_one_hot_levels_that_differ_in_case_can_be_written(spark, scratch):
+    feats = spark.createDataFrame(
+        [("A", "Federal", "Personal Support"), ("B", "FEDERAL", "personal support"), ("C", "Federal", "Nursing")],
+        "claim_id string, funding_type string, service_type string")
+    risk.one_hot_features(feats).write.parquet(scratch + "/encoded")
+    out = spark.read.parquet(scratch + "/encoded")
+    assert out.columns[3:] == ["funding_Federal", "service_Personal_Support", "service_personal_support_2"]
+    assert {r["claim_id"]: tuple(r)[3:] for r in out.collect()} == {"A": (1, 1, 0), "B": (0, 0, 1), "C": (1, 0, 0)}
