@@ -253,7 +253,8 @@ def load_changed_files(spark: SparkSession, extract: str, root: str, name: str =
     if not fs.exists(spark, f"{root}/rows"):
         return star.BATCH_BUILDERS[name](spark.createDataFrame([], raw_schema(source)))
     present = spark.createDataFrame([(version,) for version in files.values()], "file_version string")
-    rows = spark.read.parquet(f"{root}/rows").join(present, "file_version", "left_semi")
+    # The list of files is small; a shuffle by file would put all rows of a file into one task.
+    rows = spark.read.parquet(f"{root}/rows").join(F.broadcast(present), "file_version", "left_semi")
     return star.BATCH_BUILDERS[name](rows.select(*raw_schema(source).names))
 
 

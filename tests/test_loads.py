@@ -115,6 +115,13 @@ def test_a_fact_follows_added_rewritten_and_deleted_files(spark, scratch):
     assert found(2) == {("added", "d"), ("deleted", "b"), ("rewritten", "a")}
 
 
+def test_rows_of_one_file_are_not_gathered_in_one_task(spark, scratch):
+    _write_claims(spark, f"{scratch}/claims/a", claim(1), claim(2))
+    fact = loads.load_changed_files(spark, f"{scratch}/claims", f"{scratch}/job")
+    assert fact.count() == 2
+    assert "hashpartitioning(file_version" not in fact._jdf.queryExecution().toString()
+
+
 def test_facts_are_loaded_after_the_dimensions(spark, scratch):
     store = TableStore(spark, scratch)
     claims = raw_frame(spark, "claims", [claim(1)])
