@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.hashing import seeded_hash
-from caretrail.functions.shaping import conform, literal_rows
+from caretrail.functions.shaping import conform, parse_spec
 
 NUMERIC_FEATURES = ["log_claim_amount", "claim_amount_per_hour", "hours_variance_pct",
                     "has_late_submission", "has_duplicate_flag", "doc_delay_days"]
@@ -46,8 +46,14 @@ def _clip(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def risk_features(enriched: DataFrame) -> DataFrame:
-    """Per claim: the review features and the high-risk label."""
+def _high_risk() -> Column:
+    """The label, which depends on the claim alone: rejected or flagged as a possible duplicate."""
+    return (F.coalesce(F.col("claim_status") == "Rejected", F.lit(False))
+            | F.coalesce(F.col("duplicate_candidate_flag"), F.lit(False))).cast("int").alias("is_high_risk_target")
+
+
+def risk_features(enriched: DataFrame, kept: str = "") -> DataFrame:
+    """Per claim: the review features, the high-risk label and the ``kept`` columns (names with types)."""
     variance = F.col("completed_hours") - F.col("scheduled_hours")
     pct = F.when(F.col("scheduled_hours") != 0,
                  variance.cast("double") / F.col("scheduled_hours").cast("double") * 100)
@@ -65,10 +71,8 @@ def risk_features(enriched: DataFrame) -> DataFrame:
         _clip(F.coalesce(per_hour, F.lit(0.0)), 0.0, 1000.0).alias("claim_amount_per_hour"),
         F.coalesce(F.col("funding_type"), F.lit("Unknown")).alias("funding_type"),
         F.coalesce(F.col("service_type"), F.lit("Unknown")).alias("service_type"),
-        (F.coalesce(F.col("claim_status") == "Rejected", F.lit(False))
-         | F.coalesce(F.col("duplicate_candidate_flag"), F.lit(False))).cast("int")
-        .alias("is_high_risk_target"))
-    return conform(out, RISK_FEATURES_SPEC)
+        _high_risk(), *(name for name, _ in parse_spec(kept)))
+    return conform(out, ", ".join(filter(None, [RISK_FEATURES_SPEC, kept])))
 
 
 def _finite_or_zero(c: Column) -> Column:
@@ -82,21 +86,26 @@ def check_features(features: Sequence[str]) -> None:
         raise ValueError(f"not model features: {', '.join(unknown)}" if features else "a model needs a feature")
 
 
-def model_matrix(features: DataFrame, min_rows: int = 10, inputs: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def model_matrix(features: DataFrame, min_rows: int = 10, inputs: Sequence[str] = MODEL_FEATURES,
+                 claims: DataFrame | None = None, kept: str = "") -> DataFrame:
     """The chosen model inputs (all eight by default) and the label, or no rows when
     the data cannot train a model (fewer than min_rows claims, or a single class).
 
-    The guard is a one-row aggregate joined back, so the plan stays lazy.
+    The guard is a one-row aggregate joined back, so the plan stays lazy. It is
+    taken from ``claims``, if given: the claims that the features were built
+    from, which need no join with visits. ``kept`` names further columns of the
+    features, with their types, that follow the label.
     """
-    guard = features.agg(F.count("*").alias("_n"),
+    guard = (features if claims is None else claims.select(_high_risk())).agg(F.count("*").alias("_n"),
                          F.count_distinct("is_high_risk_target").alias("_classes"))
     guard = guard.filter((F.col("_n") >= min_rows) & (F.col("_classes") >= 2)).select(F.lit(1).alias("_ok"))
     numeric = [_clip(_finite_or_zero(F.col(c)), -100.0, 100.0).alias(c) for c in NUMERIC_FEATURES]
     rows = features.select("claim_id", *numeric, *CATEGORICAL_FEATURES,
-                           F.col("is_high_risk_target").alias("label"))
+                           F.col("is_high_risk_target").alias("label"), *(name for name, _ in parse_spec(kept)))
     check_features(inputs)
-    matrix = conform(rows.crossJoin(F.broadcast(guard)), MODEL_MATRIX_SPEC)
-    return matrix.select("claim_id", *(name for name in MODEL_FEATURES if name in inputs), "label")
+    matrix = conform(rows.crossJoin(F.broadcast(guard)), ", ".join(filter(None, [MODEL_MATRIX_SPEC, kept])))
+    return matrix.select("claim_id", *(name for name in MODEL_FEATURES if name in inputs), "label",
+                         *(name for name, _ in parse_spec(kept)))
 
 
 def test_sizes(label_counts: dict[int, int], test_share: float) -> dict[int, int]:
@@ -115,35 +124,42 @@ def test_sizes(label_counts: dict[int, int], test_share: float) -> dict[int, int
 SPLIT_BUCKET_BITS = 12
 
 
-def stratified_split(matrix: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:
-    """claim_id, label and split ('train'/'test'), stratified by label.
+def with_split(matrix: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:
+    """The matrix with a column split ('train'/'test'), stratified by label.
 
     Within each label, rows are ordered by a seeded 64-bit hash of claim_id
-    (ties by claim_id) and the first rows go to test. The order is split
-    into buckets by the hash's top bits, which are uniform, so every bucket
-    holds about 1/4096 of a label: rows are ranked inside their bucket and
-    shifted by the counts of the earlier buckets of the same label (a small
-    table, broadcast). Membership depends only on seed and ids, never on
-    partitioning. Only per-label counts reach the driver.
+    (ties by claim_id) and the first rows go to test. The hash's top bits put
+    the rows into buckets, whose counts tell in which bucket the last test row
+    of a label lies; only that bucket, about 1/4096 of the label, is sorted to
+    find it. All rows are then compared with it where they are, without a
+    shuffle. Membership depends only on seed and ids, never on partitioning.
     """
-    counts = {int(r["label"]): int(r["n"]) for r in
-              matrix.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    sizes = test_sizes(counts, test_share)
-    spark = matrix.sparkSession
-    plan = literal_rows(spark, [(k, sizes[k]) for k in sorted(counts)], "label int, _test bigint")
-    keyed = (matrix.select("claim_id", "label")
-             .withColumn("_h", seeded_hash(seed, "claim_id"))
-             .withColumn("_b", F.shiftright(F.col("_h"), 64 - SPLIT_BUCKET_BITS)))
-    per_bucket = keyed.groupBy("label", "_b").agg(F.count("*").alias("_n"))
-    offsets = per_bucket.select("label", "_b", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    ranked = keyed.withColumn("_r", F.row_number().over(
-        Window.partitionBy("label", "_b").orderBy("_h", "claim_id")))
-    out = (ranked.join(F.broadcast(offsets), ["label", "_b"]).join(F.broadcast(plan), "label")
-           .withColumn("split", F.when(F.col("_r") + F.col("_offset") <= F.col("_test"), "test")
-                       .otherwise("train")))
-    return conform(out, "claim_id string, label int, split string")
+    order = seeded_hash(seed, "claim_id")
+    bucket = F.shiftright(order, 64 - SPLIT_BUCKET_BITS)
+    found: dict[int, list[tuple[int, int]]] = {}
+    for row in matrix.groupBy("label", bucket.alias("bucket")).count().collect():
+        found.setdefault(int(row["label"]), []).append((row["bucket"], row["count"]))
+    sizes = test_sizes({label: sum(n for _, n in buckets) for label, buckets in found.items()}, test_share)
+    wanted = F.lit(None).cast("long")
+    for label, buckets in found.items():
+        left = sizes[label]
+        for number, n in sorted(buckets):
+            if 0 < left <= n:
+                wanted = F.when((F.col("label") == label) & (bucket == number), F.lit(left)).otherwise(wanted)
+            left -= n
+    last = (matrix.select("label", "claim_id", order.alias("h"), wanted.alias("wanted")).where("wanted IS NOT NULL")
+            .withColumn("position", F.row_number().over(Window.partitionBy("label").orderBy("h", "claim_id")))
+            .where("position = wanted").collect())
+    tested = F.lit(False)
+    for row in last:
+        tested = tested | ((F.col("label") == row["label"]) & (
+            (order < row["h"]) | ((order == row["h"]) & (F.col("claim_id") <= row["claim_id"]))))
+    return matrix.withColumn("split", F.when(tested, "test").otherwise("train"))
+
+
+def stratified_split(matrix: DataFrame, test_share: float = 0.25, seed: int = 42) -> DataFrame:
+    """claim_id, label and split of every row, as ``with_split`` sets it."""
+    return conform(with_split(matrix, test_share, seed), "claim_id string, label int, split string")
 
 
 def _delay_part(d: Column) -> Column:
