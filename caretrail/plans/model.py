@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.dates import month_label
 from caretrail.functions.shaping import conform
-from caretrail.operators.risk import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, risk_band
+from caretrail.operators.risk import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, risk_band, with_split
 from caretrail.sources.store import TableStore
 
 METRICS_SPEC = (
@@ -131,14 +131,15 @@ def fit_and_save(train: DataFrame, model_path: str, features: Sequence[str] = MO
     return n_train
 
 
-def train_risk_model(matrix: DataFrame, split: DataFrame, store: TableStore,
+def train_risk_model(matrix: DataFrame, split: DataFrame | None, store: TableStore,
                      model_path: str) -> DataFrame | None:
     """Fit on the training rows, save the model and the metrics; None when there is nothing to fit.
 
-    The features are those that the matrix has.
+    The features are those that the matrix has. Without a ``split``, its rows
+    are split as ``stratified_split`` does.
     """
     features = [name for name in MODEL_FEATURES if name in matrix.columns]
-    rows = matrix.join(split.select("claim_id", "split"), "claim_id")
+    rows = with_split(matrix) if split is None else matrix.join(split.select("claim_id", "split"), "claim_id")
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
     n_train = fit_and_save(train, model_path, features)
@@ -151,16 +152,20 @@ def train_risk_model(matrix: DataFrame, split: DataFrame, store: TableStore,
 
 def score_claims(model_path: str, matrix: DataFrame, claims: DataFrame, reasons: DataFrame,
                  features: DataFrame) -> DataFrame:
-    """Score every model row with the saved model; band and reasons attached."""
-    model = PipelineModel.load(model_path)
-    scored = positive_probability(model.transform(matrix)).select(
-        "claim_id", F.round("p1", 4).alias("risk_score"))
-    out = (scored.withColumn("risk_band", risk_band(F.col("risk_score")))
-           .join(claims.select("claim_id", "client_id", "funder_id", "claim_amount", "claim_status"),
-                 "claim_id", "left")
-           .join(reasons, "claim_id", "left")
-           .join(features.select("claim_id", "is_high_risk_target"), "claim_id", "left"))
-    return conform(out, RISK_SCORES_SPEC)
+    """Score every model row with the saved model; band, and details from other tables, attached."""
+    return score_rows(model_path, (
+        matrix.join(claims.select("claim_id", "client_id", "funder_id", "claim_amount", "claim_status"), "claim_id", "left")
+        .join(reasons, "claim_id", "left")
+        .join(features.select("claim_id", "is_high_risk_target"), "claim_id", "left")))
+
+
+SCORED_DETAILS = "client_id string, funder_id string, claim_amount decimal(10,2), claim_status string, reason_summary string"
+
+
+def score_rows(model_path: str, rows: DataFrame) -> DataFrame:
+    """Score model rows that have ``SCORED_DETAILS`` and the label beside the features."""
+    scored = positive_probability(PipelineModel.load(model_path).transform(rows)).withColumn("risk_score", F.round("p1", 4))
+    return conform(scored.withColumn("risk_band", risk_band(F.col("risk_score"))), RISK_SCORES_SPEC)
 
 
 EXPLANATION_SPEC = ("claim_id string, feature string, log_odds double, baseline double, contribution double, position int")
