@@ -11,7 +11,8 @@ aggregates gradients across executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -119,15 +120,28 @@ def evaluate(model: PipelineModel, test: DataFrame, matrix: DataFrame, n_train:
 
 def fit_and_save(train: DataFrame, model_path: str, features: Sequence[str] = MODEL_FEATURES) -> int:
     """Fit the pipeline on matrix rows and save it; returns their number (0: nothing was fitted)."""
-    weighted, n_train = _with_class_weights(train)
+    return fit_and_save_all(train, {model_path: features})
+
+
+def fit_and_save_all(train: DataFrame, models: Mapping[str, Sequence[str]], parallel_fits: int = 3) -> int:
+    """Fit one pipeline per path on its features, all on the same rows, and save them; returns the rows' number.
+
+    The rows are read once, with only the columns that some model uses.
+    """
+    used = [name for name in MODEL_FEATURES if any(name in features for features in models.values())]
+    weighted, n_train = _with_class_weights(train.select(*used, "label"))
     if n_train == 0:
         return 0
     weighted = weighted.persist()
+
+    def fit(path: str) -> None:
+        build_pipeline(weighted, n_train, features=models[path]).fit(weighted).write().save(path)
+
     try:
-        model = build_pipeline(weighted, n_train, features=features).fit(weighted)
+        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+            list(pool.map(fit, models))
     finally:
         weighted.unpersist()
-    model.write().save(model_path)
     return n_train
 
 
