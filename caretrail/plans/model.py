@@ -282,9 +282,9 @@ def feature_ablation(matrix: DataFrame, cut: str, store: TableStore, models: str
     if size["rows"] < 10 or size["labels"] < 2:
         return matrix.sparkSession.createDataFrame([], ABLATION_SPEC)
     sets = {"none": list(features)} | {name: [f for f in features if f != name] for name in features if len(features) > 1}
+    fit_and_save_all(train, {f"{models}/{name}": used for name, used in sets.items()})
     scored = []
     for name, used in sets.items():
-        fit_and_save(train, f"{models}/{name}", used)
         scores = positive_probability(PipelineModel.load(f"{models}/{name}").transform(later))
         scored.append(scores.select(F.lit(name).alias("month"), F.lit(len(used)).alias("feature_count"), "label", "p1"))
     store.publish({"ablation_scores": reduce(DataFrame.unionByName, scored)})
