@@ -4,6 +4,7 @@ from caretrail.plans.inputs import Inputs, snapshot_key
 from caretrail.schemas import RAW_TABLES
 from caretrail.sources.raw import read_raw_table
 from tests.conftest import data_dir
+from tests.helpers import claim, raw_frame, visit
 
 
 def _rows(df):
@@ -51,3 +52,18 @@ def test_scores_reuse_the_saved_model(spark, monkeypatch):
     first = _rows(catalog.risk_scores(spark, folder))
     monkeypatch.setattr(catalog.model_plan, "train_risk_model", None)
     assert _rows(catalog.risk_scores(spark, folder)) == first
+
+
+def test_claims_are_encoded_when_labels_of_an_extract_differ_in_case(spark, scratch):
+    folder = f"{scratch}/extracts"
+    rows = {"claims": [claim(i, visit_id=f"V{i}", funder_id="FN001") for i in (1, 2, 3)],
+            "service_visits": [visit(i, visit_id=f"V{i}", service_type=name)
+                               for i, name in enumerate(("Nursing", "Respite Care", "respite care"), 1)],
+            "funders": [{"funder_id": "FN001", "funding_type": "Federal"}]}
+    for table, listed in rows.items():
+        raw_frame(spark, table, listed).write.parquet(f"{folder}/{table}.parquet")
+    catalog.one_hot_features(spark, folder).write.parquet(f"{scratch}/encoded")
+    out = spark.read.parquet(f"{scratch}/encoded")
+    assert out.columns[-2:] == ["service_Respite_Care", "service_respite_care_2"]
+    assert {r["service_type"]: tuple(r)[-2:] for r in out.collect()} == {
+        "Nursing": (0, 0), "Respite Care": (1, 0), "respite care": (0, 1)}
